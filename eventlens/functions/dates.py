@@ -59,7 +59,7 @@ def well_formed_date(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     shape = (F.length(c) == 10) & c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(shape, F.try_to_date(c, F.lit(ISO_DAY)))
+    return F.when(shape, F.try_to_date(c, ISO_DAY))
 
 
 def strict_date(text: Column | str, what: str = "date") -> Column:

@@ -1,0 +1,27 @@
+"""DuckDB SQL stating what a query returns, used to check the Spark jobs.
+
+Each ``sql/<name>.sql`` file is one SELECT over views named after the input
+tables (``app_events``, ``installs``, ``countries``, ``date_ranges``).  A
+file may embed another query's SQL as a subquery with ``{{other_name}}``.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+_INCLUDE = re.compile(r"\{\{\s*([a-z0-9_]+)\s*\}\}")
+
+
+@cache
+def load_sql(name: str) -> str:
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+    return _INCLUDE.sub(lambda m: f"({load_sql(m.group(1))})", body).strip().rstrip(";")
+
+
+def reference_sql() -> dict[str, str]:
+    """Every available query SQL, by query name."""
+    return {p.stem: load_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}

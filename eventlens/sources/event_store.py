@@ -91,15 +91,18 @@ def load_event_log(raw: DataFrame, store_path: str, quarantine_path: str) -> Non
     """Write the clean store and the quarantine table.
 
     The store is partitioned by ``event_date`` and ``event_name`` so date
-    and name filters prune whole folders; each partition is written by the
-    tasks holding its rows, sorted locally, without a global sort.
+    and name filters prune whole folders.  Rows are rebalanced by those
+    columns before writing: adaptive execution coalesces small partitions
+    and splits a hot one (a busy day of a common event) across several
+    tasks, so each folder gets few, well-sized files.
     """
     (rejected_rows(raw)
      .withColumn("received_date", utc_date("received_at"))
+     .hint("rebalance", "received_date")
      .write.mode("overwrite").partitionBy("received_date")
      .parquet(quarantine_path))
     (valid_events(raw)
-     .repartition("event_date", "event_name", "event_id")
+     .hint("rebalance", "event_date", "event_name")
      .write.mode("overwrite").partitionBy("event_date", "event_name")
      .parquet(store_path))
 
