@@ -1,0 +1,86 @@
+"""Compare a Spark result with DuckDB SQL as multisets of rows.
+
+Values are normalised before comparison: timestamps to naive UTC text,
+dates to ISO text, floats rounded to 9 significant digits, lists to tuples.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+import pandas as pd
+
+TABLES = ("app_events", "installs", "countries", "date_ranges")
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return float(f"{v:.9g}")
+    if isinstance(v, pd.Timestamp):
+        if pd.isna(v):
+            return None
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.sql(sql)
+    cols = rel.columns
+    return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
+
+
+def compare(spark_df, con, sql: str) -> str | None:
+    """None when equal, else a short description of the difference."""
+    cols, expected = rows_of_duck(con, sql)
+    if list(spark_df.columns) != list(cols):
+        return f"columns differ: spark={spark_df.columns} sql={cols}"
+    got = rows_of_spark(spark_df)
+    a, b = Counter(got), Counter(expected)
+    if a == b:
+        return None
+    only_spark = list((a - b).elements())[:3]
+    only_sql = list((b - a).elements())[:3]
+    return (f"rows differ: spark={len(got)} sql={len(expected)}; "
+            f"only spark {only_spark}; only sql {only_sql}")
