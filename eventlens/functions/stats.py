@@ -4,18 +4,26 @@ Both are applied to aggregated rows (one per experiment variant or step),
 never to raw events, through Arrow-batched pandas UDFs.  The normal tail
 uses ``math.erfc``; the chi-square tail is the regularised upper incomplete
 gamma function, evaluated by its series or continued fraction.
+
+The module is pickled by value with its UDFs, so Python workers do not need
+this package installed to evaluate them.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def normal_two_sided_p(z: float) -> float:
     """``2 * (1 - Phi(|z|))`` for a standard normal ``Phi``."""
     return math.erfc(abs(z) / math.sqrt(2.0))
