@@ -50,6 +50,20 @@ def day_range_filter(ts: Column | str, start, end) -> Column:
     return (c >= F.lit(lo)) & (c < F.lit(hi))
 
 
+def in_days(df, ts: str, start, end) -> Column:
+    """``day_range_filter`` for a DataFrame, plus the same bound on its
+    ``event_date`` column when it has one.
+
+    The event store is partitioned by ``event_date`` (the UTC date of
+    ``timestamp``), so the extra, equivalent predicate lets Spark skip whole
+    date folders instead of only row groups.
+    """
+    cond = day_range_filter(ts, start, end)
+    if "event_date" in df.columns:
+        cond = cond & F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    return cond
+
+
 def well_formed_date(text: Column | str) -> Column:
     """Parse strict ``yyyy-MM-dd`` text; anything else gives NULL.
 

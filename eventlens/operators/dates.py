@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import (day_range_filter, strict_date, trailing_bounds,
+from eventlens.functions.dates import (in_days, strict_date, trailing_bounds,
                                        well_formed_date)
 
 STATUSES = ("null_start", "null_end", "bad_start", "bad_end", "reversed", "ok")
@@ -28,7 +28,7 @@ def trailing_window(df: DataFrame, ts_col: str, days: int, go_back: int = 1,
     ``[as_of - go_back - days, as_of - go_back]``; ``as_of`` defaults to
     today.  The bound reaches the scan as a pushed timestamp filter."""
     start, end = trailing_bounds(days, go_back, as_of)
-    return df.where(day_range_filter(ts_col, start, end))
+    return df.where(in_days(df, ts_col, start, end))
 
 
 def range_spans(ranges: DataFrame, start_col: str = "start_date",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import check_range, day_range_filter, utc_date
+from eventlens.functions.dates import check_range, in_days, utc_date
 from eventlens.functions.steps import Step
 
 
@@ -22,7 +22,7 @@ def event_scan(events: DataFrame, name: str, start, end) -> DataFrame:
     """
     lo, hi = check_range(start, end)
     return events.where((F.col("event_name") == F.lit(name))
-                        & day_range_filter("timestamp", lo, hi))
+                        & in_days(events, "timestamp", lo, hi))
 
 
 def event_filter(events: DataFrame, step: Step) -> DataFrame:

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import check_range, day_range_filter, utc_date
+from eventlens.functions.dates import check_range, in_days, utc_date
 from eventlens.functions.stats import chi_square_p_value, normal_p_value
 from eventlens.operators.funnels import funnel_counts, step_labels
 
@@ -34,7 +34,7 @@ def participation_rows(events: DataFrame, start, end, experiment_id: str | None
     """Participation events in range with device and variant present; one
     experiment when ``experiment_id`` is given, else all of them."""
     lo, hi = check_range(start, end)
-    cond = ((F.col("event_name") == F.lit(event)) & day_range_filter("timestamp", lo, hi)
+    cond = ((F.col("event_name") == F.lit(event)) & in_days(events, "timestamp", lo, hi)
             & F.col("device_id").isNotNull() & F.col("variant").isNotNull()
             & F.col("experiment_id").isNotNull())
     if experiment_id is not None:
@@ -48,7 +48,7 @@ def tag_rows(events: DataFrame, step_name: str, start, end) -> DataFrame:
     lo, hi = check_range(start, end)
     return (events
             .where((F.col("event_name") == F.lit(step_name)) & F.col("device_id").isNotNull()
-                   & day_range_filter("timestamp", lo, hi))
+                   & in_days(events, "timestamp", lo, hi))
             .select("device_id", "timestamp", F.inline_outer("experiments"))
             .where(F.col("variant").isNotNull() & F.col("name").isNotNull())
             .withColumnRenamed("name", "experiment_id"))
@@ -137,6 +137,32 @@ def assign_memberships(units: DataFrame, members: DataFrame) -> DataFrame:
     return _gate(units, members, dated=False).select(*_unit_columns(units))
 
 
+CROSSOVER_MODES = ("first", "all")
+
+
+def experiment_rows(units: DataFrame, exposure_rows: DataFrame, crossover: str = "first",
+                    dated: bool = True) -> DataFrame:
+    """Funnel units of exposed devices with a variant, in one call.
+
+    ``exposure_rows`` holds ``device_id, variant, timestamp`` exposure rows
+    (from ``participation_rows`` or ``tag_rows``).  ``crossover="first"``
+    gives each device the variant it saw first; ``"all"`` counts a unit once
+    in every variant its device saw.  ``dated`` gates units to exposures on
+    or before their date; undated membership counts every unit.
+    """
+    if crossover not in CROSSOVER_MODES:
+        raise ValueError(f"unknown crossover {crossover!r}; use one of {CROSSOVER_MODES}")
+    if crossover == "first":
+        first = first_exposure(exposure_rows)
+        if dated:
+            return assign_first_variant(units, first)
+        return assign_memberships(units, first.select("device_id", "variant"))
+    if dated:
+        return exposure_gate(units, exposures(exposure_rows.withColumn(
+            "experiment_id", F.lit(None).cast("string"))))
+    return assign_memberships(units, exposure_rows.select("device_id", "variant").distinct())
+
+
 def crossovers(rows: DataFrame) -> DataFrame:
     """``(experiment_id, device_id)`` seen in two or more variants, with the
     sorted distinct variants and the first variant."""

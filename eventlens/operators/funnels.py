@@ -32,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import check_range, day_range_filter, utc_date
+from eventlens.functions.dates import check_range, in_days, utc_date
 from eventlens.functions.steps import Step, as_steps
 from eventlens.operators.events import (event_filter, event_normalize, event_scan,
                                         new_old_label)
@@ -54,7 +54,7 @@ def _step_rows(events: DataFrame, steps: list[Step], start, end,
     flags = [s.matches().alias(f"_s{i}") for i, s in enumerate(steps)]
     rows = (events
             .where(F.col("event_name").isin(names) & F.col("device_id").isNotNull()
-                   & day_range_filter("timestamp", lo, hi))
+                   & in_days(events, "timestamp", lo, hi))
             .select("device_id", "session_id", utc_date("timestamp").alias("date"),
                     "timestamp", "platform",
                     F.lower("country_code").alias("country_code"), *flags))

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import as_date, check_range, day_range_filter, utc_date
+from eventlens.functions.dates import as_date, check_range, in_days, utc_date
 from eventlens.functions.steps import Step, as_steps
 
 
@@ -37,7 +37,7 @@ def qualifying_days(events: DataFrame, step: Step | str, start, end,
     lo, hi = check_range(start, end)
     return (events
             .where(step.matches() & F.col("device_id").isNotNull()
-                   & day_range_filter("timestamp", lookback_start(lo, lookback_days), hi))
+                   & in_days(events, "timestamp", lookback_start(lo, lookback_days), hi))
             .select("device_id", utc_date("timestamp").alias("event_date"))
             .distinct())
 

@@ -29,15 +29,10 @@ def brute_force(rows):
             continue
         flags, prev = [1], min(firsts)
         for step in STEPS[1:]:
-            cands = [t for n, t in evs if n == step and t >= prev] if sess is not None else []
-            if not cands or prev is None:
-                flags.append(0)
-                prev = None
-                continue
-            prev = min(cands)
-            flags.append(1)
-        for i in range(1, len(flags)):
-            flags[i] = flags[i] if flags[i - 1] else 0
+            cands = ([t for n, t in evs if n == step and t >= prev]
+                     if sess is not None and prev is not None else [])
+            prev = min(cands) if cands else None
+            flags.append(1 if cands else 0)
         out[(dev, sess, day)] = tuple(flags)
     return out
 

@@ -88,3 +88,14 @@ def test_crossovers_and_missing_id(data):
     assert got == [("d7", ["A", "B"], "A")]
     with pytest.raises(ValueError):
         ex.exposure_from_events(events, "", START, END)
+
+
+def test_experiment_rows_modes(data):
+    events, units = data
+    rows = ex.participation_rows(events, START, END, "checkout")
+    assert totals(ex.experiment_rows(units, rows, "first")) == {"A": (2, 2, 1), "B": (2, 1, 1)}
+    assert totals(ex.experiment_rows(units, rows, "all")) == {"A": (2, 2, 1), "B": (3, 2, 1)}
+    assert totals(ex.experiment_rows(units, rows, "all", dated=False)) == {
+        "A": (3, 3, 2), "B": (3, 2, 1)}
+    with pytest.raises(ValueError):
+        ex.experiment_rows(units, rows, "some")

@@ -39,3 +39,26 @@ def test_retention_prunes_columns(spark, data_dir):
     scan = scan_blocks(text)[0]
     read = [line for line in scan.splitlines() if line.startswith("ReadSchema")][0]
     assert read == "ReadSchema: struct<event_name:string,device_id:string,timestamp:timestamp>"
+
+
+def test_funnel_over_the_store_prunes_date_folders(spark, data_dir, scratch):
+    import os
+
+    from eventlens.operators import events as ev
+    from eventlens.operators import funnels as fn
+    from eventlens.plans import defaults as d
+    from eventlens.sources import tables
+    from eventlens.sources.event_store import load_event_log, read_event_store
+
+    folder = str(data_dir / "sf0.001")
+    store = os.path.join(scratch, "store")
+    load_event_log(tables.app_events(spark, folder), store, os.path.join(scratch, "q"))
+    inst = ev.install_dates(tables.installs(spark, folder), d.MAIN_APP)
+    over_store = fn.funnel_session(read_event_store(spark, store), inst, d.FUNNEL_STEPS,
+                                   "2025-10-01", "2025-10-31")
+    text = formatted(over_store)
+    part = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+    assert any("event_date" in line and ">=" in line for line in part)
+    over_log = fn.funnel_session(tables.app_events(spark, folder), inst, d.FUNNEL_STEPS,
+                                 "2025-10-01", "2025-10-31")
+    assert sorted(map(tuple, over_store.collect())) == sorted(map(tuple, over_log.collect()))
