@@ -3,6 +3,8 @@
     python -m eventlens list
     python -m eventlens run funnel_report --tables /data/tables --show 20
     python -m eventlens run funnel_report --tables /data/tables --out /data/reports/funnel
+    python -m eventlens run scheduled_trailing_week_funnel --tables /data/tables
+    python -m eventlens run trailing_week_funnel --tables /data/tables --param as_of=2026-02-07
 
 ``--tables`` is the folder holding ``app_events.parquet``, ``installs.parquet``,
 ``countries.parquet`` and ``date_ranges.parquet``.  ``--out`` writes the
@@ -13,7 +15,10 @@ from __future__ import annotations
 
 import argparse
 
-from eventlens.plans.catalog import QUERIES
+from eventlens.plans.catalog import QUERIES as REGISTERED
+from eventlens.plans.funnel_jobs import scheduled_trailing_week_funnel
+
+QUERIES = {**REGISTERED, "scheduled_trailing_week_funnel": scheduled_trailing_week_funnel}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=0)
     run.add_argument("--master")
+    run.add_argument("--param", action="append", default=[],
+                     help="keyword argument of the job as key=value")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, fn in sorted(QUERIES.items()):
@@ -36,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
-    result = QUERIES[args.name](spark, args.tables)
+    params = dict(p.split("=", 1) for p in args.param)
+    result = QUERIES[args.name](spark, args.tables, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:

@@ -166,17 +166,25 @@ def funnel_report(spark: SparkSession, tables_dir: str, out_path: str | None = N
     return write_report(spark, report, "funnel_report", out_path)
 
 
-def trailing_week_funnel(spark: SparkSession, tables_dir: str,
-                         as_of: str | dt.date | None = d.TRAILING_AS_OF,
-                         out_path: str | None = None, days: int = d.TRAILING_DAYS,
-                         go_back: int = d.TRAILING_GO_BACK) -> DataFrame:
-    """Funnel report for the window ``[as_of - go_back - days, as_of - go_back]``.
-
-    ``as_of=None`` anchors the window on today's UTC date, which is what a
-    daily schedule passes; the default is the report date the standard
-    weekly report was set up for.
+def scheduled_trailing_week_funnel(spark: SparkSession, tables_dir: str,
+                                   as_of: str | dt.date | None = None,
+                                   out_path: str | None = None, days: int = d.TRAILING_DAYS,
+                                   go_back: int = d.TRAILING_GO_BACK) -> DataFrame:
+    """The scheduled entry point: the funnel report for the window
+    ``[as_of - go_back - days, as_of - go_back]``, written as a table.
+
+    ``as_of`` defaults to today's UTC date, so a daily schedule reports the
+    seven days ending yesterday.
     """
     start, end = trailing_bounds(days, go_back, as_of)
     report = funnel_report_table(spark, tables_dir, start=start.isoformat(),
                                  end=end.isoformat())
     return write_report(spark, report, "trailing_week_funnel", out_path)
+
+
+def trailing_week_funnel(spark: SparkSession, tables_dir: str,
+                         as_of: str | dt.date | None = d.TRAILING_AS_OF,
+                         out_path: str | None = None) -> DataFrame:
+    """The trailing-week funnel report as of the standard report date
+    (the eight dates 2026-01-23 to 2026-01-30)."""
+    return scheduled_trailing_week_funnel(spark, tables_dir, as_of, out_path)

@@ -54,12 +54,22 @@ def _prepare(spark: SparkSession) -> None:
 
 def read_event_stream(spark: SparkSession, tables_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw event log as a stream, files in arrival order."""
-    reader = (spark.readStream.schema(tables.APP_EVENTS)
-              .option("pathGlobFilter", "app_events.parquet"))
+    """The raw event log as a stream, files in arrival order.
+
+    ``<tables_dir>/app_events.parquet`` may be a folder that receives new
+    part files (a landing folder) or a single file; a single file is
+    streamed from its folder with a file-name filter, since a file stream
+    source reads folders.
+    """
+    path = tables.table_path(tables_dir, "app_events")
+    files = spark.read.schema(tables.APP_EVENTS).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/app_events.parquet")
+    reader = spark.readStream.schema(tables.APP_EVENTS)
+    if single:
+        reader = reader.option("pathGlobFilter", "app_events.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(tables_dir if single else path)
 
 
 def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -119,12 +129,13 @@ def start_event_stream_load(events: DataFrame, store_path: str, quarantine_path:
 
 
 def event_stream_load(spark: SparkSession, tables_dir: str, root: str | None = None,
-                      trigger: dict | None = None) -> DataFrame:
+                      trigger: dict | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the log into the clean event store; returns the store."""
     _prepare(spark)
     root = root or run_dir(spark, "event_stream")
     store = os.path.join(root, "store")
-    start_event_stream_load(read_event_stream(spark, tables_dir), store,
+    start_event_stream_load(read_event_stream(spark, tables_dir, max_files_per_trigger), store,
                             os.path.join(root, "quarantine"),
                             os.path.join(root, "checkpoints"), trigger)
     return read_event_store(spark, store)

@@ -63,3 +63,13 @@ def test_range_activity_counts_overlapping(spark):
     got = {r.range_id: (r.active_days, r.events, r.first_active, r.last_active)
            for r in dr.range_activity_counts(spine, daily).collect()}
     assert got == {0: (2, 4, D(2024, 1, 2), D(2024, 1, 4)), 1: (1, 1, D(2024, 1, 4), D(2024, 1, 4))}
+
+
+def test_scheduled_trailing_week_defaults_to_today():
+    import inspect
+
+    from eventlens.plans.funnel_jobs import scheduled_trailing_week_funnel
+    assert inspect.signature(scheduled_trailing_week_funnel).parameters["as_of"].default is None
+    today = dt.datetime.now(dt.timezone.utc).date()
+    assert trailing_bounds(7, 1, None) == (today - dt.timedelta(days=8),
+                                           today - dt.timedelta(days=1))
