@@ -61,4 +61,5 @@ def test_funnel_over_the_store_prunes_date_folders(spark, data_dir, scratch):
     assert any("event_date" in line and ">=" in line for line in part)
     over_log = fn.funnel_session(tables.app_events(spark, folder), inst, d.FUNNEL_STEPS,
                                  "2025-10-01", "2025-10-31")
-    assert sorted(map(tuple, over_store.collect())) == sorted(map(tuple, over_log.collect()))
+    as_text = lambda df: sorted(tuple(str(x) for x in r) for r in df.collect())
+    assert as_text(over_store) == as_text(over_log)
