@@ -107,26 +107,31 @@ def event_quality_report(raw: DataFrame) -> DataFrame:
     """Rows set aside per arrival date and reason.
 
     Rejected rows take the first reason that applies.  Among valid rows,
-    every copy of an event but the first received is a ``duplicate``.  The
-    copies are counted per ``(event_id, received_at)`` with partial
-    aggregation and compared to the event's first receipt, so a heavily
-    re-delivered event never lands in one task as raw rows.
+    every copy of an event but the first received is a ``duplicate``, so the
+    duplicates received on a day are the valid rows received that day minus
+    the events first received that day.  One group-by over the raw rows
+    counts rejected reasons and valid rows per day; a partially aggregated
+    ``min`` per event finds first receipts.  No row-level join is needed,
+    and however often one event is re-delivered, each task sends at most
+    one row for it.
     """
-    rejected = (raw.withColumn("reason", reject_reason(raw))
-                .where(F.col("reason").isNotNull())
-                .groupBy(utc_date("received_at").alias("received_date"), "reason")
-                .agg(F.count(F.lit(1)).alias("rows")))
-    valid = raw.where(is_valid())
-    copies = valid.groupBy("event_id", "received_at").agg(F.count(F.lit(1)).alias("_n"))
-    first = valid.groupBy("event_id").agg(F.min("received_at").alias("_first"))
-    dup = (copies.join(first, "event_id")
-           .withColumn("_d", F.when(F.col("received_at") == F.col("_first"), F.col("_n") - 1)
-                       .otherwise(F.col("_n")))
-           .where(F.col("_d") > 0)
-           .groupBy(utc_date("received_at").alias("received_date"))
-           .agg(F.sum("_d").alias("rows"))
-           .select("received_date", F.lit("duplicate").alias("reason"), "rows"))
-    return rejected.unionByName(dup)
+    valid_mark = "_valid"
+    reason = F.coalesce(reject_reason(raw), F.lit(valid_mark))
+    per_day = (raw.groupBy(utc_date("received_at").alias("received_date"),
+                           reason.alias("reason"))
+               .agg(F.count(F.lit(1)).alias("rows")))
+    firsts = (raw.where(is_valid()).groupBy("event_id")
+              .agg(F.min("received_at").alias("_first"))
+              .groupBy(utc_date("_first").alias("received_date"))
+              .agg((-F.count(F.lit(1))).alias("rows"))
+              .select("received_date", F.lit(valid_mark).alias("reason"), "rows"))
+    combined = (per_day.unionByName(firsts)
+                .groupBy("received_date", "reason").agg(F.sum("rows").alias("rows")))
+    return combined.where(F.col("rows") > 0).select(
+        "received_date",
+        F.when(F.col("reason") == valid_mark, F.lit("duplicate"))
+        .otherwise(F.col("reason")).alias("reason"),
+        F.col("rows").cast("bigint").alias("rows"))
 
 
 def session_rebuild(events: DataFrame, gap_minutes: int = 30,

@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import check_range, in_days, utc_date
@@ -177,17 +177,22 @@ def crossovers(rows: DataFrame) -> DataFrame:
 def sample_ratio(rows: DataFrame) -> DataFrame:
     """Devices per variant of each experiment (each device once, in its
     first variant), its share, and Pearson's chi-square test of equal shares
-    over the experiment's observed variants."""
+    over the experiment's observed variants.
+
+    Totals and the statistic come from windows over each experiment's few
+    variant rows, so the device-level work runs once.
+    """
     firsts = first_exposure(rows, ("experiment_id", "device_id"))
     counts = firsts.groupBy("experiment_id", "variant").agg(
         F.count(F.lit(1)).alias("devices"))
-    totals = counts.groupBy("experiment_id").agg(
-        F.sum("devices").alias("_total"), F.count(F.lit(1)).alias("_k"))
-    per = counts.join(totals, "experiment_id")
+    per_exp = Window.partitionBy("experiment_id")
+    total = F.sum("devices").over(per_exp)
+    k = F.count(F.lit(1)).over(per_exp)
+    with_totals = counts.select("experiment_id", "variant", "devices",
+                                total.alias("_total"), k.alias("_k"))
     expected = F.col("_total") / F.col("_k")
-    per = per.withColumn("_term", F.pow(F.col("devices") - expected, 2) / expected)
-    stat = per.groupBy("experiment_id").agg(F.sum("_term").alias("chi_square"))
-    out = per.join(stat, "experiment_id")
+    term = F.pow(F.col("devices") - expected, 2) / expected
+    out = with_totals.withColumn("chi_square", F.sum(term).over(per_exp))
     return out.select(
         "experiment_id", "variant", F.col("devices").cast("bigint").alias("devices"),
         (F.col("devices") / F.col("_total")).alias("share"),
@@ -203,7 +208,8 @@ def significance(rows: DataFrame, steps: Sequence | None = None,
     control's, and a pooled two-proportion z-test with its two-sided p-value.
 
     Flag sums per variant are computed first; the tests run on that handful
-    of rows, joined to the control's sums by step name.
+    of rows, reading the control's sums through a window by step name, so
+    the funnel rows are computed once.
     """
     labels = step_labels(rows, steps)
     sums = funnel_counts(rows, labels, ("variant",))
@@ -212,9 +218,12 @@ def significance(rows: DataFrame, steps: Sequence | None = None,
         F.inline(F.array(*[F.struct(F.lit(c).alias("step_name"),
                                     F.col(labels[0]).alias("n"), F.col(c).alias("x"))
                            for c in labels[1:]])))
-    ctrl = (long.where(F.col("variant") == F.lit(control))
-            .select("step_name", F.col("n").alias("n_c"), F.col("x").alias("x_c")))
-    tests = long.where(F.col("variant") != F.lit(control)).join(ctrl, "step_name", "left")
+    by_step = Window.partitionBy("step_name")
+    is_control = F.col("variant") == F.lit(control)
+    tests = (long
+             .withColumn("n_c", F.max(F.when(is_control, F.col("n"))).over(by_step))
+             .withColumn("x_c", F.max(F.when(is_control, F.col("x"))).over(by_step))
+             .where(~is_control | F.col("variant").isNull()))
     n, x, nc, xc = (F.col(c).cast("double") for c in ("n", "x", "n_c", "x_c"))
     rate = F.when(n > 0, x / n)
     control_rate = F.when(nc > 0, xc / nc)
@@ -271,7 +280,7 @@ def bootstrap_intervals(rows: DataFrame, steps: Sequence | None = None,
                            for c in labels[1:]])))
     alpha = (1.0 - level) / 2.0
     q = F.percentile_approx("rate", [alpha, 0.5, 1.0 - alpha], 10_000)
-    point = rows.groupBy("variant").agg(
+    point = per_device.groupBy("variant").agg(
         *[F.sum(c).alias(c) for c in labels]).select(
         "variant",
         F.inline(F.array(*[F.struct(F.lit(c).alias("step_name"),

@@ -134,21 +134,24 @@ def retention_curve(spark: SparkSession, rows: DataFrame, start, end) -> DataFra
     cohorts old enough to show it.
 
     ``eligible`` for offset ``o`` counts cohort devices with
-    ``action_date + o <= end``: each cohort date (a handful of rows after
-    aggregation) is expanded into the offsets it can show.
+    ``action_date + o <= end``.  One pass: rows are counted per cohort date
+    and offset (a bounded table), each cohort's offset-0 count (its size) is
+    spread over the offsets that cohort can show, and both sums are taken
+    in a single group-by over offsets.
     """
     lo, hi = check_range(start, end)
     horizon = (hi - lo).days
-    cohorts = (rows.where(F.col("retain_date") == 0)
-               .groupBy("action_date").agg(F.count(F.lit(1)).alias("_n")))
-    eligible = (cohorts
-                .select(F.explode(F.sequence(F.lit(0), F.datediff(F.lit(hi), "action_date")))
-                        .alias("offset"), "_n")
-                .groupBy("offset").agg(F.sum("_n").alias("eligible")))
-    retained = (rows.groupBy(F.col("retain_date").alias("offset"))
-                .agg(F.count(F.lit(1)).alias("retained")))
+    cells = rows.groupBy("action_date", "retain_date").agg(F.count(F.lit(1)).alias("_n"))
+    shown = F.transform(
+        F.sequence(F.lit(0), F.datediff(F.lit(hi), "action_date")),
+        lambda o: F.struct(o.alias("offset"), F.col("_n").alias("e"), F.lit(0).alias("r")))
+    own = F.array(F.struct(F.col("retain_date").alias("offset"), F.lit(0).alias("e"),
+                           F.col("_n").cast("int").alias("r")))
+    parts = F.when(F.col("retain_date") == 0, F.concat(shown, own)).otherwise(own)
+    sums = (cells.select(F.inline(parts))
+            .groupBy("offset").agg(F.sum("e").alias("eligible"), F.sum("r").alias("retained")))
     offsets = spark.range(0, horizon + 1).select(F.col("id").cast("int").alias("offset"))
-    return (offsets.join(eligible, "offset", "left").join(retained, "offset", "left")
+    return (offsets.join(sums, "offset", "left")
             .select("offset",
                     F.coalesce("eligible", F.lit(0)).cast("bigint").alias("eligible"),
                     F.coalesce("retained", F.lit(0)).cast("bigint").alias("retained"))

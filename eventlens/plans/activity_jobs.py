@@ -8,7 +8,7 @@ from eventlens.functions.dates import check_range
 from eventlens.operators import activity as act
 from eventlens.plans import defaults as d
 from eventlens.sources import tables
-from eventlens.sources.event_store import valid_events, valid_rows
+from eventlens.sources.event_store import valid_rows
 
 
 def _valid(spark, tables_dir):
@@ -55,9 +55,12 @@ def event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sessions rebuilt by a 30-minute inactivity rule for every valid event."""
-    events = valid_events(tables.app_events(spark, tables_dir)).select(
-        "event_id", "device_id", "timestamp")
+    """Sessions rebuilt by a 30-minute inactivity rule for every valid event.
+
+    Copies of an event agree on device and time, so a hash distinct of
+    those three columns gives one row per event without sorting whole rows.
+    """
+    events = _valid(spark, tables_dir).select("event_id", "device_id", "timestamp").distinct()
     return act.session_rebuild(events)
 
 
