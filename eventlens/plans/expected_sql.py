@@ -33,7 +33,7 @@ def load_sql(name: str) -> str:
     return _INCLUDE.sub(_expand, body).strip().rstrip(";")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Every available query SQL, by query name."""
     return {p.stem: load_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))
             if not p.stem.startswith("_")}

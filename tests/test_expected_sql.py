@@ -1,19 +1,19 @@
-"""Every query with reference SQL returns the same rows as that SQL run by
-DuckDB over the same tables: the small scale and the table copy full of
+"""Every query with SQL stating its result returns the same rows as that SQL
+run by DuckDB over the same tables: the small scale and the table copy full of
 nulls, repeated rows and repeated keys."""
 
 import pytest
 
 from eventlens.plans.catalog import QUERIES
-from eventlens.plans.reference_sql import reference_sql
-from oracle_compare import compare, duck
+from eventlens.plans.expected_sql import expected_sql
+from sql_compare import compare, duck
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_expected_sql(spark, data_dir, folder, name):
     tables = str(data_dir / folder)
     diff = compare(QUERIES[name](spark, tables), duck(tables), SQL[name])
     assert diff is None, diff

@@ -1,4 +1,4 @@
-"""Session rebuild against a sequential reference, with small time buckets
+"""Session rebuild against a sequential implementation, with small time buckets
 so sessions cross bucket edges, ties and gaps of exactly 30 minutes."""
 
 import datetime as dt
