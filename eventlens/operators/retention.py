@@ -106,27 +106,29 @@ def retention_weekly_counts(rows: DataFrame, start) -> DataFrame:
                     "action_name", "retained_count"))
 
 
-def retention_weekly(counts: DataFrame, weeks: int) -> DataFrame:
+def retention_weekly(counts: DataFrame, weeks: int, fill: int | None = None) -> DataFrame:
     """The weekly counts as a matrix: one row per cohort week, columns
-    ``week0..week{weeks-1}`` in numeric order, NULL where empty.
+    ``week0..week{weeks-1}`` in numeric order, NULL where empty unless
+    ``fill`` is given.
 
     The pivot values are given, so Spark runs no extra job to discover them.
     """
     labels = [f"week{i}" for i in range(weeks)]
-    return (counts.groupBy("initial_week")
-            .pivot("retain_week", labels)
-            .agg(F.max("retained_count"))
-            .select("initial_week", *[F.col(c).cast("bigint").alias(c) for c in labels]))
+    matrix = (counts.groupBy("initial_week")
+              .pivot("retain_week", labels)
+              .agg(F.max("retained_count"))
+              .select("initial_week", *[F.col(c).cast("bigint").alias(c) for c in labels]))
+    return matrix if fill is None else matrix.na.fill(fill, subset=labels)
 
 
-def retention_daily(rows: DataFrame, max_offset: int) -> DataFrame:
+def retention_daily(rows: DataFrame, max_offset: int, fill: int | None = None) -> DataFrame:
     """Distinct devices by cohort date and day offset as a matrix with
-    columns ``0..max_offset``; NULL where empty."""
-    offsets = list(range(max_offset + 1))
-    return (rows.groupBy("action_date").pivot("retain_date", offsets)
-            .agg(F.count(F.lit(1)))
-            .select("action_date", *[F.col(str(o)).cast("bigint").alias(str(o))
-                                     for o in offsets]))
+    columns ``0..max_offset``; NULL where empty unless ``fill`` is given."""
+    offsets = [str(o) for o in range(max_offset + 1)]
+    matrix = (rows.groupBy("action_date").pivot("retain_date", list(range(max_offset + 1)))
+              .agg(F.count(F.lit(1)))
+              .select("action_date", *[F.col(o).cast("bigint").alias(o) for o in offsets]))
+    return matrix if fill is None else matrix.na.fill(fill, subset=offsets)
 
 
 def retention_curve(spark: SparkSession, rows: DataFrame, start, end) -> DataFrame:

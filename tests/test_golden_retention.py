@@ -69,3 +69,12 @@ def test_curve(spark, days):
     assert curve[0].eligible == 4 and curve[0].share == 1.0
     assert curve[1].retained == 1 and curve[1].eligible == 4
     assert curve[90].eligible == 2
+
+
+def test_matrix_fill(days):
+    rows = ret.retention_rows(days, START, END, "open")
+    counts = ret.retention_weekly_counts(rows, START)
+    filled = {r.initial_week: r.asDict() for r in ret.retention_weekly(counts, 11, 0).collect()}
+    assert filled["week0"]["week2"] == 0 and filled["week1"]["week10"] == 1
+    daily = {r.action_date: r.asDict() for r in ret.retention_daily(rows, 90, 0).collect()}
+    assert daily[dt.date(2024, 1, 1)]["6"] == 0

@@ -47,3 +47,22 @@ def test_significance_matches_direct(spark):
     assert got["treat"].z == pytest.approx(z)
     assert got["treat"].p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)))
     assert got["solo"].z is None and got["solo"].p_value is None
+
+
+def test_bootstrap_interval_covers_known_rate(spark):
+    # made-up experiment: 2000 devices per variant, one unit each, with
+    # conversion 30% in A and 40% in B
+    rows = []
+    for v, share in (("A", 0.3), ("B", 0.4)):
+        for i in range(2000):
+            rows.append((f"{v}{i}", v, 1, 1 if (i * 7919) % 1000 < share * 1000 else 0))
+    df = spark.createDataFrame(rows, "device_id string, variant string, s1 int, s2 int")
+    got = {r.variant: r for r in ex.bootstrap_intervals(df, ["s1", "s2"], replicates=200).collect()}
+    for v, p in (("A", 0.3), ("B", 0.4)):
+        r = got[v]
+        assert r.rate == pytest.approx(p)
+        assert r.lower < p < r.upper and r.replicates == 200
+        half = 1.96 * math.sqrt(p * (1 - p) / 2000)
+        assert 0.6 * half < (r.upper - r.lower) / 2 < 1.4 * half
+    again = {r.variant: r for r in ex.bootstrap_intervals(df, ["s1", "s2"], replicates=200).collect()}
+    assert again["A"].lower == got["A"].lower

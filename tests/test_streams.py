@@ -63,3 +63,23 @@ def test_kept_current_tables_equal_batch_results(spark, landing, tmp_path):
     assert rows(got) == rows(store_jobs.first_seen_merge(spark, src, str(tmp_path / "fsb")))
     got = stream_jobs.stream_session_funnel(spark, root, str(tmp_path / "sf"))
     assert rows(got) == rows(funnel_jobs.funnel_session(spark, src))
+
+
+def test_hourly_counts_lie_between_exact_bounds(spark, landing, tmp_path):
+    src, root, _ = landing
+    got = stream_jobs.stream_hourly_event_counts(spark, root, str(tmp_path / "h")).toPandas()
+    raw = tables.app_events(spark, src).withColumn("_valid", is_valid()).toPandas()
+    must, _ = expected_non_late(raw)
+    valid = raw[raw["_valid"]].drop_duplicates("event_id").copy()
+    valid["hour"] = valid["timestamp"].dt.floor("h")
+    upper = valid.groupby(["hour", "event_name"]).size()
+    lower = valid[valid["event_id"].isin(must)].groupby(["hour", "event_name"]).size()
+    got["hour"] = pd.to_datetime(got["window_start"])
+    if got["hour"].dt.tz is None and upper.index.levels[0].tz is not None:
+        got["hour"] = got["hour"].dt.tz_localize("UTC")
+    seen = {(h, n): v for h, n, v in zip(got["hour"], got["event_name"], got["events"])}
+    for key, hi in upper.items():
+        lo = lower.get(key, 0)
+        value = seen.get(key, 0)
+        assert lo <= value <= hi, key
+    assert set(seen) <= set(upper.index)
