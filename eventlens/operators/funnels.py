@@ -36,9 +36,11 @@ from eventlens.functions.dates import check_range, in_days, utc_date
 from eventlens.functions.steps import Step, as_steps
 from eventlens.operators.events import (event_filter, event_normalize, event_scan,
                                         new_old_label)
+from eventlens.session import shared_dir
 
 UNIT_KEY = ("device_id", "date", "session_id")
 GRAINS = ("session", "device", "event")
+STRATEGIES = ("window", "join")
 
 
 def _t(k: int) -> str:
@@ -85,20 +87,66 @@ def _salted_units(events: DataFrame, steps: list[Step], start, end,
     for k in range(1, len(steps)):
         reached = F.col(f"_s{k}") & has_session & (ts >= F.col(_t(k - 1)))
         rows = rows.withColumn(_t(k), F.min(F.when(reached, ts)).over(w))
-    first = F.struct(
-        ts.alias("t"),
-        F.col("platform").isNotNull().alias("p_set"), F.col("platform").alias("platform"),
-        F.col("country_code").isNotNull().alias("c_set"),
-        F.col("country_code").alias("country_code"))
     return (rows.groupBy("device_id", "date", "session_id", "_salt")
             .agg(*[F.min(_t(k)).alias(_t(k)) for k in range(len(steps))],
-                 F.min(F.when(F.col("_s0"), first)).alias("_first"))
+                 F.min(F.when(F.col("_s0"), _first_struct())).alias("_first"))
             .where(F.col(_t(0)).isNotNull()))
 
 
+def _first_struct() -> Column:
+    return F.struct(
+        F.col("timestamp").alias("t"),
+        F.col("platform").isNotNull().alias("p_set"), F.col("platform").alias("platform"),
+        F.col("country_code").isNotNull().alias("c_set"),
+        F.col("country_code").alias("country_code"))
+
+
+def _joined_units(events: DataFrame, steps: list[Step], start, end,
+                  null_session_buckets: int) -> DataFrame:
+    """The same unit rows as ``_salted_units``, found without a window.
+
+    For a log where one session may hold a large share of all rows, every
+    step here is either a group-by with map-side partial aggregation or an
+    equi-join whose skewed partitions adaptive execution splits: ``t1`` is
+    the minimum step-one time per unit; ``tk`` joins step-k rows to the units
+    that reached step k-1 and keeps the minimum time at or after ``t(k-1)``.
+    The narrow step rows and each step's unit times are checkpointed to the
+    shared folder, so the log is scanned once and each plan stays short.
+    """
+    shared_dir(events.sparkSession)
+    key = list(UNIT_KEY)
+    rows = _step_rows(events, steps, start, end, null_session_buckets).drop("_salt")
+    rows = rows.checkpoint()
+    tables = [rows.where(F.col("_s0")).groupBy(*key)
+              .agg(F.min("timestamp").alias(_t(0)), F.min(_first_struct()).alias("_first"))
+              .checkpoint()]
+    for k in range(1, len(steps)):
+        prev = (tables[-1].where(F.col("session_id").isNotNull())
+                .select(*key, F.col(_t(k - 1)).alias("_prev")))
+        cand = rows.where(F.col(f"_s{k}") & F.col("session_id").isNotNull()).select(
+            *key, F.col("timestamp").alias("_ts"))
+        reached = (cand.join(prev, key).where(F.col("_ts") >= F.col("_prev"))
+                   .groupBy(*key).agg(F.min("_ts").alias(_t(k))))
+        tables.append(reached.checkpoint())
+    units = tables[0]
+    for table in tables[1:]:
+        units = units.join(table, key, "left")
+    return units.withColumn("_salt", F.lit(0))
+
+
+def _units(events: DataFrame, steps: list[Step], start, end, null_session_buckets: int,
+           strategy: str) -> DataFrame:
+    if strategy not in STRATEGIES:
+        raise ValueError(f"unknown strategy {strategy!r}; use one of {STRATEGIES}")
+    build = _salted_units if strategy == "window" else _joined_units
+    return build(events, steps, start, end, null_session_buckets)
+
+
 def _session_units(events: DataFrame, steps: list[Step], start, end,
-                   null_session_buckets: int) -> DataFrame:
-    salted = _salted_units(events, steps, start, end, null_session_buckets)
+                   null_session_buckets: int, strategy: str = "window") -> DataFrame:
+    salted = _units(events, steps, start, end, null_session_buckets, strategy)
+    if strategy == "join":
+        return salted.drop("_salt")
     return (salted.groupBy(*UNIT_KEY)
             .agg(*[F.min(_t(k)).alias(_t(k)) for k in range(len(steps))],
                  F.min("_first").alias("_first")))
@@ -110,28 +158,33 @@ def _flags(steps: list[Step]) -> list[Column]:
 
 
 def funnel_step_times(events: DataFrame, steps: Sequence, start, end,
-                      null_session_buckets: int = 64) -> DataFrame:
+                      null_session_buckets: int = 64, strategy: str = "window") -> DataFrame:
     """Per unit, the time each step was first reached in order.
 
     Columns: ``device_id, session_id, date`` and ``<label>_at`` per step;
-    once one time is NULL all later ones are.
+    once one time is NULL all later ones are.  ``strategy="join"`` trades
+    the single shuffle of the window chain for one join per step that stays
+    balanced even when one session holds a large share of all rows.
     """
     steps = as_steps(steps)
-    units = _session_units(events, steps, start, end, null_session_buckets)
+    units = _session_units(events, steps, start, end, null_session_buckets, strategy)
     return units.select(
         "device_id", "session_id", "date",
         *[F.col(_t(k)).alias(f"{s.column}_at") for k, s in enumerate(steps)])
 
 
 def funnel_session(events: DataFrame, installs_by_day: DataFrame, steps: Sequence,
-                   start, end, null_session_buckets: int = 64) -> DataFrame:
+                   start, end, null_session_buckets: int = 64,
+                   strategy: str = "window") -> DataFrame:
     """One row per session unit with a 0/1 flag per ordered step.
 
     ``platform`` and ``country_code`` come from the step-one row at ``t1``;
     ``new_old`` marks a device that installed the app on the unit's date.
+    ``strategy`` is ``"window"`` (one shuffle) or ``"join"`` (balanced under
+    a hot session; see ``funnel_step_times``).
     """
     steps = as_steps(steps)
-    units = _session_units(events, steps, start, end, null_session_buckets)
+    units = _session_units(events, steps, start, end, null_session_buckets, strategy)
     rows = units.select(
         "device_id", "session_id", "date",
         F.col("_first.platform").alias("platform"),
@@ -142,7 +195,8 @@ def funnel_session(events: DataFrame, installs_by_day: DataFrame, steps: Sequenc
 
 
 def funnel_device(events: DataFrame, installs_by_day: DataFrame, steps: Sequence,
-                  start, end, null_session_buckets: int = 64) -> DataFrame:
+                  start, end, null_session_buckets: int = 64,
+                  strategy: str = "window") -> DataFrame:
     """One row per device and day, following only the session that holds the
     day's first step-one event.
 
@@ -151,7 +205,7 @@ def funnel_device(events: DataFrame, installs_by_day: DataFrame, steps: Sequence
     later session of the day is not counted.
     """
     steps = as_steps(steps)
-    salted = _salted_units(events, steps, start, end, null_session_buckets)
+    salted = _units(events, steps, start, end, null_session_buckets, strategy)
     t2 = F.col(_t(1)) if len(steps) > 1 else F.lit(None).cast("timestamp")
     pick = F.struct(
         F.col(_t(0)).alias("t1"), t2.isNotNull().alias("t2_set"), t2.alias("t2"),
@@ -187,14 +241,14 @@ def funnel_single_step(events: DataFrame, installs_by_day: DataFrame, step: Step
 
 
 def funnel_rows(events: DataFrame, installs_by_day: DataFrame, steps: Sequence,
-                start, end, grain: str = "session") -> DataFrame:
+                start, end, grain: str = "session", strategy: str = "window") -> DataFrame:
     """Funnel rows at the chosen grain: ``session``, ``device`` or ``event``."""
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}; use one of {GRAINS}")
     if grain == "session":
-        return funnel_session(events, installs_by_day, steps, start, end)
+        return funnel_session(events, installs_by_day, steps, start, end, strategy=strategy)
     if grain == "device":
-        return funnel_device(events, installs_by_day, steps, start, end)
+        return funnel_device(events, installs_by_day, steps, start, end, strategy=strategy)
     steps = as_steps(steps)
     if len(steps) != 1:
         raise ValueError("event grain takes exactly one step")

@@ -58,24 +58,26 @@ def new_old_label(spark: SparkSession, tables_dir: str, app: str = d.MAIN_APP) -
 
 def funnel_session(spark: SparkSession, tables_dir: str, steps=d.FUNNEL_STEPS,
                    start: str = d.FUNNEL_START, end: str = d.FUNNEL_END,
-                   app: str = d.MAIN_APP) -> DataFrame:
+                   app: str = d.MAIN_APP, strategy: str = "window") -> DataFrame:
     """Session-grain funnel rows with one 0/1 flag per step."""
     events, installs_by_day = _inputs(spark, tables_dir, app)
-    return fn.funnel_session(events, installs_by_day, steps, start, end)
+    return fn.funnel_session(events, installs_by_day, steps, start, end, strategy=strategy)
 
 
 def funnel_step_times(spark: SparkSession, tables_dir: str, steps=d.FUNNEL_STEPS,
-                      start: str = d.FUNNEL_START, end: str = d.FUNNEL_END) -> DataFrame:
+                      start: str = d.FUNNEL_START, end: str = d.FUNNEL_END,
+                      strategy: str = "window") -> DataFrame:
     """Per session unit, when each step was first reached in order."""
-    return fn.funnel_step_times(tables.app_events(spark, tables_dir), steps, start, end)
+    return fn.funnel_step_times(tables.app_events(spark, tables_dir), steps, start, end,
+                                strategy=strategy)
 
 
 def funnel_device(spark: SparkSession, tables_dir: str, steps=d.FUNNEL_STEPS,
                   start: str = d.FUNNEL_START, end: str = d.FUNNEL_END,
-                  app: str = d.MAIN_APP) -> DataFrame:
+                  app: str = d.MAIN_APP, strategy: str = "window") -> DataFrame:
     """Device-grain funnel rows: the session of the day's first step-one event."""
     events, installs_by_day = _inputs(spark, tables_dir, app)
-    return fn.funnel_device(events, installs_by_day, steps, start, end)
+    return fn.funnel_device(events, installs_by_day, steps, start, end, strategy=strategy)
 
 
 def funnel_single_step(spark: SparkSession, tables_dir: str, step: str = "template_view",

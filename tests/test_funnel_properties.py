@@ -45,6 +45,10 @@ def test_session_flags_match_brute_force(spark, rows):
     got = {(r.device_id, r.session_id, r.date): (r.a, r.b, r.c)
            for r in fn.funnel_session(df, inst, STEPS, "2024-01-01", "2024-01-02").collect()}
     assert got == brute_force(rows)
+    joined = {(r.device_id, r.session_id, r.date): (r.a, r.b, r.c)
+              for r in fn.funnel_session(df, inst, STEPS, "2024-01-01", "2024-01-02",
+                                         strategy="join").collect()}
+    assert joined == got
     device = fn.funnel_device(df, inst, STEPS, "2024-01-01", "2024-01-02").collect()
     assert len(device) == len({(d, day) for d, _, day in got})
     for r in device:

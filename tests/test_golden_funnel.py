@@ -52,9 +52,11 @@ def flags(df, key):
     return {k(r): (r.view, r.click, r.purchase) for r in df.collect()}
 
 
-def test_session_flags(golden):
+@pytest.mark.parametrize("strategy", fn.STRATEGIES)
+def test_session_flags(golden, strategy):
     events, inst = golden
-    got = flags(fn.funnel_session(events, inst, STEPS, START, END), ["device_id", "session_id"])
+    got = flags(fn.funnel_session(events, inst, STEPS, START, END, strategy=strategy),
+                ["device_id", "session_id"])
     assert got == {
         ("d1", "s1"): (1, 1, 1), ("d2", "s1"): (1, 0, 0), ("d3", "s1"): (1, 0, 0),
         ("d3", "s2"): (1, 1, 1), ("d4", "s1"): (1, 0, 0), ("d5", "s1"): (1, 1, 1),
@@ -63,9 +65,10 @@ def test_session_flags(golden):
     }
 
 
-def test_device_flags_follow_first_session(golden):
+@pytest.mark.parametrize("strategy", fn.STRATEGIES)
+def test_device_flags_follow_first_session(golden, strategy):
     events, inst = golden
-    rows = fn.funnel_device(events, inst, STEPS, START, END)
+    rows = fn.funnel_device(events, inst, STEPS, START, END, strategy=strategy)
     got = flags(rows, ["device_id"])
     assert got == {"d1": (1, 1, 1), "d2": (1, 0, 0), "d3": (1, 0, 0), "d4": (1, 0, 0),
                    "d5": (1, 1, 1), "d6": (1, 0, 0), "d7": (1, 1, 0), "d8": (1, 0, 0)}
@@ -140,3 +143,5 @@ def test_validation(golden):
         fn.funnel_session(events, inst, STEPS, END, START)
     with pytest.raises(ValueError):
         fn.funnel_rows(events, inst, STEPS, START, END, grain="week")
+    with pytest.raises(ValueError):
+        fn.funnel_session(events, inst, STEPS, START, END, strategy="guess")
