@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from events_builder import event, events_df
 from eventlens.functions.dates import trailing_bounds

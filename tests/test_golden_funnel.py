@@ -2,7 +2,6 @@
 sessions, repeated steps, device-grain tie-breaks and new/old labels."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from events_builder import event, events_df, install, installs_df
 from eventlens.operators import events as ev

@@ -2,8 +2,6 @@
 re-delivery rules of the event store, and kept-current tables that end
 equal to their batch counterparts."""
 
-import datetime as dt
-import os
 
 import pandas as pd
 import pytest
