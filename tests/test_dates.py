@@ -25,6 +25,7 @@ def test_spans_of_good_ranges(spark):
     assert got == [3, 1, 0, -2, None]
 
 
+# made-up malformed range texts for the test
 @pytest.mark.parametrize("bad", ["2024-02-30", "2025-9-01", "2026/01/15", "", "2025-13-01",
                                  "01-10-2025", " 2025-09-01", "2025-09-01 10:00"])
 def test_spans_fail_on_malformed_text(spark, bad):

@@ -122,6 +122,7 @@ def test_attributes_come_from_first_step_row(spark):
 
 def test_step_condition_applies_only_to_its_step(spark):
     from eventlens.functions.steps import Step
+    # made-up params for the test, one of them deliberately not JSON
     rows = [event("view", "a", "s", "2024-01-01 10:00", params='{"category":"neon"}'),
             event("click", "a", "s", "2024-01-01 10:01", params="not json"),
             event("view", "b", "s", "2024-01-01 10:00", params='{"category":"Neon"}'),

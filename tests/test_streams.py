@@ -2,7 +2,6 @@
 re-delivery rules of the event store, and kept-current tables that end
 equal to their batch counterparts."""
 
-
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
