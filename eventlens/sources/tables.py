@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXPERIMENT_TAG = T.StructType([
@@ -67,6 +68,21 @@ SCHEMAS = {
 }
 
 
+def conform(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None
+            ) -> DataFrame:
+    """Shape another log or install table to a declared schema.
+
+    ``renames`` maps source column names to the schema's names (for example
+    ``{"user_id": "device_id", "ts": "timestamp"}``); columns are then cast
+    to the declared types, and missing ones are added as NULL, so every
+    operator can run on it.
+    """
+    renamed = df.withColumnsRenamed(renames or {})
+    return renamed.select(*[
+        (renamed[f.name].cast(f.dataType) if f.name in renamed.columns
+         else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 

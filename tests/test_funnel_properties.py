@@ -53,3 +53,12 @@ def test_session_flags_match_brute_force(spark, rows):
     assert len(device) == len({(d, day) for d, _, day in got})
     for r in device:
         assert (r.a, r.b, r.c) == got[(r.device_id, r.session_id, r.date)]
+    for day in {day for _, _, day in got}:
+        for k in range(3):
+            per_session = sum(v[k] for (_, _, d), v in got.items() if d == day)
+            per_device = sum((r.a, r.b, r.c)[k] for r in device if r.date == day)
+            assert per_device <= per_session
+    shuffled = {(r.device_id, r.session_id, r.date): (r.a, r.b, r.c)
+                for r in fn.funnel_session(df.repartition(5), inst, STEPS, "2024-01-01",
+                                           "2024-01-02").collect()}
+    assert shuffled == got

@@ -145,3 +145,20 @@ def test_validation(golden):
         fn.funnel_rows(events, inst, STEPS, START, END, grain="week")
     with pytest.raises(ValueError):
         fn.funnel_session(events, inst, STEPS, START, END, strategy="guess")
+
+
+def test_conformed_log_runs_the_funnel(spark):
+    import datetime as dt
+
+    from eventlens.sources.tables import APP_EVENTS, conform
+    # a made-up log with other column names and no session or platform columns
+    other = spark.createDataFrame(
+        [(1, "view", "u1", dt.datetime(2024, 1, 1, 10, 0, tzinfo=dt.timezone.utc)),
+         (2, "click", "u1", dt.datetime(2024, 1, 1, 10, 5, tzinfo=dt.timezone.utc))],
+        "id long, kind string, user_id string, ts timestamp")
+    log = conform(other, APP_EVENTS, {"id": "event_id", "kind": "event_name",
+                                      "user_id": "device_id", "ts": "timestamp"})
+    assert log.columns == APP_EVENTS.names
+    inst = ev.install_dates(installs_df(spark, []), "main")
+    out = fn.funnel_session(log, inst, ["view", "click"], START, END).collect()
+    assert [(r.device_id, r.session_id, r.view, r.click) for r in out] == [("u1", None, 1, 0)]
