@@ -8,7 +8,7 @@
 
 ``--tables`` is the folder holding ``app_events.parquet``, ``installs.parquet``,
 ``countries.parquet`` and ``date_ranges.parquet``.  ``--out`` writes the
-result as Parquet.  ``--master`` defaults to the submitting environment's.
+result as Parquet to a path that must not exist yet.  ``--master`` defaults to the submitting environment's.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     params = dict(p.split("=", 1) for p in args.param)
     result = QUERIES[args.name](spark, args.tables, **params)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     return 0

@@ -1,9 +1,10 @@
 """Jobs that maintain stored tables: the event store, the install registry,
 first-seen dates and the daily funnel table.
 
-Each job is safe to re-run: loads overwrite, merges are idempotent
-(minimum, maximum and set union), and the daily refresh replaces only the
-date partitions it recomputes.
+Each job is safe to re-run, and none deletes files: stored tables are
+versioned (see ``sources.snapshots``), merges are idempotent (minimum,
+maximum and set union), and the daily refresh publishes new versions of
+only the dates it recomputes.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from eventlens.operators.events import install_dates
 from eventlens.plans import defaults as d
 from eventlens.session import run_dir
 from eventlens.sources import snapshots, tables
-from eventlens.sources.event_store import load_event_log, read_event_store, valid_rows
+from eventlens.sources.event_store import (QUARANTINE_PARTITIONS, STORE_PARTITIONS,
+                                           STORE_SCHEMA, quarantine_rows, store_rows,
+                                           valid_rows)
 
 LEDGER_COLUMNS = ["install_id", "device_id", "app", "timestamp"]
 REGISTRY_SCHEMA = T.StructType([
@@ -48,14 +51,22 @@ FIRST_SEEN_SCHEMA = T.StructType([
 def event_log_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the raw log into the clean event store and return the store.
 
-    Writes ``<root>/store`` (partitioned by event date and name) and
-    ``<root>/quarantine`` (rejected rows with their reason).
+    Publishes a new version of ``<root>/quarantine`` (rejected rows with
+    their reason) and then of ``<root>/store`` (partitioned by event date and
+    name).  A rerun publishes the same rows again; a stopped run publishes
+    nothing.
     """
     root = root or run_dir(spark, "event_store")
     raw = tables.app_events(spark, tables_dir)
-    store = os.path.join(root, "store")
-    load_event_log(raw, store, os.path.join(root, "quarantine"))
-    return read_event_store(spark, store)
+    snapshots.commit(spark, os.path.join(root, "quarantine"), quarantine_rows(raw),
+                     QUARANTINE_PARTITIONS)
+    snapshots.commit(spark, os.path.join(root, "store"), store_rows(raw), STORE_PARTITIONS)
+    return read_store_version(spark, root)
+
+
+def read_store_version(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of the event store published under ``root``."""
+    return snapshots.read_current(spark, os.path.join(root, "store"), STORE_SCHEMA)
 
 
 # ------------------------------------------------------------ install registry
@@ -150,11 +161,12 @@ def refresh_funnel_dates(spark: SparkSession, tables_dir: str, table_path: str,
                          run_dates: Iterable, steps=d.FUNNEL_STEPS,
                          app: str = d.MAIN_APP) -> None:
     """Recompute session funnel rows for ``run_dates`` and replace exactly
-    those date partitions of the funnel table.
+    those dates of the funnel table.
 
     Units never span dates, so a date's rows depend only on that date's
-    events; dynamic partition overwrite leaves every other date untouched,
-    and a rerun replaces the same partitions again.
+    events.  The rows are published as a new version of just those date
+    partitions; every other date keeps its rows, and a rerun replaces the
+    same dates again.
     """
     days = sorted({as_date(x) for x in run_dates})
     if not days:
@@ -163,8 +175,7 @@ def refresh_funnel_dates(spark: SparkSession, tables_dir: str, table_path: str,
     installs_by_day = install_dates(tables.installs(spark, tables_dir), app)
     rows = fn.funnel_session(events, installs_by_day, steps, days[0], days[-1])
     rows = rows.where(F.col("date").isin(days))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(table_path))
+    snapshots.commit_partitions(spark, table_path, rows, "date", days)
 
 
 def refresh_funnel_day(spark: SparkSession, tables_dir: str, table_path: str,
@@ -184,11 +195,9 @@ FUNNEL_TABLE_SCHEMA = T.StructType([
 ])
 
 
-def read_funnel_table(spark: SparkSession, table_path: str | None,
-                      df: DataFrame | None = None) -> DataFrame:
+def read_funnel_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored funnel table in funnel-row column order."""
-    if df is None:
-        df = spark.read.schema(FUNNEL_TABLE_SCHEMA).parquet(table_path)
+    df = snapshots.read_partitions(spark, table_path, FUNNEL_TABLE_SCHEMA, "date")
     return df.select("device_id", "session_id", "date", "platform", "country_code",
                      "new_old", *d.FUNNEL_STEPS)
 

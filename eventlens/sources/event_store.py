@@ -6,11 +6,11 @@ event.  ``reject_reason`` names the first problem of a row,
 ``valid_rows`` keeps the analysable rows with their UTC ``event_date``, and
 ``valid_events`` keeps one row per ``event_id``: the copy received first.
 
-``load_event_log`` writes the store partitioned by ``event_date`` and
-``event_name`` plus a quarantine table of rejected rows with their reason.
-Both writes overwrite their target, and Spark's commit protocol publishes a
-table only when every task has finished, so re-running the job, including
-after a stop part-way, leaves the same rows with no duplicates.
+``store_rows`` and ``quarantine_rows`` are the two tables of a load: the
+store partitioned by ``event_date`` and ``event_name``, and the rejected
+rows with their reason.  ``load_event_log`` writes them to new folders; the
+load job publishes them as versions of stored tables, so re-running it,
+including after a stop part-way, gives the same rows with no duplicates.
 
 Scale notes: validation is a narrow projection and filter that stays inside
 whole-stage code generation.  Re-delivery removal is a top-1-per-``event_id``
@@ -87,23 +87,33 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def load_event_log(raw: DataFrame, store_path: str, quarantine_path: str) -> None:
-    """Write the clean store and the quarantine table.
+STORE_PARTITIONS = ("event_date", "event_name")
+QUARANTINE_PARTITIONS = ("received_date",)
+
+
+def store_rows(raw: DataFrame) -> DataFrame:
+    """The store's rows, rebalanced by its partition columns.
 
     The store is partitioned by ``event_date`` and ``event_name`` so date
-    and name filters prune whole folders.  Rows are rebalanced by those
-    columns before writing: adaptive execution coalesces small partitions
-    and splits a hot one (a busy day of a common event) across several
-    tasks, so each folder gets few, well-sized files.
+    and name filters prune whole folders.  Rebalancing lets adaptive
+    execution coalesce small partitions and split a hot one (a busy day of a
+    common event) across several tasks, so each folder gets few, well-sized
+    files.
     """
-    (rejected_rows(raw)
-     .withColumn("received_date", utc_date("received_at"))
-     .hint("rebalance", "received_date")
-     .write.mode("overwrite").partitionBy("received_date")
+    return valid_events(raw).hint("rebalance", *STORE_PARTITIONS)
+
+
+def quarantine_rows(raw: DataFrame) -> DataFrame:
+    """Rejected rows with their reason and arrival date."""
+    return (rejected_rows(raw).withColumn("received_date", utc_date("received_at"))
+            .hint("rebalance", *QUARANTINE_PARTITIONS))
+
+
+def load_event_log(raw: DataFrame, store_path: str, quarantine_path: str) -> None:
+    """Write the clean store and the quarantine table to two new folders."""
+    (quarantine_rows(raw).write.mode("errorifexists").partitionBy(*QUARANTINE_PARTITIONS)
      .parquet(quarantine_path))
-    (valid_events(raw)
-     .hint("rebalance", "event_date", "event_name")
-     .write.mode("overwrite").partitionBy("event_date", "event_name")
+    (store_rows(raw).write.mode("errorifexists").partitionBy(*STORE_PARTITIONS)
      .parquet(store_path))
 
 

@@ -1,19 +1,30 @@
-"""Versioned tables for jobs that merge batches into stored state.
+"""Versioned tables: stored results that are replaced without deleting.
 
-A merge reads the current version and writes the merged rows as a new
-version folder; only after that write has committed is the version added to
-the table's commit log (a small Parquet table appended with one row).  A
-merge stopped part-way therefore leaves the current version untouched, and
-re-running it is safe because every merge here is idempotent.  Old versions
-are kept; a reader always opens the highest committed version.
+A table is a folder holding a commit log (``_commits``, a small Parquet table
+appended one row per commit) and one new, uniquely named folder per write.
+A write lands in its own folder first; only after it has committed is it
+recorded in the log.  Readers open what the log names, so a job stopped
+part-way leaves the table as it was, re-running a job publishes the same rows
+again, and no file of an earlier run is ever removed.
 
-The merged rows are written in full, which also cuts their lineage: the next
-merge starts from the written files, not from a growing plan.
+Two shapes are kept:
+
+* whole-table versions (``commit`` / ``read_current``), for merged state
+  such as a registry, where the highest version is the table;
+* per-partition versions (``commit_partitions`` / ``read_partitions``), for
+  tables refreshed one date at a time: each partition value reads from the
+  latest write that refreshed it, so refreshing one date leaves every other
+  date as it was.
+
+Writing every version in full also cuts the lineage of iterative jobs: the
+next merge starts from written files, not from a growing plan.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,37 +34,108 @@ from pyspark.sql import types as T
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
+    T.StructField("part", T.StringType()),
 ])
+# For whole-table versions ``path`` is the version's folder; for partition
+# versions it is the run name and ``part`` the partition value refreshed.
 
 
 def _log_path(root: str) -> str:
     return os.path.join(root, "_commits")
 
 
-def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """The highest committed ``(version, path)``, or None for a new table."""
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
-        top = log.orderBy(F.col("version").desc()).limit(1).collect()
+        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
     except AnalysisException:
         return None
+
+
+def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """The highest committed ``(version, path)``, or None for a new table."""
+    log = _log(spark, root)
+    if log is None:
+        return None
+    top = log.orderBy(F.col("version").desc()).limit(1).collect()
     return (top[0]["version"], top[0]["path"]) if top else None
 
 
+def _next_version(spark: SparkSession, root: str) -> int:
+    cur = current_version(spark, root)
+    return 1 if cur is None else cur[0] + 1
+
+
+def _new_folder(spark: SparkSession, root: str) -> tuple[int, str]:
+    version = _next_version(spark, root)
+    return version, os.path.join(root, f"v{version:08d}-{uuid.uuid4().hex[:12]}")
+
+
+def _record(spark: SparkSession, root: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        _log_path(root))
+
+
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The current version's rows; an empty frame for a new table."""
     cur = current_version(spark, root)
     if cur is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(cur[1])
+    return spark.read.schema(schema).parquet(cur[1]).select(*schema.names)
 
 
-def commit(spark: SparkSession, root: str, rows: DataFrame) -> int:
-    """Write ``rows`` as the next version and record it; returns the version."""
-    cur = current_version(spark, root)
-    version = 1 if cur is None else cur[0] + 1
-    path = os.path.join(root, f"v{version:08d}")
-    rows.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(version, path)], LOG_SCHEMA).write.mode("append").parquet(
-        _log_path(root))
+def commit(spark: SparkSession, root: str, rows: DataFrame,
+           partition_by: Sequence[str] = ()) -> int:
+    """Write ``rows`` as the next whole-table version; returns the version."""
+    version, path = _new_folder(spark, root)
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    _record(spark, root, [(version, path, None)])
     return version
+
+
+RUN_COLUMN = "run"
+
+
+def commit_partitions(spark: SparkSession, root: str, rows: DataFrame, column: str,
+                      values: Iterable) -> int:
+    """Replace the partitions ``values`` of ``column`` with ``rows``.
+
+    ``rows`` must hold only those partition values.  They are written under
+    ``<root>/run=<version>-<id>/<column>=<value>``; a value with no rows is
+    recorded too, so it reads as empty afterwards.
+    """
+    version = _next_version(spark, root)
+    run = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+    path = os.path.join(root, f"{RUN_COLUMN}={run}")
+    rows.write.mode("errorifexists").partitionBy(column).parquet(path)
+    _record(spark, root, [(version, run, str(v)) for v in values])
+    return version
+
+
+def read_partitions(spark: SparkSession, root: str, schema: T.StructType,
+                    column: str) -> DataFrame:
+    """Each partition value's rows from the latest write that refreshed it.
+
+    Only run folders that still hold a latest partition are listed.  The
+    manifest has one row per partition value (for a date-partitioned table,
+    one per date), so it is broadcast, and the semi-join on the two
+    partition columns prunes the files read.
+    """
+    log = _log(spark, root)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    latest = (log.where(F.col("part").isNotNull())
+              .groupBy("part").agg(F.max(F.struct("version", "path")).alias("_l"))
+              .select(F.col("part").cast(schema[column].dataType).alias(column),
+                      F.col("_l.path").alias(RUN_COLUMN)))
+    runs = [r[RUN_COLUMN] for r in latest.select(RUN_COLUMN).distinct().collect()]
+    if not runs:
+        return spark.createDataFrame([], schema)
+    stored = (spark.read.schema(T.StructType(
+        schema.fields + [T.StructField(RUN_COLUMN, T.StringType())]))
+        .option("basePath", root)
+        .parquet(*[os.path.join(root, f"{RUN_COLUMN}={r}") for r in runs]))
+    return (stored.join(F.broadcast(latest), [column, RUN_COLUMN], "left_semi")
+            .select(*schema.names))

@@ -35,8 +35,7 @@ from eventlens.functions.dates import check_range, utc_date
 from eventlens.operators import funnels as fn
 from eventlens.operators.events import install_dates
 from eventlens.plans import defaults as d
-from eventlens.plans.store_jobs import (FIRST_SEEN_SCHEMA, FUNNEL_TABLE_SCHEMA,
-                                        merge_first_seen, read_funnel_table)
+from eventlens.plans.store_jobs import FIRST_SEEN_SCHEMA, merge_first_seen, read_funnel_table
 from eventlens.session import run_dir
 from eventlens.sources import snapshots, tables
 from eventlens.sources.event_store import (STORE_COLUMNS, STORE_SCHEMA, read_event_store,
@@ -310,8 +309,8 @@ def stream_session_funnel(spark: SparkSession, tables_dir: str, root: str | None
 
     Each micro-batch appends its step events to a step-event store
     partitioned by date, then recomputes the funnel rows of just the dates
-    it touched from that store and replaces those date partitions of the
-    funnel table.  Units never span dates, so a late step event corrects
+    it touched from that store and publishes them as a new version of those
+    dates of the funnel table.  Units never span dates, so a late step event corrects
     its unit by recomputing one date; repeated rows change nothing because
     step times are minima.  Installs are read as a table on every batch.
     """
@@ -336,13 +335,8 @@ def stream_session_funnel(spark: SparkSession, tables_dir: str, root: str | None
             installs_by_day = install_dates(tables.installs(spark, tables_dir), app)
             rows = fn.funnel_session(stored, installs_by_day, steps, min(dates), max(dates))
             rows = rows.where(F.col("date").isin(dates))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("date").parquet(table_path))
+            snapshots.commit_partitions(spark, table_path, rows, "date", dates)
         batch.unpersist()
 
     _run(events.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
-    try:
-        return read_funnel_table(spark, table_path)
-    except AnalysisException:
-        empty = spark.createDataFrame([], FUNNEL_TABLE_SCHEMA)
-        return empty.select(*read_funnel_table(spark, None, empty).columns)
+    return read_funnel_table(spark, table_path)

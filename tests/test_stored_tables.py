@@ -21,8 +21,13 @@ def test_event_load_rerun_is_stable(spark, data_dir, scratch):
     again = rows(store_jobs.event_log_load(spark, folder, scratch))
     assert first == again
     assert len({r[0] for r in first}) == len(first)
-    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    version, path = snapshots.current_version(spark, os.path.join(scratch, "quarantine"))
+    assert version == 2
+    quarantine = spark.read.parquet(path)
+    assert quarantine.count() > 0
     assert quarantine.where(F.col("reason").isNull()).count() == 0
+    # the first load's folders are still there: nothing was deleted
+    assert len([p for p in os.listdir(os.path.join(scratch, "store")) if p.startswith("v")]) == 2
 
 
 def test_install_merges_are_idempotent_and_order_free(spark, data_dir, scratch):
@@ -56,6 +61,8 @@ def test_daily_refresh_reruns_replace_only_their_dates(spark, data_dir, scratch)
     stored = store_jobs.read_funnel_table(spark, table)
     direct = funnel_jobs.funnel_session(spark, folder, start=days[0], end=days[-1])
     assert rows(stored) == rows(direct)
+    store_jobs.refresh_funnel_dates(spark, folder, table, days[1:])
+    assert rows(store_jobs.read_funnel_table(spark, table)) == rows(direct)
 
 
 def test_stream_restart_adds_nothing(spark, data_dir, scratch):
