@@ -78,3 +78,24 @@ def test_matrix_fill(days):
     assert filled["week0"]["week2"] == 0 and filled["week1"]["week10"] == 1
     daily = {r.action_date: r.asDict() for r in ret.retention_daily(rows, 90, 0).collect()}
     assert daily[dt.date(2024, 1, 1)]["6"] == 0
+
+
+def test_condition_applies_to_lookback_entry_and_return(spark):
+    from eventlens.functions.steps import Step, json_field_equals
+    e = event
+    good, bad = '{"src":"push"}', '{"src":"organic"}'
+    rows = [
+        # seen with the condition before the range: not new
+        e("open", "c1", "s", "2023-12-01 08:00", params=good),
+        e("open", "c1", "s", "2024-01-05 08:00", params=good),
+        # only unconditioned activity before: new on its first matching day
+        e("open", "c2", "s", "2023-12-01 08:00", params=bad),
+        e("open", "c2", "s", "2024-01-05 08:00", params=good),
+        e("open", "c2", "s", "2024-01-06 08:00", params=bad),
+        e("open", "c2", "s", "2024-01-07 08:00", params=good),
+    ]
+    step = Step("open", json_field_equals("params", "src", "push"))
+    days = ret.qualifying_days(events_df(spark, rows), step, START, END, 180)
+    out = {(r.device_id, r.retain_date) for r in
+           ret.retention_rows(days, START, END, "open").collect()}
+    assert out == {("c2", 0), ("c2", 2)}

@@ -80,3 +80,15 @@ def test_hourly_counts_lie_between_exact_bounds(spark, landing, tmp_path):
         value = seen.get(key, 0)
         assert lo <= value <= hi, key
     assert set(seen) <= set(upper.index)
+
+
+def test_exposure_and_alert_streams_equal_their_sql(spark, landing, tmp_path):
+    from eventlens.plans.expected_sql import expected_sql
+    from sql_compare import compare, duck
+
+    src, root, _ = landing
+    sql, con = expected_sql(), duck(src)
+    got = stream_jobs.stream_first_exposures(spark, root, str(tmp_path / "x"))
+    assert compare(got, con, sql["stream_first_exposures"]) is None
+    got = stream_jobs.stream_late_event_alerts(spark, root, str(tmp_path / "a"))
+    assert compare(got, con, sql["stream_late_event_alerts"]) is None
