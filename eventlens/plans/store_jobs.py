@@ -23,13 +23,16 @@ from eventlens.operators import activity as act
 from eventlens.operators import funnels as fn
 from eventlens.operators.events import install_dates
 from eventlens.plans import defaults as d
-from eventlens.session import run_dir
+from eventlens.session import run_dir, shared_dir
 from eventlens.sources import snapshots, tables
 from eventlens.sources.event_store import (QUARANTINE_PARTITIONS, STORE_PARTITIONS,
                                            STORE_SCHEMA, quarantine_rows, store_rows,
                                            valid_rows)
 
 LEDGER_COLUMNS = ["install_id", "device_id", "app", "timestamp"]
+# Keyed state tables are split into this many device-hash buckets; a merge
+# rewrites only the buckets its batch touches.
+STATE_BUCKETS = 64
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("app", T.StringType()),
@@ -71,74 +74,100 @@ def read_store_version(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ install registry
 
-def merge_installs(spark: SparkSession, root: str, batch: DataFrame) -> int:
+def merge_installs(spark: SparkSession, root: str, batch: DataFrame) -> int | None:
     """Merge a batch of install records into the registry at ``root``.
 
-    New install ids are appended to a ledger (``<root>/ledger``); ids
-    already there are skipped, so a repeated or half-finished batch adds
-    nothing twice.  Registry rows of the devices and apps the batch touches
-    are recomputed from the ledger; other rows are carried over, and the
-    result is committed as the registry's next version.
+    New install ids are appended to a ledger (``<root>/ledger``, partitioned
+    by device bucket); ids already there are skipped, so a repeated or
+    half-finished batch adds nothing twice.  Registry rows of the devices and
+    apps the batch touches are recomputed from the ledger rows of their
+    buckets; only those buckets of the registry are rewritten.
     """
+    shared_dir(spark)
     ledger_path = os.path.join(root, "ledger")
     registry_root = os.path.join(root, "registry")
+    bucket = snapshots.BUCKET_COLUMN
     rows = (batch.where(F.col("device_id").isNotNull() & F.col("app").isNotNull()
                         & F.col("timestamp").isNotNull() & F.col("install_id").isNotNull())
-            .select(*LEDGER_COLUMNS).dropDuplicates(["install_id"]))
-    ledger_schema = T.StructType([f for f in tables.INSTALLS.fields if f.name in LEDGER_COLUMNS])
+            .select(*LEDGER_COLUMNS).dropDuplicates(["install_id"])
+            .withColumn(bucket, snapshots.bucket_of("device_id", STATE_BUCKETS))
+            .checkpoint())
+    touched_buckets = [r[bucket] for r in rows.select(bucket).distinct().collect()]
+    if not touched_buckets:
+        return None
+    ledger_schema = T.StructType(
+        [f for f in tables.INSTALLS.fields if f.name in LEDGER_COLUMNS]
+        + [T.StructField(bucket, T.IntegerType())])
     try:
         known = spark.read.schema(ledger_schema).parquet(ledger_path)
     except AnalysisException:
         known = spark.createDataFrame([], ledger_schema)
-    fresh = rows.join(known.select("install_id"), "install_id", "left_anti")
-    fresh.select(*LEDGER_COLUMNS).write.mode("append").parquet(ledger_path)
-    ledger = spark.read.schema(ledger_schema).parquet(ledger_path)
-    touched = rows.select("device_id", "app").distinct()
-    recomputed = act.install_registry(ledger.join(touched, ["device_id", "app"], "left_semi"))
-    current = snapshots.read_current(spark, registry_root, REGISTRY_SCHEMA)
-    kept = current.join(touched, ["device_id", "app"], "left_anti")
-    merged = kept.unionByName(recomputed.select(*REGISTRY_SCHEMA.names))
-    return snapshots.commit(spark, registry_root, merged)
+    known = known.where(F.col(bucket).isin(touched_buckets))
+    fresh = rows.join(known.select("install_id", bucket), ["install_id", bucket], "left_anti")
+    (fresh.select(*ledger_schema.names).hint("rebalance", bucket)
+     .write.mode("append").partitionBy(bucket).parquet(ledger_path))
+    ledger = (spark.read.schema(ledger_schema).parquet(ledger_path)
+              .where(F.col(bucket).isin(touched_buckets)))
+    touched = rows.select("device_id", "app", bucket).distinct()
+    recomputed = act.install_registry(
+        ledger.join(touched, ["device_id", "app", bucket], "left_semi"))
+
+    def replace_keys(current: DataFrame, staged: DataFrame) -> DataFrame:
+        keys = staged.select("device_id", "app")
+        return current.join(keys, ["device_id", "app"], "left_anti").unionByName(staged)
+
+    return snapshots.merge_buckets(spark, registry_root, recomputed, REGISTRY_SCHEMA,
+                                   replace_keys, buckets=STATE_BUCKETS)
 
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.read_current(spark, os.path.join(root, "registry"), REGISTRY_SCHEMA)
+    return snapshots.read_buckets(spark, os.path.join(root, "registry"), REGISTRY_SCHEMA)
 
 
 def install_registry_merge(spark: SparkSession, tables_dir: str,
-                           root: str | None = None) -> DataFrame:
-    """Build the install registry by merging install records in monthly
-    batches of their receipt date, then return the stored registry."""
+                           root: str | None = None, period: str = "quarter") -> DataFrame:
+    """Build the install registry by merging install records in batches of
+    their receipt ``period`` (any ``date_trunc`` unit), oldest first, then
+    return the stored registry."""
     root = root or run_dir(spark, "install_registry")
     installs = tables.installs(spark, tables_dir).withColumn(
-        "_month", F.date_trunc("month", "received_at"))
-    months = [r["_month"] for r in installs.select("_month").distinct().orderBy("_month")
-              .collect()]
-    for month in months:
-        merge_installs(spark, root, installs.where(F.col("_month") == F.lit(month))
-                       .drop("_month"))
+        "_period", F.date_trunc(period, "received_at"))
+    periods = [r["_period"] for r in installs.select("_period").distinct().orderBy("_period")
+               .collect()]
+    for start in periods:
+        merge_installs(spark, root, installs.where(F.col("_period") == F.lit(start))
+                       .drop("_period"))
     return read_registry(spark, root)
 
 
 # ----------------------------------------------------------------- first seen
 
-def merge_first_seen(spark: SparkSession, root: str, batch: DataFrame) -> int:
+def merge_first_seen(spark: SparkSession, root: str, batch: DataFrame) -> int | None:
     """Merge valid event rows (with ``event_date``) into the first/last seen
     table: the smaller first date and larger last date win, so merging a
-    batch twice or out of order changes nothing."""
+    batch twice or out of order changes nothing.  Only the device buckets
+    the batch touches are rewritten."""
+    shared_dir(spark)
     incoming = (batch.groupBy("device_id", "event_name")
                 .agg(F.min("event_date").alias("first_date"),
                      F.max("event_date").alias("last_date")))
-    current = snapshots.read_current(spark, root, FIRST_SEEN_SCHEMA)
-    merged = (current.unionByName(incoming)
-              .groupBy("device_id", "event_name")
-              .agg(F.min("first_date").alias("first_date"),
-                   F.max("last_date").alias("last_date")))
-    return snapshots.commit(spark, root, merged)
+
+    def merge(current: DataFrame, staged: DataFrame) -> DataFrame:
+        return (current.unionByName(staged)
+                .groupBy("device_id", "event_name", snapshots.BUCKET_COLUMN)
+                .agg(F.min("first_date").alias("first_date"),
+                     F.max("last_date").alias("last_date")))
+
+    return snapshots.merge_buckets(spark, root, incoming, FIRST_SEEN_SCHEMA, merge,
+                                   buckets=STATE_BUCKETS)
+
+
+def read_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.read_buckets(spark, root, FIRST_SEEN_SCHEMA)
 
 
 def first_seen_merge(spark: SparkSession, tables_dir: str, root: str | None = None,
-                     batch_days: int = 31) -> DataFrame:
+                     batch_days: int = 61) -> DataFrame:
     """Maintain first and last active dates per device and event name by
     merging the valid log in consecutive batches of ``batch_days`` event
     dates, then return the stored table."""
@@ -152,7 +181,7 @@ def first_seen_merge(spark: SparkSession, tables_dir: str, root: str | None = No
             merge_first_seen(spark, root, valid.where(
                 F.col("event_date").between(F.lit(day), F.lit(last))))
             day = last + dt.timedelta(days=1)
-    return snapshots.read_current(spark, root, FIRST_SEEN_SCHEMA)
+    return read_first_seen(spark, root)
 
 
 # ------------------------------------------------------- daily funnel refresh

@@ -14,7 +14,10 @@ Two shapes are kept:
 * per-partition versions (``commit_partitions`` / ``read_partitions``), for
   tables refreshed one date at a time: each partition value reads from the
   latest write that refreshed it, so refreshing one date leaves every other
-  date as it was.
+  date as it was;
+* keyed state in hash buckets (``merge_buckets`` / ``read_buckets``), for
+  tables upserted by key such as first-seen dates: a merge rewrites only the
+  buckets its batch touches, so its cost follows the batch, not the table.
 
 Writing every version in full also cuts the lineage of iterative jobs: the
 next merge starts from written files, not from a growing plan.
@@ -103,13 +106,16 @@ def commit_partitions(spark: SparkSession, root: str, rows: DataFrame, column: s
     """Replace the partitions ``values`` of ``column`` with ``rows``.
 
     ``rows`` must hold only those partition values.  They are written under
-    ``<root>/run=<version>-<id>/<column>=<value>``; a value with no rows is
-    recorded too, so it reads as empty afterwards.
+    ``<root>/run=<version>-<id>/<column>=<value>``, rebalanced by ``column``
+    first so each partition gets few, well-sized files (adaptive execution
+    splits a large one across tasks).  A value with no rows is recorded too,
+    so it reads as empty afterwards.
     """
     version = _next_version(spark, root)
     run = f"{version:08d}-{uuid.uuid4().hex[:12]}"
     path = os.path.join(root, f"{RUN_COLUMN}={run}")
-    rows.write.mode("errorifexists").partitionBy(column).parquet(path)
+    (rows.hint("rebalance", column)
+     .write.mode("errorifexists").partitionBy(column).parquet(path))
     _record(spark, root, [(version, run, str(v)) for v in values])
     return version
 
@@ -139,3 +145,44 @@ def read_partitions(spark: SparkSession, root: str, schema: T.StructType,
         .parquet(*[os.path.join(root, f"{RUN_COLUMN}={r}") for r in runs]))
     return (stored.join(F.broadcast(latest), [column, RUN_COLUMN], "left_semi")
             .select(*schema.names))
+
+
+BUCKET_COLUMN = "bucket"
+
+
+def bucket_of(column: str, buckets: int) -> F.Column:
+    """The state bucket of a key column: a stable hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+def _bucketed(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+
+
+def read_buckets(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a bucketed keyed-state table."""
+    return read_partitions(spark, root, _bucketed(schema), BUCKET_COLUMN).select(*schema.names)
+
+
+def merge_buckets(spark: SparkSession, root: str, incoming: DataFrame, schema: T.StructType,
+                  merge, key_column: str = "device_id", buckets: int = 64) -> int | None:
+    """Upsert ``incoming`` rows into the bucketed state table at ``root``.
+
+    Rows are assigned to buckets by ``key_column``.  The incoming rows are
+    checkpointed once (to the session's checkpoint folder), the buckets they
+    touch (at most ``buckets`` small integers) are read from it, and only
+    those buckets of the current state are read, combined with
+    ``merge(current_rows, incoming_rows)`` (both carrying the bucket column)
+    and published as their new versions.  Returns the version, or None for an
+    empty batch.
+    """
+    staged = incoming.select(*schema.names).withColumn(
+        BUCKET_COLUMN, bucket_of(key_column, buckets)).checkpoint()
+    touched = [r[BUCKET_COLUMN] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
+    if not touched:
+        return None
+    current = (read_partitions(spark, root, _bucketed(schema), BUCKET_COLUMN)
+               .where(F.col(BUCKET_COLUMN).isin(touched)))
+    merged = merge(current, staged)
+    return commit_partitions(spark, root, merged.select(*_bucketed(schema).names),
+                             BUCKET_COLUMN, touched)

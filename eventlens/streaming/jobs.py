@@ -35,8 +35,9 @@ from eventlens.functions.dates import check_range, utc_date
 from eventlens.operators import funnels as fn
 from eventlens.operators.events import install_dates
 from eventlens.plans import defaults as d
-from eventlens.plans.store_jobs import FIRST_SEEN_SCHEMA, merge_first_seen, read_funnel_table
-from eventlens.session import run_dir
+from eventlens.plans.store_jobs import (STATE_BUCKETS, merge_first_seen, read_first_seen,
+                                        read_funnel_table)
+from eventlens.session import run_dir, shared_dir
 from eventlens.sources import snapshots, tables
 from eventlens.sources.event_store import (STORE_COLUMNS, STORE_SCHEMA, read_event_store,
                                            rejected_rows, valid_rows)
@@ -200,14 +201,15 @@ def stream_daily_active_devices(spark: SparkSession, tables_dir: str,
 def stream_first_seen(spark: SparkSession, tables_dir: str, root: str | None = None,
                       trigger: dict | None = None) -> DataFrame:
     """First and last active date per device and event name, kept current by
-    merging every micro-batch into the stored table (no streaming state)."""
+    merging every micro-batch into the stored table (no streaming state);
+    a micro-batch rewrites only the device buckets it touches."""
     root = root or run_dir(spark, "stream_first_seen")
     sink = os.path.join(root, "table")
     events = valid_rows(read_event_stream(spark, tables_dir))
     _run(events.writeStream.foreachBatch(
         lambda batch, _id: merge_first_seen(spark, sink, batch)),
         os.path.join(root, "checkpoint"), trigger)
-    return snapshots.read_current(spark, sink, FIRST_SEEN_SCHEMA)
+    return read_first_seen(spark, sink)
 
 
 EXPOSURE_SCHEMA = T.StructType([
@@ -219,7 +221,7 @@ EXPOSURE_SCHEMA = T.StructType([
 
 
 def _min_exposure(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    keys = ["device_id", "experiment_id", "variant"]
+    keys = ["device_id", "experiment_id", "variant", snapshots.BUCKET_COLUMN]
     return stored.unionByName(batch).groupBy(*keys).agg(F.min("exp_date").alias("exp_date"))
 
 
@@ -227,7 +229,11 @@ def stream_first_exposures(spark: SparkSession, tables_dir: str, root: str | Non
                            trigger: dict | None = None,
                            event: str = d.PARTICIPATION_EVENT) -> DataFrame:
     """First exposure date per device, experiment and variant, kept current;
-    an exposure arriving late with an earlier date lowers ``exp_date``."""
+    an exposure arriving late with an earlier date lowers ``exp_date``.
+
+    Each micro-batch is reduced to its earliest date per key and merged into
+    only the device buckets it touches.
+    """
     root = root or run_dir(spark, "stream_first_exposures")
     sink = os.path.join(root, "table")
     rows = (valid_rows(read_event_stream(spark, tables_dir))
@@ -237,10 +243,12 @@ def stream_first_exposures(spark: SparkSession, tables_dir: str, root: str | Non
     def run(batch: DataFrame, _id: int) -> None:
         incoming = (batch.groupBy("device_id", "experiment_id", "variant")
                     .agg(F.min("event_date").alias("exp_date")))
-        _upsert(spark, sink, EXPOSURE_SCHEMA, [], _min_exposure)(incoming, _id)
+        snapshots.merge_buckets(spark, sink, incoming, EXPOSURE_SCHEMA, _min_exposure,
+                                buckets=STATE_BUCKETS)
 
+    shared_dir(spark)
     _run(rows.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
-    return snapshots.read_current(spark, sink, EXPOSURE_SCHEMA)
+    return snapshots.read_buckets(spark, sink, EXPOSURE_SCHEMA)
 
 
 ALERT_SCHEMA = T.StructType([

@@ -48,8 +48,9 @@ def test_first_seen_merges_are_idempotent(spark, data_dir, scratch):
     early = valid.where(F.col("event_date") < "2026-01-01")
     for part in (late, early, late):
         store_jobs.merge_first_seen(spark, two, part)
-    read = lambda p: snapshots.read_current(spark, p, store_jobs.FIRST_SEEN_SCHEMA)
+    read = lambda p: store_jobs.read_first_seen(spark, p)
     assert rows(read(one)) == rows(read(two))
+    assert store_jobs.merge_first_seen(spark, two, valid.where(F.lit(False))) is None
 
 
 def test_daily_refresh_reruns_replace_only_their_dates(spark, data_dir, scratch):
