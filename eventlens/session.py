@@ -43,14 +43,18 @@ def build_session(master: str = "local[*]", app_name: str = "eventlens",
 def shared_dir(spark: SparkSession) -> str:
     """The folder for written tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when the session names one.  A local-mode
-    session without it gets a new private folder, which is then registered
-    as the checkpoint folder; a cluster session without it is an error,
-    because a machine-local folder is not visible to other executors.
+    Uses ``spark.checkpoint.dir`` when the session names one (registering it
+    as the context's checkpoint folder if that is not done yet), else the
+    context's checkpoint folder.  A local-mode session with neither gets a
+    new private folder as its checkpoint folder; a cluster session with
+    neither is an error, because a machine-local folder is not visible to
+    other executors.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if current and not registered:
+        spark.sparkContext.setCheckpointDir(current)
+    current = current or registered
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master
@@ -59,7 +63,6 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="eventlens-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_CONF, folder)
     return folder
 
 
