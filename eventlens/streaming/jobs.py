@@ -13,7 +13,9 @@ Two kinds of sink are used:
   commit log makes each micro-batch land exactly once.
 * Tables kept current by key use ``foreachBatch`` and an idempotent upsert
   into a versioned table, so a micro-batch replayed after a failure leaves
-  the same rows.
+  the same rows.  Large keyed tables (first-seen dates, first exposures) are
+  split into device-hash buckets and a micro-batch rewrites only the
+  buckets it touches; the funnel table is versioned per date.
 
 Large streaming state (distinct keys, re-delivery ids) goes to the RocksDB
 state store, which keeps it on local disk with checkpointed changes rather
