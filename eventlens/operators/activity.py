@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import utc_date
+from eventlens.session import shared_dir
 from eventlens.sources.event_store import is_valid, reject_reason
 
 
@@ -135,7 +136,7 @@ def event_quality_report(raw: DataFrame) -> DataFrame:
 
 
 def session_rebuild(events: DataFrame, gap_minutes: int = 30,
-                    bucket_seconds: int = 3600) -> DataFrame:
+                    bucket_seconds: int = 3600, materialize: bool = True) -> DataFrame:
     """Rebuild sessions by an inactivity rule: per device, an event starts a
     session when it is the device's first or comes more than ``gap_minutes``
     after the device's previous event.  Equal times share a session.
@@ -147,6 +148,11 @@ def session_rebuild(events: DataFrame, gap_minutes: int = 30,
     windowed per device, stitches buckets together: whether a bucket's first
     event starts a session, how many sessions began earlier, and which start
     an ongoing session carries over.
+
+    The bucketed rows feed both the summary and the final pass, so with
+    ``materialize`` they are checkpointed once to the shared checkpoint
+    folder (keeping their partitioning) instead of being read and shuffled
+    twice.
     """
     gap = gap_minutes * 60 * 1_000_000
     micros = F.unix_micros("timestamp")
@@ -157,6 +163,9 @@ def session_rebuild(events: DataFrame, gap_minutes: int = 30,
     rows = rows.withColumn(
         "_local_start",
         F.when(prev.isNotNull(), (micros - F.unix_micros(prev)) > F.lit(gap)))
+    if materialize:
+        shared_dir(events.sparkSession)
+        rows = rows.checkpoint()
     summary = (rows.groupBy("device_id", "_bucket")
                .agg(F.min("timestamp").alias("_b_min"), F.max("timestamp").alias("_b_max"),
                     F.count(F.when(F.col("_local_start"), F.lit(1))).alias("_b_starts"),
