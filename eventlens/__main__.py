@@ -21,6 +21,16 @@ from eventlens.plans.funnel_jobs import scheduled_trailing_week_funnel
 QUERIES = {**REGISTERED, "scheduled_trailing_week_funnel": scheduled_trailing_week_funnel}
 
 
+def _literal(text: str):
+    """A parameter value: an int or float when it reads as one, else text."""
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="eventlens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
-    params = dict(p.split("=", 1) for p in args.param)
+    params = {k: _literal(v) for k, v in (p.split("=", 1) for p in args.param)}
     result = QUERIES[args.name](spark, args.tables, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
