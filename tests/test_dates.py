@@ -73,3 +73,23 @@ def test_scheduled_trailing_week_defaults_to_today():
     today = dt.datetime.now(dt.timezone.utc).date()
     assert trailing_bounds(7, 1, None) == (today - dt.timedelta(days=8),
                                            today - dt.timedelta(days=1))
+
+
+def test_range_quarantine_holds_the_rejected_ranges(spark, data_dir, tmp_path):
+    from eventlens.plans import date_jobs
+    folder = str(data_dir / "odd")
+    checked = date_jobs.range_validation_job(spark, folder, str(tmp_path / "q"))
+    stored = spark.read.parquet(str(tmp_path / "q"))
+    bad = checked.where(checked["status"] != "ok")
+    assert stored.count() == bad.count() > 0
+    assert stored.where(stored["status"] == "ok").count() == 0
+
+
+def test_reports_never_replace_existing_files(spark, tmp_path):
+    from eventlens.plans.output import write_report
+    target = str(tmp_path / "report")
+    df = spark.createDataFrame([(1,)], "x int")
+    assert write_report(spark, df, "r", target).count() == 1
+    with pytest.raises(Exception):
+        write_report(spark, df, "r", target)
+    assert spark.read.parquet(target).count() == 1
