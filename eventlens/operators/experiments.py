@@ -158,8 +158,9 @@ def experiment_rows(units: DataFrame, exposure_rows: DataFrame, crossover: str =
             return assign_first_variant(units, first)
         return assign_memberships(units, first.select("device_id", "variant"))
     if dated:
-        return exposure_gate(units, exposures(exposure_rows.withColumn(
-            "experiment_id", F.lit(None).cast("string"))))
+        per_variant = (exposure_rows.groupBy("device_id", "variant")
+                       .agg(F.min(utc_date("timestamp")).alias("exp_date")))
+        return exposure_gate(units, per_variant)
     return assign_memberships(units, exposure_rows.select("device_id", "variant").distinct())
 
 
