@@ -37,8 +37,7 @@ from eventlens.functions.dates import check_range, utc_date
 from eventlens.operators import funnels as fn
 from eventlens.operators.events import install_dates
 from eventlens.plans import defaults as d
-from eventlens.plans.store_jobs import (STATE_BUCKETS, merge_first_seen, read_first_seen,
-                                        read_funnel_table)
+from eventlens.plans.store_jobs import STATE_BUCKETS, merge_first_seen, read_first_seen
 from eventlens.session import run_dir, shared_dir
 from eventlens.sources import snapshots, tables
 from eventlens.sources.event_store import (STORE_COLUMNS, STORE_SCHEMA, read_event_store,
@@ -311,42 +310,67 @@ def stream_late_event_alerts(spark: SparkSession, tables_dir: str, root: str | N
     return stored(alerts_path, ALERT_SCHEMA)
 
 
+FUNNEL_ROW_SCHEMA = T.StructType([
+    T.StructField("device_id", T.StringType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("country_code", T.StringType()),
+    T.StructField("new_old", T.StringType()),
+    *[T.StructField(s, T.IntegerType()) for s in d.FUNNEL_STEPS],
+])
+
+
 def stream_session_funnel(spark: SparkSession, tables_dir: str, root: str | None = None,
-                          trigger: dict | None = None, steps=d.FUNNEL_STEPS,
-                          start: str = d.FUNNEL_START, end: str = d.FUNNEL_END,
-                          app: str = d.MAIN_APP) -> DataFrame:
+                          trigger: dict | None = None, start: str = d.FUNNEL_START,
+                          end: str = d.FUNNEL_END, app: str = d.MAIN_APP) -> DataFrame:
     """The session funnel kept current as events arrive.
 
     Each micro-batch appends its step events to a step-event store
-    partitioned by date, then recomputes the funnel rows of just the dates
-    it touched from that store and publishes them as a new version of those
-    dates of the funnel table.  Units never span dates, so a late step event corrects
-    its unit by recomputing one date; repeated rows change nothing because
-    step times are minima.  Installs are read as a table on every batch.
+    partitioned by date and device bucket, then recomputes the funnel rows of
+    just the (device, date) pairs it touched, reading only the touched
+    buckets of the touched dates, and replaces those pairs' rows in the
+    bucketed funnel table.  Units never span dates, so a late step event
+    corrects its unit; repeated rows change nothing because step times are
+    minima.  Installs are read as a table on every batch.
     """
+    steps = d.FUNNEL_STEPS
     lo, hi = check_range(start, end)
     root = root or run_dir(spark, "stream_session_funnel")
     store_path = os.path.join(root, "step_events")
     table_path = os.path.join(root, "funnel")
-    names = sorted({s if isinstance(s, str) else s.name for s in steps})
+    bucket = snapshots.BUCKET_COLUMN
     events = (read_event_stream(spark, tables_dir)
-              .where(F.col("event_name").isin(names) & F.col("device_id").isNotNull()
+              .where(F.col("event_name").isin(list(steps)) & F.col("device_id").isNotNull()
                      & F.col("timestamp").isNotNull())
               .withColumn("event_date", utc_date("timestamp"))
-              .where(F.col("event_date").between(F.lit(lo), F.lit(hi))))
+              .where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
+              .withColumn(bucket, snapshots.bucket_of("device_id", STATE_BUCKETS)))
+    store_schema = T.StructType(STORE_SCHEMA.fields + [T.StructField(bucket, T.IntegerType())])
+    pair = ["device_id", "date"]
+
+    def replace_pairs(current: DataFrame, staged: DataFrame) -> DataFrame:
+        return (current.join(staged.select(*pair).distinct(), pair, "left_anti")
+                .unionByName(staged))
 
     def run(batch: DataFrame, _id: int) -> None:
         batch = batch.persist()
-        dates = [r["event_date"] for r in batch.select("event_date").distinct().collect()]
-        if dates:
-            batch.write.mode("append").partitionBy("event_date").parquet(store_path)
-            stored = (spark.read.schema(STORE_SCHEMA).parquet(store_path)
-                      .where(F.col("event_date").isin(dates)))
+        touched = (batch.select("event_date", bucket).distinct().collect())
+        if touched:
+            (batch.hint("rebalance", "event_date", bucket).write.mode("append")
+             .partitionBy("event_date", bucket).parquet(store_path))
+            dates = sorted({r["event_date"] for r in touched})
+            buckets = sorted({r[bucket] for r in touched})
+            pairs = batch.select("device_id", "event_date").distinct()
+            stored = (spark.read.schema(store_schema).parquet(store_path)
+                      .where(F.col("event_date").isin(dates) & F.col(bucket).isin(buckets))
+                      .join(pairs, ["device_id", "event_date"], "left_semi"))
             installs_by_day = install_dates(tables.installs(spark, tables_dir), app)
-            rows = fn.funnel_session(stored, installs_by_day, steps, min(dates), max(dates))
-            rows = rows.where(F.col("date").isin(dates))
-            snapshots.commit_partitions(spark, table_path, rows, "date", dates)
+            rows = fn.funnel_session(stored, installs_by_day, steps, dates[0], dates[-1])
+            snapshots.merge_buckets(spark, table_path, rows, FUNNEL_ROW_SCHEMA, replace_pairs,
+                                    buckets=STATE_BUCKETS)
         batch.unpersist()
 
+    shared_dir(spark)
     _run(events.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
-    return read_funnel_table(spark, table_path)
+    return snapshots.read_buckets(spark, table_path, FUNNEL_ROW_SCHEMA)
