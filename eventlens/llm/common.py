@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.session import shared_dir
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 SMALL_TABLE_ROWS = 200_000
 
 
@@ -31,9 +33,23 @@ def small_side(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     return F.broadcast(df) if few else df
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row.
+
+    A lambda that refers to a computed column would else compute it anew for
+    every element, because Spark merges projections.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def count_parts(text: Column, gap: str) -> Column:
+    """Number of non-empty parts of a text between matches of ``gap``; NULL has none."""
+    return F.coalesce(F.size(F.array_remove(F.split(text, gap), "")), F.lit(0)).cast("long")
+
+
 def word_count(text: Column) -> Column:
     """Number of words between ASCII white space; NULL has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return count_parts(text, SPACE)
 
 
 def row_key(doc_id: Column, text: Column) -> Column:

@@ -1,9 +1,10 @@
 """Benchmark text inside training documents, found by winnowing.
 
-Both sides hash every run of ``GRAM_WORDS`` words and keep the smallest hash
+Both sides hash every run of several words and keep the smallest hash
 of each window.  Two texts that share a whole window share its smallest
-hash, so joining the kept hashes finds every shared window; the hits are
-then extended to all windows they may stand for and compared word by word.
+hash, so joining the kept hashes finds every text with a shared window; in
+these texts the hits are then extended to whole windows and compared word by
+word.  Items shorter than a window are found by their first words.
 Everything is a function of the text, so copies of a document share one
 result.
 """
@@ -11,15 +12,17 @@ result.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import cut_lineage, fresh_name, small_side, text_key
+from eventlens.llm.common import count_parts, cut_lineage, fresh_name, small_side, text_key
 
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-GRAM_WORDS = 5
+ANY_CASE_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WINDOW_GRAMS = 4
+HEAD_WORDS = 3
 
 
 def words(text: Column) -> Column:
@@ -28,45 +31,17 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower, GAP), "")
 
 
-def _smallest_gram(hashes: Column, start: Column, length: int) -> Column:
-    """The smallest gram hash in the window of ``length`` words at ``start``.
+def _fingerprints(texts: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """``texts(key, words)`` with ``start, gram`` for each window of ``window_words`` words.
 
-    NULL where the window passes the end of the text.
+    ``gram`` is the smallest hash of the runs of ``gram_words`` words in the window.
     """
-    gram_words = min(GRAM_WORDS, length)
-
-    def rotated(at, turn):
-        value = F.get(hashes, start + at)
-        return value if not turn else F.shiftleft(value, turn).bitwiseOR(
-            F.shiftrightunsigned(value, 64 - turn))
-
-    grams = []
-    for first in range(length - gram_words + 1):
-        gram = rotated(first, 0)
-        for nth in range(1, gram_words):
-            gram = gram.bitwiseXOR(rotated(first + nth, 11 * nth))
-        grams.append(gram)
-    smallest = F.least(*grams) if len(grams) > 1 else grams[0]
-    return F.when(start + length <= F.size(hashes), smallest)
-
-
-def _fingerprints(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """``(key, start, length, gram)`` of ``texts(key, words)`` where a new smallest gram begins."""
-    placed = texts.select("key", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")) \
-        .select("key", "hashes", F.posexplode("hashes").alias("start", "hash"))
-
-    def begins(length):
-        now = _smallest_gram(F.col("hashes"), F.col("start"), length)
-        before = _smallest_gram(F.col("hashes"), F.col("start") - 1, length)
-        return F.when((F.col("start") == 0) | (now != before), now)
-
-    if len(lengths) == 1:
-        found = placed.select("key", "start", F.lit(lengths[0]).alias("length"),
-                              begins(lengths[0]).alias("gram"))
-    else:
-        found = placed.select("key", "start", F.inline(F.array(*[
-            F.struct(F.lit(n).alias("length"), begins(n).alias("gram")) for n in lengths])))
-    return found.where("gram is not null")
+    hashed = texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    placed = hashed.select("*", F.posexplode("hashes").alias("start", "own"))
+    grams = [F.xxhash64(*[F.get("hashes", F.col("start") + (first + i)) for i in range(gram_words)])
+             for first in range(window_words - gram_words + 1)]
+    return (placed.where(F.col("start") + window_words <= F.size("hashes"))
+            .withColumn("gram", F.least(*grams) if len(grams) > 1 else grams[0]).drop("hashes", "own"))
 
 
 def _windows(items: DataFrame, window_words: int) -> DataFrame:
@@ -90,28 +65,29 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = 13
     items = cut_lineage(benchmark.select(words(F.col("text")).alias("words"), "item_id").where(F.size("words") > 0)
                         .groupBy("words").agg(F.collect_set("item_id").alias("ids"))
                         .withColumn("item", F.xxhash64("words")))
-    lengths = sorted(r[0] for r in items.select(F.least(F.size("words"), F.lit(window_words))).distinct().collect())
     windows = cut_lineage(_windows(items, window_words))
     texts = docs.select(text_key(F.col("text")).alias("key"), "text")
     split = texts.select("key", words(F.col("text")).alias("words"))
-    if not lengths:
-        lengths = [window_words]
-    grams = cut_lineage(_fingerprints(items.select(F.col("item").alias("key"), "words"), lengths)
-                        .select("length", "gram").distinct())
-    hits = cut_lineage(_fingerprints(split, lengths).join(small_side(grams), ["length", "gram"], "left_semi")
-                       .groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("hits")))
-
-    run = F.sequence(F.col("hit.start"), F.col("hit.start") + F.col("hit.length") - F.least(
-        F.col("hit.length"), F.lit(GRAM_WORDS)))
-    hit_texts = texts.join(small_side(hits.select("key")), "key", "left_semi").dropDuplicates(["key"])
-    found = (hit_texts.select("key", words(F.col("text")).alias("words")).join(hits, "key")
-             .select("key", "words", F.explode("hits").alias("hit"))
-             .select("key", "words", F.col("hit.length").alias("length"), F.explode(run).alias("start"))
-             .select("key", "start", "length",
-                     F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("window")).distinct()
-             .join(small_side(windows), ["length", "window"])
-             .select("key", "start", "length", "item"))
-    found = cut_lineage(found)
+
+    size = F.size("words")
+    full, short = items.where(size >= window_words), items.where(size < window_words)
+    head = F.least(size, F.lit(HEAD_WORDS))
+    heads = sorted(r[0] for r in short.select(head).distinct().collect())
+    gram_words = max(1, window_words - WINDOW_GRAMS + 1)
+    found = []
+    for window, gram, group in [(window_words, gram_words, full), *[(n, n, short.where(head == n)) for n in heads]]:
+        own = group.withColumn("length", F.least(size, F.lit(window_words)))
+        if window < window_words:
+            own = own.withColumn("words", F.slice("words", 1, window))
+        grams = small_side(cut_lineage(_fingerprints(own, window, gram).select("gram", "length").distinct()))
+        hit_keys = small_side(cut_lineage(_fingerprints(split, window, gram).select("key", "gram")
+                                          .join(grams, "gram", "left_semi").select("key").distinct()))
+        hit_texts = texts.join(hit_keys, "key", "left_semi").dropDuplicates(["key"])
+        hits = _fingerprints(hit_texts.select("key", words(F.col("text")).alias("words")), window, gram).join(grams, "gram")
+        found.append(hits.select("key", "start", "length", F.array_join(
+            F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("window"))
+            .join(small_side(windows), ["length", "window"]).select("key", "start", "length", "item"))
+    found = cut_lineage(reduce(DataFrame.unionByName, found))
 
     span = F.struct(F.col("start"), (F.col("start") + F.col("length")).alias("end"))
     covered = F.aggregate(
@@ -136,7 +112,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
     words.  NULL and empty texts have no words and are clean.
     """
     hits = cut_lineage(benchmark_hits(docs, benchmark, window_words))
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    n_words = count_parts(F.col("text"), ANY_CASE_GAP)
     counted = docs.select("doc_id", text_key(F.col("text")).alias("key"), n_words.alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return counted.join(small_side(hits), "key", "left").select(
@@ -150,7 +126,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     """The rows of ``docs`` that are not contaminated, with all their columns."""
     hits = benchmark_hits(docs, benchmark, window_words)
     key = fresh_name(docs, "benchmark_key")
-    n_words = F.regexp_count(docs["text"], F.lit(WORD))
+    n_words = count_parts(docs["text"], ANY_CASE_GAP)
     texts = docs.select(text_key(F.col("text")).alias("key"), n_words.alias("n_words"))
     bad = cut_lineage(texts.join(small_side(cut_lineage(hits)), "key")
                       .where(F.col("n_hit") >= F.lit(max_share) * F.col("n_words"))

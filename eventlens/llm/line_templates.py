@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import cut_lineage, fresh_name, small_side, text_key
+from eventlens.llm.common import cut_lineage, fresh_name, small_side, text_key, with_value
 
 DEPTH = 3
 MIN_TEXTS = 5
@@ -80,8 +80,8 @@ def drop_recurring_lines(docs: DataFrame, **settings) -> DataFrame:
         small_side(hits.select(F.col("key").alias(key), F.col("at").alias(at))), key, "left")
     lines = F.split(joined["text"], "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(at))
-    text = F.when(F.col(at).isNull(), joined["text"]).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    rest = with_value(lines, lambda own: F.transform(kept, lambda i: F.get(own, i)))
+    text = F.when(F.col(at).isNull(), joined["text"]).otherwise(F.array_join(rest, "\n"))
     return joined.withColumns({
         "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
         "n_dropped": F.coalesce(F.size(at), F.lit(0)).cast("long"), "text": text}).drop(key, at)
