@@ -1,11 +1,12 @@
 """Activity and log-health reports over the clean event rows.
 
-Most reports count distinct events or devices.  Copies of an event agree on
-every column but ``received_at``, so these run on valid rows without first
-removing copies: a distinct count is the same either way, and Spark plans it
-as a two-level aggregation whose first level collapses copies on the map
-side.  Where the earliest copy matters (arrival delay), it is found with a
-``min`` per event, not a sort.
+Most reports count distinct events or devices by device, date or event name.
+Copies of an event agree on these, so the reports run on valid rows without
+first removing copies: a distinct count is the same either way, and Spark
+plans it as a two-level aggregation whose first level collapses copies on the
+map side.  A copy may lack the country or platform, so reports by these, and
+arrival delays, take the copy received first; it is found with a ``min`` per
+event, not a sort.
 """
 
 from __future__ import annotations
@@ -18,9 +19,15 @@ from eventlens.session import shared_dir
 from eventlens.sources.event_store import is_valid, reject_reason
 
 
+def first_copies(valid: DataFrame, *columns: str) -> DataFrame:
+    """``event_id`` and ``columns`` of each event's copy that was received first."""
+    first = valid.groupBy("event_id").agg(F.min(F.struct("received_at", *columns)).alias("first"))
+    return first.select("event_id", *[f"first.{c}" for c in columns])
+
+
 def daily_active_devices(valid: DataFrame, by=("event_date", "platform")) -> DataFrame:
     """Distinct devices per day and platform (platform as given)."""
-    return valid.groupBy(*by).agg(F.count_distinct("device_id").alias("devices"))
+    return first_copies(valid, *by, "device_id").groupBy(*by).agg(F.count_distinct("device_id").alias("devices"))
 
 
 def approx_daily_active_devices(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -95,7 +102,8 @@ def events_by_country(valid: DataFrame, countries: DataFrame) -> DataFrame:
     broadcasts it when its measured size is under the broadcast threshold.
     The aggregation runs first, so the join sees one row per country.
     """
-    counts = (valid.withColumn("country", F.upper(F.trim("country_code")))
+    trimmed = F.regexp_replace("country_code", r"^\s+|\s+$", "")
+    counts = (first_copies(valid, "country_code", "device_id").withColumn("country", F.upper(trimmed))
               .groupBy("country")
               .agg(F.count_distinct("event_id").alias("events"),
                    F.count_distinct("device_id").alias("devices")))

@@ -36,7 +36,7 @@ def qualifying_days(events: DataFrame, step: Step | str, start, end,
     step = as_steps([step])[0]
     lo, hi = check_range(start, end)
     return (events
-            .where(step.matches() & F.col("device_id").isNotNull()
+            .where((F.col("event_name") == step.name) & step.matches() & F.col("device_id").isNotNull()
                    & in_days(events, "timestamp", lookback_start(lo, lookback_days), hi))
             .select("device_id", utc_date("timestamp").alias("event_date"))
             .distinct())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.functions.dates import check_range
+from eventlens.functions.dates import check_range, in_days
 from eventlens.operators import activity as act
 from eventlens.plans import defaults as d
 from eventlens.sources import tables
@@ -45,7 +45,7 @@ def events_by_country(spark: SparkSession, tables_dir: str, start: str = d.FUNNE
     """Events and devices per country over a date range, with name and region."""
     lo, hi = check_range(start, end)
     valid = _valid(spark, tables_dir)
-    valid = valid.where(valid["event_date"].between(lo, hi))
+    valid = valid.where(in_days(valid, "timestamp", lo, hi))
     return act.events_by_country(valid, tables.countries(spark, tables_dir))
 
 

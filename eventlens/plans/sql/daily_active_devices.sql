@@ -1,3 +1,8 @@
--- Distinct devices per day and platform.
+-- Distinct devices per day and platform, by each event's first received copy.
 SELECT event_date, platform, count(DISTINCT device_id) AS devices
-FROM {{_valid_rows}} GROUP BY event_date, platform
+FROM (
+  SELECT DISTINCT ON (event_id) event_date, platform, device_id
+  FROM {{_valid_rows}}
+  ORDER BY event_id, received_at, event_date, platform NULLS FIRST
+)
+GROUP BY event_date, platform
