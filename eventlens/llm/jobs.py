@@ -98,7 +98,6 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every text; a quarter of the documents is held out of training."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").where("quality is not null")
-    model = quality_classifier.train(docs.where(~held_out).join(labels, "doc_id"))
+    model = quality_classifier.train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))

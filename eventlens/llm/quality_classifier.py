@@ -98,26 +98,32 @@ def fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[np.nda
     return centre, scale, weights
 
 
-def train(labelled: DataFrame, dictionary_texts: int = DICTIONARY_TEXTS, curve_texts: int = CURVE_TEXTS,
-          sample_chars: int = SAMPLE_CHARS) -> QualityModel:
-    """Fit on ``labelled(doc_id, text, quality)``, where quality is 0 or 1.
+def train(docs: DataFrame, labels: DataFrame, dictionary_texts: int = DICTIONARY_TEXTS,
+          curve_texts: int = CURVE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> QualityModel:
+    """Fit on ``docs(doc_id, text)`` with ``labels(doc_id, quality)``, where quality is 0 or 1.
 
     Uses a bounded sample in a fixed random order: up to ``dictionary_texts``
     texts of each class for the dictionaries (their first ``sample_chars``
     characters) and up to ``curve_texts`` other texts, in the classes' true
-    proportion, for the curve.  Without labels every score is one half.
+    proportion, for the curve.  The sample is drawn from the labels, so only
+    its own texts leave the scan.  Without labels every score is one half.
     """
     order = F.xxhash64("doc_id", F.lit("sample"))
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(2)) == 0
-    known = labelled.where("quality in (0, 1) and text is not null")
+    known = labels.select("doc_id", "quality").where("quality in (0, 1) and doc_id is not null").distinct()
+    texts = docs.select("doc_id", "text").where("text is not null")
+
+    def sample(rows: DataFrame, most: int) -> DataFrame:
+        drawn = rows.orderBy(order, "doc_id", "quality").limit(most)
+        return texts.join(F.broadcast(drawn), "doc_id")
 
     def dictionary(quality: int) -> bytes:
-        rows = (known.where(~for_curve & (F.col("quality") == quality)).orderBy(order)
-                .select(F.substring("text", 1, sample_chars)).limit(dictionary_texts).collect())
-        return build_dictionary([r[0] for r in rows])
+        rows = sample(known.where(~for_curve & (F.col("quality") == quality)), dictionary_texts)
+        found = rows.select("doc_id", F.substring("text", 1, sample_chars).alias("text")).limit(dictionary_texts).collect()
+        return build_dictionary([r.text for r in sorted(found)])
 
     good, bad = dictionary(1), dictionary(0)
-    sample = known.where(for_curve).select("text", "quality", order.alias("o")).orderBy("o").limit(curve_texts)
-    rows = sample.repartition(8).select(measures(F.col("text"), good, bad).alias("m"), "quality").select("m.*", "quality").toPandas()
+    rows = (sample(known.where(for_curve), curve_texts).select(measures(F.col("text"), good, bad).alias("m"), "quality")
+            .select("m.*", "quality").toPandas())
     centre, scale, weights = fit_curve(rows[["difference", "share"]].to_numpy(float), rows["quality"].to_numpy(float))
     return QualityModel(good, bad, *(tuple(map(float, v)) for v in (centre, scale, weights)))

@@ -233,12 +233,12 @@ def test_classifier_on_held_out_texts(spark):
     rows = [(i, sentence(rng, 80) if i % 3 else "BUY!! " * rng.randint(30, 90) + sentence(rng, 5), int(i % 3 > 0))
             for i in range(600)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality_classifier.train(labelled.where("doc_id < 400"))
+    model = quality_classifier.train(labelled, labelled.where("doc_id < 400"))
     test = labelled.where("doc_id >= 400").select("quality", model.score(labelled["text"]).alias("score")).collect()
     assert sum((r.score >= 0.7) == r.quality for r in test) / len(test) > 0.95
     odd = spark.createDataFrame([(None,), ("",)], "text string")
     assert all(0 <= r[0] <= 1 for r in odd.select(model.score(odd["text"])).collect())
-    blank = quality_classifier.train(labelled.limit(0))
+    blank = quality_classifier.train(labelled, labelled.limit(0))
     assert [r[0] for r in odd.select(blank.score(odd["text"])).collect()] == [0.5, 0.5]
 
 
