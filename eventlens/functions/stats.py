@@ -2,8 +2,7 @@
 
 Both are applied to aggregated rows (one per experiment variant or step),
 never to raw events, through Arrow-batched pandas UDFs.  The normal tail
-uses ``math.erfc``; the chi-square tail is the regularised upper incomplete
-gamma function, evaluated by its series or continued fraction.
+uses ``math.erfc``; the chi-square tail is a finite sum.
 
 The module is pickled by value with its UDFs, so Python workers do not need
 this package installed to evaluate them.
@@ -29,51 +28,19 @@ def normal_two_sided_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gamma_p_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    n = a
-    for _ in range(10_000):
-        n += 1.0
-        term *= x / n
-        total += term
-        if abs(term) < abs(total) * 1e-16:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_q_fraction(a: float, x: float) -> float:
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
 def chi_square_upper_tail(statistic: float, dof: int) -> float:
     """``P(X >= statistic)`` for ``X`` chi-square with ``dof`` degrees of freedom.
 
-    Zero degrees of freedom (a single observed group) gives 1.0.
+    For whole degrees of freedom this is a finite sum of Poisson-like terms,
+    plus a normal tail when they are odd.  Zero degrees of freedom (a single
+    observed group) gives 1.0.
     """
     if dof <= 0 or statistic <= 0.0:
         return 1.0
-    a, x = dof / 2.0, statistic / 2.0
-    if x < a + 1.0:
-        return max(0.0, 1.0 - _gamma_p_series(a, x))
-    return min(1.0, _gamma_q_fraction(a, x))
+    half, odd = statistic / 2.0, dof % 2
+    powers = [i + odd / 2.0 for i in range(dof // 2)]
+    tail = math.fsum(math.exp(p * math.log(half) - half - math.lgamma(p + 1.0)) for p in powers)
+    return min(1.0, tail + (math.erfc(math.sqrt(half)) if odd else 0.0))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -48,7 +48,7 @@ def _t(k: int) -> str:
 
 
 def _step_rows(events: DataFrame, steps: list[Step], start, end,
-               null_session_buckets: int) -> DataFrame:
+               null_session_buckets: int, extra: Sequence[str] = ()) -> DataFrame:
     """Rows of any step in range, narrowed to the unit key, time, step-1
     attributes and one boolean per step."""
     lo, hi = check_range(start, end)
@@ -59,7 +59,7 @@ def _step_rows(events: DataFrame, steps: list[Step], start, end,
                    & in_days(events, "timestamp", lo, hi))
             .select("device_id", "session_id", utc_date("timestamp").alias("date"),
                     "timestamp", "platform",
-                    F.lower("country_code").alias("country_code"), *flags))
+                    F.lower("country_code").alias("country_code"), *extra, *flags))
     has_session = F.col("session_id").isNotNull()
     any_step = F.lit(False)
     for i in range(len(steps)):
@@ -72,14 +72,15 @@ def _step_rows(events: DataFrame, steps: list[Step], start, end,
 
 
 def _salted_units(events: DataFrame, steps: list[Step], start, end,
-                  null_session_buckets: int) -> DataFrame:
+                  null_session_buckets: int, extra: Sequence[str] = ()) -> DataFrame:
     """One row per unit (per salt bucket for session-less units) with
     ``_t0.._t{k-1}`` and ``_first``, the step-one row at ``t1``.
 
     ``_first`` is ``(t1, platform, country_code)`` with NULL-first flags, so
-    among tied step-one rows the least platform, then country, wins.
+    among tied step-one rows the least platform, then country, then
+    ``extra`` columns, wins.
     """
-    rows = _step_rows(events, steps, start, end, null_session_buckets)
+    rows = _step_rows(events, steps, start, end, null_session_buckets, extra)
     w = Window.partitionBy("device_id", "date", "session_id", "_salt")
     ts = F.col("timestamp")
     has_session = F.col("session_id").isNotNull()
@@ -89,16 +90,17 @@ def _salted_units(events: DataFrame, steps: list[Step], start, end,
         rows = rows.withColumn(_t(k), F.min(F.when(reached, ts)).over(w))
     return (rows.groupBy("device_id", "date", "session_id", "_salt")
             .agg(*[F.min(_t(k)).alias(_t(k)) for k in range(len(steps))],
-                 F.min(F.when(F.col("_s0"), _first_struct())).alias("_first"))
+                 F.min(F.when(F.col("_s0"), _first_struct(extra))).alias("_first"))
             .where(F.col(_t(0)).isNotNull()))
 
 
-def _first_struct() -> Column:
+def _first_struct(extra: Sequence[str] = ()) -> Column:
     return F.struct(
         F.col("timestamp").alias("t"),
         F.col("platform").isNotNull().alias("p_set"), F.col("platform").alias("platform"),
         F.col("country_code").isNotNull().alias("c_set"),
-        F.col("country_code").alias("country_code"))
+        F.col("country_code").alias("country_code"),
+        *[c for name in extra for c in (F.col(name).isNotNull().alias(f"{name}_set"), F.col(name))])
 
 
 def _joined_units(events: DataFrame, steps: list[Step], start, end,
@@ -194,6 +196,21 @@ def funnel_session(events: DataFrame, installs_by_day: DataFrame, steps: Sequenc
                            "country_code", "new_old", *[s.column for s in steps])
 
 
+def funnel_by_first_event(events: DataFrame, steps: Sequence, start, end, column: str,
+                          null_session_buckets: int = 64) -> DataFrame:
+    """Session units reaching each step by date and by ``column`` of the unit's first event.
+
+    The first event is the step-one row at ``t1`` that also gives a unit its
+    platform and country, so later changes of ``column`` do not split a unit.
+    """
+    steps = as_steps(steps)
+    salted = _salted_units(events, steps, start, end, null_session_buckets, (column,))
+    units = salted.groupBy(*UNIT_KEY).agg(*[F.min(_t(k)).alias(_t(k)) for k in range(len(steps))],
+                                          F.min("_first").alias("_first"))
+    rows = units.select("date", F.col(f"_first.{column}").alias(column), *_flags(steps))
+    return funnel_counts(rows, steps, ("date", column))
+
+
 def funnel_device(events: DataFrame, installs_by_day: DataFrame, steps: Sequence,
                   start, end, null_session_buckets: int = 64,
                   strategy: str = "window") -> DataFrame:

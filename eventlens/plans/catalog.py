@@ -7,7 +7,7 @@ arguments of the function override its default parameters.
 from __future__ import annotations
 
 from eventlens.plans import (activity_jobs, date_jobs, experiment_jobs, funnel_jobs,
-                             retention_jobs, store_jobs)
+                             growth_jobs, retention_jobs, store_jobs)
 from eventlens.streaming import jobs as stream_jobs
 
 QUERIES = {
@@ -86,4 +86,9 @@ QUERIES = {
     "experiment_bootstrap_intervals": experiment_jobs.experiment_bootstrap_intervals,
     "experiment_device_counts": experiment_jobs.experiment_device_counts,
     "daily_installs": activity_jobs.daily_installs,
+    "funnel_by_app_version": funnel_jobs.funnel_by_app_version,
+    "weekly_growth_accounting": growth_jobs.weekly_growth_accounting,
+    "purchase_revenue_by_variant": growth_jobs.purchase_revenue_by_variant,
+    "experiment_retention": growth_jobs.experiment_retention,
+    "install_cohort_revenue": growth_jobs.install_cohort_revenue,
 }

@@ -24,7 +24,6 @@ RETENTION_EVENT = "app_open"
 RETENTION_START = "2026-03-01"
 RETENTION_END = "2026-04-30"
 LOOKBACK_DAYS = 180
-RETENTION_WEEKS = 9
 
 TRAILING_AS_OF = "2026-01-31"
 TRAILING_DAYS = 7

@@ -49,9 +49,9 @@ def membership_from_tags(spark: SparkSession, tables_dir: str,
                                    d.FUNNEL_START, d.FUNNEL_END)
 
 
-def _first_variant(spark, tables_dir, experiment_id=d.EXPERIMENT_ID):
-    rows = ex.participation_rows(_events(spark, tables_dir), d.FUNNEL_START, d.FUNNEL_END,
-                                 experiment_id)
+def _first_variant(spark, tables_dir, experiment_id=d.EXPERIMENT_ID, start=d.FUNNEL_START,
+                   end=d.FUNNEL_END):
+    rows = ex.participation_rows(_events(spark, tables_dir), start, end, experiment_id)
     return ex.first_exposure(rows)
 
 
@@ -62,21 +62,31 @@ def exposure_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def experiment_funnel(spark: SparkSession, tables_dir: str,
-                      experiment_id: str = d.EXPERIMENT_ID) -> DataFrame:
-    """Session units of exposed devices in the variant each saw first."""
-    units = fj.funnel_session(spark, tables_dir)
-    return ex.assign_first_variant(units, _first_variant(spark, tables_dir, experiment_id))
+                      experiment_id: str = d.EXPERIMENT_ID, steps=d.FUNNEL_STEPS,
+                      start: str = d.FUNNEL_START, end: str = d.FUNNEL_END,
+                      grain: str = "session") -> DataFrame:
+    """Units (by default sessions) of exposed devices in the variant each saw first."""
+    rows = fj.funnel_device if grain == "device" else fj.funnel_session
+    units = rows(spark, tables_dir, steps, start, end)
+    return ex.assign_first_variant(units, _first_variant(spark, tables_dir, experiment_id, start, end))
+
+
+def experiment_counts(spark: SparkSession, tables_dir: str, by=GROUPS, steps=d.FUNNEL_STEPS,
+                      **params) -> DataFrame:
+    """Units reaching each step, by default by date, variant and new_old.
 
+    ``params`` are those of ``experiment_funnel``.
+    """
+    return fn.funnel_counts(experiment_funnel(spark, tables_dir, steps=steps, **params), steps, by)
 
-def experiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units reaching each step by date, variant and new_old."""
-    return fn.funnel_counts(experiment_funnel(spark, tables_dir), d.FUNNEL_STEPS, GROUPS)
 
+def experiment_rates(spark: SparkSession, tables_dir: str, by=("variant",), steps=d.FUNNEL_STEPS,
+                     **params) -> DataFrame:
+    """Step rates, by default per variant over the whole range.
 
-def experiment_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Step rates per variant over the whole range."""
-    return fn.funnel_rates(experiment_funnel(spark, tables_dir), d.FUNNEL_STEPS,
-                           ("variant",))
+    ``params`` are those of ``experiment_funnel``.
+    """
+    return fn.funnel_rates(experiment_funnel(spark, tables_dir, steps=steps, **params), steps, by)
 
 
 def experiment_report_table(spark: SparkSession, tables_dir: str,

@@ -88,16 +88,30 @@ def funnel_single_step(spark: SparkSession, tables_dir: str, step: str = "templa
     return fn.funnel_single_step(events, installs_by_day, step, start, end)
 
 
-def funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Device-day units reaching each step, by date and platform."""
-    rows = funnel_device(spark, tables_dir)
-    return fn.funnel_counts(rows, d.FUNNEL_STEPS, ("date", "platform"))
+def _grain_rows(spark, tables_dir, grain, steps, params):
+    """Funnel rows of a grain; ``params`` are ``start``, ``end``, ``app`` and ``strategy``."""
+    if grain not in ("session", "device"):
+        raise ValueError(f"unknown grain {grain!r}; use session or device")
+    rows = funnel_device if grain == "device" else funnel_session
+    return rows(spark, tables_dir, steps, **params)
 
 
-def funnel_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session-grain step rates relative to step one, by date and new_old."""
-    return fn.funnel_rates(funnel_session(spark, tables_dir), d.FUNNEL_STEPS,
-                           ("date", "new_old"))
+def funnel_counts(spark: SparkSession, tables_dir: str, steps=d.FUNNEL_STEPS, by=("date", "platform"),
+                  grain: str = "device", **params) -> DataFrame:
+    """Units reaching each step: by default device-days by date and platform."""
+    return fn.funnel_counts(_grain_rows(spark, tables_dir, grain, steps, params), steps, by)
+
+
+def funnel_rates(spark: SparkSession, tables_dir: str, steps=d.FUNNEL_STEPS, by=("date", "new_old"),
+                 grain: str = "session", **params) -> DataFrame:
+    """Step rates relative to step one: by default of sessions by date and new_old."""
+    return fn.funnel_rates(_grain_rows(spark, tables_dir, grain, steps, params), steps, by)
+
+
+def funnel_by_app_version(spark: SparkSession, tables_dir: str, steps=d.FUNNEL_STEPS,
+                          start: str = d.FUNNEL_START, end: str = d.FUNNEL_END) -> DataFrame:
+    """Session-grain counts by date and the app version at the first step."""
+    return fn.funnel_by_first_event(tables.app_events(spark, tables_dir), steps, start, end, "app_version")
 
 
 def funnel_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.functions.dates import check_range, in_days
 from eventlens.functions.steps import Step
 from eventlens.operators import activity as act
 from eventlens.operators import retention as ret
@@ -20,11 +23,9 @@ def _days(spark, tables_dir, event, start, end, lookback):
 
 
 def activity_days(spark: SparkSession, tables_dir: str, event: str | Step = d.RETENTION_EVENT,
-                  start: str = d.RETENTION_START, end: str = d.RETENTION_END,
-                  lookback: int = d.LOOKBACK_DAYS) -> DataFrame:
+                  start: str = d.RETENTION_START, end: str = d.RETENTION_END) -> DataFrame:
     """Distinct days each device did the retention event inside the range."""
-    days = _days(spark, tables_dir, event, start, end, lookback)
-    return ret.activity_days(days, start, end)
+    return ret.activity_days(_days(spark, tables_dir, event, start, end, 0), start, end)
 
 
 def first_seen(spark: SparkSession, tables_dir: str, event: str | Step = d.RETENTION_EVENT,
@@ -50,33 +51,40 @@ def retention_rows(spark: SparkSession, tables_dir: str, event: str | Step = d.R
     return ret.retention_rows(days, start, end, name)
 
 
-def retained_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per returning cohort device, its sorted return offsets."""
-    return ret.retained_days(retention_rows(spark, tables_dir))
+def retained_days(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Per returning cohort device, its sorted return offsets.
+
+    This and the following jobs take the parameters of ``retention_rows``.
+    """
+    return ret.retained_days(retention_rows(spark, tables_dir, **params))
 
 
 def retention_weekly_counts(spark: SparkSession, tables_dir: str,
-                            start: str = d.RETENTION_START) -> DataFrame:
+                            start: str = d.RETENTION_START, **params) -> DataFrame:
     """Distinct devices by cohort week and week offset, long form."""
-    return ret.retention_weekly_counts(retention_rows(spark, tables_dir, start=start), start)
+    return ret.retention_weekly_counts(retention_rows(spark, tables_dir, start=start, **params), start)
 
 
-def retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cohort-week by week-offset matrix of distinct devices."""
-    return ret.retention_weekly(retention_weekly_counts(spark, tables_dir), d.RETENTION_WEEKS)
+def retention_weekly(spark: SparkSession, tables_dir: str, start: str = d.RETENTION_START,
+                     end: str = d.RETENTION_END, **params) -> DataFrame:
+    """Cohort-week by week-offset matrix of distinct devices, as wide as the range."""
+    lo, hi = check_range(start, end)
+    counts = retention_weekly_counts(spark, tables_dir, start=start, end=end, **params)
+    return ret.retention_weekly(counts, (hi - lo).days // 7 + 1)
 
 
-def retention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cohort-date by day-offset matrix of distinct devices."""
-    from eventlens.functions.dates import check_range
-    lo, hi = check_range(d.RETENTION_START, d.RETENTION_END)
-    return ret.retention_daily(retention_rows(spark, tables_dir), (hi - lo).days)
+def retention_daily(spark: SparkSession, tables_dir: str, start: str = d.RETENTION_START,
+                    end: str = d.RETENTION_END, **params) -> DataFrame:
+    """Cohort-date by day-offset matrix of distinct devices, as wide as the range."""
+    lo, hi = check_range(start, end)
+    return ret.retention_daily(retention_rows(spark, tables_dir, start=start, end=end, **params), (hi - lo).days)
 
 
-def retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_curve(spark: SparkSession, tables_dir: str, start: str = d.RETENTION_START,
+                    end: str = d.RETENTION_END, **params) -> DataFrame:
     """Pooled share of cohort devices active on each day offset."""
-    rows = retention_rows(spark, tables_dir)
-    return ret.retention_curve(spark, rows, d.RETENTION_START, d.RETENTION_END)
+    rows = retention_rows(spark, tables_dir, start=start, end=end, **params)
+    return ret.retention_curve(spark, rows, start, end)
 
 
 def retention_weekly_report(spark: SparkSession, tables_dir: str,
@@ -99,6 +107,8 @@ def install_retention(spark: SparkSession, tables_dir: str, app: str = d.MAIN_AP
     1, 7 and 30 days later."""
     registry = act.install_registry(tables.installs(spark, tables_dir))
     registry = registry.where(registry["app"] == app).select("device_id", "install_date")
-    valid = valid_rows(tables.app_events(spark, tables_dir))
+    events = tables.app_events(spark, tables_dir)
+    lo, hi = check_range(start, end)
+    valid = valid_rows(events.where(in_days(events, "timestamp", lo, hi + dt.timedelta(days=30))))
     active = valid.select("device_id", "event_date").distinct()
     return ret.install_retention(registry, active, start, end)
