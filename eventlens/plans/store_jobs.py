@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions.dates import as_date, check_range
+from eventlens.functions.dates import as_date, check_range, in_days
 from eventlens.operators import activity as act
 from eventlens.operators import funnels as fn
 from eventlens.operators.events import install_dates
@@ -30,17 +30,7 @@ from eventlens.sources.event_store import (QUARANTINE_PARTITIONS, STORE_PARTITIO
                                            valid_rows)
 
 LEDGER_COLUMNS = ["install_id", "device_id", "app", "timestamp"]
-# Keyed state tables are split into this many device-hash buckets; a merge
-# rewrites only the buckets its batch touches.
-STATE_BUCKETS = 64
-REGISTRY_SCHEMA = T.StructType([
-    T.StructField("device_id", T.StringType()),
-    T.StructField("app", T.StringType()),
-    T.StructField("first_install", T.TimestampType()),
-    T.StructField("last_install", T.TimestampType()),
-    T.StructField("install_date", T.DateType()),
-    T.StructField("installs", T.LongType()),
-])
+LEDGER_SCHEMA = T.StructType([f for f in tables.INSTALLS.fields if f.name in LEDGER_COLUMNS])
 FIRST_SEEN_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("event_name", T.StringType()),
@@ -74,54 +64,21 @@ def read_store_version(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ install registry
 
-def merge_installs(spark: SparkSession, root: str, batch: DataFrame) -> int | None:
-    """Merge a batch of install records into the registry at ``root``.
+def merge_installs(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """Append a batch of install records to the registry's ledger at ``root``.
 
-    New install ids are appended to a ledger (``<root>/ledger``, partitioned
-    by device bucket); ids already there are skipped, so a repeated or
-    half-finished batch adds nothing twice.  Registry rows of the devices and
-    apps the batch touches are recomputed from the ledger rows of their
-    buckets; only those buckets of the registry are rewritten.
+    Only the batch is written.  Records already there change nothing, because
+    the registry counts each install id once.
     """
-    shared_dir(spark)
-    ledger_path = os.path.join(root, "ledger")
-    registry_root = os.path.join(root, "registry")
-    bucket = snapshots.BUCKET_COLUMN
-    rows = (batch.where(F.col("device_id").isNotNull() & F.col("app").isNotNull()
-                        & F.col("timestamp").isNotNull() & F.col("install_id").isNotNull())
-            .select(*LEDGER_COLUMNS).dropDuplicates(["install_id"])
-            .withColumn(bucket, snapshots.bucket_of("device_id", STATE_BUCKETS))
-            .checkpoint())
-    touched_buckets = [r[bucket] for r in rows.select(bucket).distinct().collect()]
-    if not touched_buckets:
-        return None
-    ledger_schema = T.StructType(
-        [f for f in tables.INSTALLS.fields if f.name in LEDGER_COLUMNS]
-        + [T.StructField(bucket, T.IntegerType())])
-    try:
-        known = spark.read.schema(ledger_schema).parquet(ledger_path)
-    except AnalysisException:
-        known = spark.createDataFrame([], ledger_schema)
-    known = known.where(F.col(bucket).isin(touched_buckets))
-    fresh = rows.join(known.select("install_id", bucket), ["install_id", bucket], "left_anti")
-    (fresh.select(*ledger_schema.names).hint("rebalance", bucket)
-     .write.mode("append").partitionBy(bucket).parquet(ledger_path))
-    ledger = (spark.read.schema(ledger_schema).parquet(ledger_path)
-              .where(F.col(bucket).isin(touched_buckets)))
-    touched = rows.select("device_id", "app", bucket).distinct()
-    recomputed = act.install_registry(
-        ledger.join(touched, ["device_id", "app", bucket], "left_semi"))
-
-    def replace_keys(current: DataFrame, staged: DataFrame) -> DataFrame:
-        keys = staged.select("device_id", "app")
-        return current.join(keys, ["device_id", "app"], "left_anti").unionByName(staged)
-
-    return snapshots.merge_buckets(spark, registry_root, recomputed, REGISTRY_SCHEMA,
-                                   replace_keys, buckets=STATE_BUCKETS)
+    complete = F.lit(True)
+    for name in LEDGER_COLUMNS:
+        complete = complete & F.col(name).isNotNull()
+    snapshots.append(spark, root, batch.where(complete).select(*LEDGER_SCHEMA.names).distinct())
 
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.read_buckets(spark, os.path.join(root, "registry"), REGISTRY_SCHEMA)
+    """One row per device and app, from the ledger's records."""
+    return act.install_registry(snapshots.read_current(spark, root, LEDGER_SCHEMA))
 
 
 def install_registry_merge(spark: SparkSession, tables_dir: str,
@@ -142,45 +99,40 @@ def install_registry_merge(spark: SparkSession, tables_dir: str,
 
 # ----------------------------------------------------------------- first seen
 
-def merge_first_seen(spark: SparkSession, root: str, batch: DataFrame) -> int | None:
-    """Merge valid event rows (with ``event_date``) into the first/last seen
-    table: the smaller first date and larger last date win, so merging a
-    batch twice or out of order changes nothing.  Only the device buckets
-    the batch touches are rewritten."""
-    shared_dir(spark)
-    incoming = (batch.groupBy("device_id", "event_name")
-                .agg(F.min("event_date").alias("first_date"),
-                     F.max("event_date").alias("last_date")))
+def first_and_last(seen: DataFrame) -> DataFrame:
+    """The earliest first date and latest last date per device and event name."""
+    return seen.groupBy("device_id", "event_name").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
 
-    def merge(current: DataFrame, staged: DataFrame) -> DataFrame:
-        return (current.unionByName(staged)
-                .groupBy("device_id", "event_name", snapshots.BUCKET_COLUMN)
-                .agg(F.min("first_date").alias("first_date"),
-                     F.max("last_date").alias("last_date")))
 
-    return snapshots.merge_buckets(spark, root, incoming, FIRST_SEEN_SCHEMA, merge,
-                                   buckets=STATE_BUCKETS)
+def merge_first_seen(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """Merge valid event rows (with ``event_date``) into the first/last seen table.
+
+    Appends the batch's own dates; readers take the smaller first date and
+    the larger last date, so merging a batch twice or out of order changes
+    nothing.
+    """
+    seen = batch.withColumns({"first_date": F.col("event_date"), "last_date": F.col("event_date")})
+    snapshots.append(spark, root, first_and_last(seen))
 
 
 def read_first_seen(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.read_buckets(spark, root, FIRST_SEEN_SCHEMA)
+    return first_and_last(snapshots.read_current(spark, root, FIRST_SEEN_SCHEMA))
+
 
+def compact_first_seen(spark: SparkSession, root: str) -> int:
+    """Store one row per device and event name again after many merges."""
+    return snapshots.compact(spark, root, FIRST_SEEN_SCHEMA, first_and_last)
 
-def first_seen_merge(spark: SparkSession, tables_dir: str, root: str | None = None,
-                     batch_days: int = 61) -> DataFrame:
+
+def first_seen_merge(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Maintain first and last active dates per device and event name by
-    merging the valid log in consecutive batches of ``batch_days`` event
-    dates, then return the stored table."""
+    merging the valid log one event date at a time, then return the table."""
     root = root or run_dir(spark, "first_seen")
-    valid = valid_rows(tables.app_events(spark, tables_dir))
-    span = valid.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
-    if span["lo"] is not None:
-        day = span["lo"]
-        while day <= span["hi"]:
-            last = day + dt.timedelta(days=batch_days - 1)
-            merge_first_seen(spark, root, valid.where(
-                F.col("event_date").between(F.lit(day), F.lit(last))))
-            day = last + dt.timedelta(days=1)
+    events = tables.app_events(spark, tables_dir)
+    days = valid_rows(events).select("event_date").distinct().orderBy("event_date").collect()
+    for (day,) in days:
+        merge_first_seen(spark, root, valid_rows(events.where(in_days(events, "timestamp", day, day))))
     return read_first_seen(spark, root)
 
 

@@ -7,7 +7,7 @@ recorded in the log.  Readers open what the log names, so a job stopped
 part-way leaves the table as it was, re-running a job publishes the same rows
 again, and no file of an earlier run is ever removed.
 
-Two shapes are kept:
+These shapes are kept:
 
 * whole-table versions (``commit`` / ``read_current``), for merged state
   such as a registry, where the highest version is the table;
@@ -15,9 +15,12 @@ Two shapes are kept:
   tables refreshed one date at a time: each partition value reads from the
   latest write that refreshed it, so refreshing one date leaves every other
   date as it was;
-* keyed state in hash buckets (``merge_buckets`` / ``read_buckets``), for
-  tables upserted by key such as first-seen dates: a merge rewrites only the
-  buckets its batch touches, so its cost follows the batch, not the table.
+* changes that are combined on read (``append`` / ``read_current``), for keyed
+  state that only needs minima, maxima or distinct records, such as first-seen
+  dates: a merge writes its batch's rows and nothing else.  ``compact`` writes
+  the combined rows as a new version from time to time;
+* keyed state in hash buckets (``merge_buckets`` / ``read_buckets``), for rows
+  that replace older ones: a merge rewrites the buckets its batch touches.
 
 Writing every version in full also cuts the lineage of iterative jobs: the
 next merge starts from written files, not from a growing plan.
@@ -27,7 +30,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +101,29 @@ def commit(spark: SparkSession, root: str, rows: DataFrame,
     return version
 
 
+def append(spark: SparkSession, root: str, rows: DataFrame) -> None:
+    """Add ``rows`` to the current version; the first call creates the table.
+
+    A stopped and repeated call may store rows twice, so readers must combine
+    them in a way that repeats do not change.
+    """
+    current = current_version(spark, root)
+    if current is None:
+        commit(spark, root, rows)
+    else:
+        rows.write.mode("append").parquet(current[1])
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType,
+            combine: Callable[[DataFrame], DataFrame]) -> int:
+    """Publish the combined rows of an appended table as its next version.
+
+    Run it while nothing appends to the table; rows appended meanwhile would
+    stay in the old version.
+    """
+    return commit(spark, root, combine(read_current(spark, root, schema)).select(*schema.names))
+
+
 RUN_COLUMN = "run"
 
 
@@ -126,8 +152,8 @@ def read_partitions(spark: SparkSession, root: str, schema: T.StructType,
 
     Only run folders that still hold a latest partition are listed.  The
     manifest has one row per partition value (for a date-partitioned table,
-    one per date), so it is broadcast, and the semi-join on the two
-    partition columns prunes the files read.
+    one per date), so it is broadcast; rows that a later run replaced are
+    read and left out by the semi-join.
     """
     log = _log(spark, root)
     if log is None:

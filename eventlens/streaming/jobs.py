@@ -13,9 +13,9 @@ Two kinds of sink are used:
   commit log makes each micro-batch land exactly once.
 * Tables kept current by key use ``foreachBatch`` and an idempotent upsert
   into a versioned table, so a micro-batch replayed after a failure leaves
-  the same rows.  Large keyed tables (first-seen dates, first exposures) are
-  split into device-hash buckets and a micro-batch rewrites only the
-  buckets it touches; the funnel table is versioned per date.
+  the same rows.  First-seen dates and first exposures are appended and
+  combined on read; daily active devices are recounted for the dates that a
+  micro-batch touches; the funnel table is replaced by device-hash bucket.
 
 Large streaming state (distinct keys, re-delivery ids) goes to the RocksDB
 state store, which keeps it on local disk with checkpointed changes rather
@@ -35,9 +35,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.dates import check_range, utc_date
 from eventlens.operators import funnels as fn
+from eventlens.operators.activity import daily_active_devices
 from eventlens.operators.events import install_dates
 from eventlens.plans import defaults as d
-from eventlens.plans.store_jobs import STATE_BUCKETS, merge_first_seen, read_first_seen
+from eventlens.plans.store_jobs import merge_first_seen, read_first_seen
 from eventlens.session import run_dir, shared_dir
 from eventlens.sources import snapshots, tables
 from eventlens.sources.event_store import (STORE_COLUMNS, STORE_SCHEMA, read_event_store,
@@ -45,6 +46,8 @@ from eventlens.sources.event_store import (STORE_COLUMNS, STORE_SCHEMA, read_eve
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LATENESS = "72 hours"
+# The streamed funnel table is split into this many device-hash buckets.
+STATE_BUCKETS = 64
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -181,32 +184,49 @@ DAILY_ACTIVE_SCHEMA = T.StructType([
 ])
 
 
+RECEIPT_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("event_date", T.DateType()),
+])
+
+
 def stream_daily_active_devices(spark: SparkSession, tables_dir: str,
-                                root: str | None = None, trigger: dict | None = None
-                                ) -> DataFrame:
+                                root: str | None = None, trigger: dict | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct active devices per day and platform, kept current; no row
-    is dropped for lateness."""
-    _prepare(spark)
+    is dropped for lateness.
+
+    A micro-batch appends its narrow receipts to a store partitioned by event
+    date and recounts only the dates it touches, each event by the copy
+    received first.  No streaming state is kept.
+    """
     root = root or run_dir(spark, "stream_daily_active_devices")
-    seen = (valid_rows(read_event_stream(spark, tables_dir))
-            .select("event_date", "platform", "device_id")
-            .dropDuplicates(["event_date", "platform", "device_id"]))
-    counts = seen.groupBy("event_date", "platform").agg(F.count(F.lit(1)).alias("devices"))
-    sink = os.path.join(root, "table")
-    _run(counts.writeStream.outputMode("update").foreachBatch(
-        _upsert(spark, sink, DAILY_ACTIVE_SCHEMA, ["event_date", "platform"])),
-        os.path.join(root, "checkpoint"), trigger)
-    return snapshots.read_current(spark, sink, DAILY_ACTIVE_SCHEMA)
+    receipts, sink = os.path.join(root, "receipts"), os.path.join(root, "table")
+    events = valid_rows(read_event_stream(spark, tables_dir, max_files_per_trigger)).select(*RECEIPT_SCHEMA.names)
+
+    def run(batch: DataFrame, _id: int) -> None:
+        dates = [r["event_date"] for r in batch.select("event_date").distinct().collect()]
+        if dates:
+            batch.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(receipts)
+            stored = spark.read.schema(RECEIPT_SCHEMA).parquet(receipts).where(F.col("event_date").isin(dates))
+            snapshots.commit_partitions(spark, sink, daily_active_devices(stored), "event_date", dates)
+
+    _run(events.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
+    return snapshots.read_partitions(spark, sink, DAILY_ACTIVE_SCHEMA, "event_date")
 
 
 def stream_first_seen(spark: SparkSession, tables_dir: str, root: str | None = None,
-                      trigger: dict | None = None) -> DataFrame:
+                      trigger: dict | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """First and last active date per device and event name, kept current by
     merging every micro-batch into the stored table (no streaming state);
-    a micro-batch rewrites only the device buckets it touches."""
+    a micro-batch writes only its own dates."""
     root = root or run_dir(spark, "stream_first_seen")
     sink = os.path.join(root, "table")
-    events = valid_rows(read_event_stream(spark, tables_dir))
+    events = valid_rows(read_event_stream(spark, tables_dir, max_files_per_trigger))
     _run(events.writeStream.foreachBatch(
         lambda batch, _id: merge_first_seen(spark, sink, batch)),
         os.path.join(root, "checkpoint"), trigger)
@@ -221,35 +241,32 @@ EXPOSURE_SCHEMA = T.StructType([
 ])
 
 
-def _min_exposure(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    keys = ["device_id", "experiment_id", "variant", snapshots.BUCKET_COLUMN]
-    return stored.unionByName(batch).groupBy(*keys).agg(F.min("exp_date").alias("exp_date"))
+def earliest_exposures(rows: DataFrame) -> DataFrame:
+    """The earliest exposure date per device, experiment and variant."""
+    return rows.groupBy("device_id", "experiment_id", "variant").agg(F.min("exp_date").alias("exp_date"))
 
 
 def stream_first_exposures(spark: SparkSession, tables_dir: str, root: str | None = None,
                            trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None,
                            event: str = d.PARTICIPATION_EVENT) -> DataFrame:
     """First exposure date per device, experiment and variant, kept current;
     an exposure arriving late with an earlier date lowers ``exp_date``.
 
-    Each micro-batch is reduced to its earliest date per key and merged into
-    only the device buckets it touches.
+    Each micro-batch appends its earliest date per key; readers take the
+    earliest of all.
     """
     root = root or run_dir(spark, "stream_first_exposures")
     sink = os.path.join(root, "table")
-    rows = (valid_rows(read_event_stream(spark, tables_dir))
+    rows = (valid_rows(read_event_stream(spark, tables_dir, max_files_per_trigger))
             .where((F.col("event_name") == F.lit(event))
                    & F.col("experiment_id").isNotNull() & F.col("variant").isNotNull()))
 
     def run(batch: DataFrame, _id: int) -> None:
-        incoming = (batch.groupBy("device_id", "experiment_id", "variant")
-                    .agg(F.min("event_date").alias("exp_date")))
-        snapshots.merge_buckets(spark, sink, incoming, EXPOSURE_SCHEMA, _min_exposure,
-                                buckets=STATE_BUCKETS)
+        snapshots.append(spark, sink, earliest_exposures(batch.withColumnRenamed("event_date", "exp_date")))
 
-    shared_dir(spark)
     _run(rows.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
-    return snapshots.read_buckets(spark, sink, EXPOSURE_SCHEMA)
+    return earliest_exposures(snapshots.read_current(spark, sink, EXPOSURE_SCHEMA))
 
 
 ALERT_SCHEMA = T.StructType([
@@ -268,20 +285,21 @@ SEEN_SCHEMA = T.StructType([
 
 def stream_late_event_alerts(spark: SparkSession, tables_dir: str, root: str | None = None,
                              trigger: dict | None = None,
+                             max_files_per_trigger: int | None = None,
                              late_after_seconds: int = 86_400) -> DataFrame:
     """Emit each event whose first copy reached the collector more than a
     day after it happened.
 
     Each micro-batch keeps the first receipt of each event, drops events
-    already seen (a table of first receipts partitioned by event date, so
-    the check reads only the batch's dates), appends the late ones to the
+    already seen (a table of first receipts partitioned by event date, of
+    which only the batch's dates are read), appends the late ones to the
     alert table and then records the batch's events as seen.  A replayed
     batch finds its alerts and receipts already stored and adds nothing.
     """
     root = root or run_dir(spark, "stream_late_event_alerts")
     alerts_path = os.path.join(root, "alerts")
     seen_path = os.path.join(root, "seen")
-    events = valid_rows(read_event_stream(spark, tables_dir))
+    events = valid_rows(read_event_stream(spark, tables_dir, max_files_per_trigger))
 
     def stored(path, schema):
         try:
@@ -294,14 +312,15 @@ def stream_late_event_alerts(spark: SparkSession, tables_dir: str, root: str | N
                   .agg(F.min(F.struct("received_at", "event_name", "device_id",
                                       "event_date", "timestamp")).alias("_f"))
                   .select("event_id", "_f.*"))
-        seen = stored(seen_path, SEEN_SCHEMA)
+        dates = [r["event_date"] for r in batch.select("event_date").distinct().collect()]
+        seen = stored(seen_path, SEEN_SCHEMA).where(F.col("event_date").isin(dates))
         fresh = firsts.join(seen, ["event_id", "event_date"], "left_anti")
         micros = F.unix_micros("received_at") - F.unix_micros("timestamp")
         late = (fresh.withColumn("delay_seconds",
                                  F.floor(micros / F.lit(1_000_000)).cast("bigint"))
                 .where(F.col("delay_seconds") > late_after_seconds)
                 .select(*ALERT_SCHEMA.names))
-        already = stored(alerts_path, ALERT_SCHEMA).select("event_id")
+        already = stored(alerts_path, ALERT_SCHEMA).where(F.col("event_date").isin(dates)).select("event_id")
         late.join(already, "event_id", "left_anti").write.mode("append").parquet(alerts_path)
         (fresh.select("event_id", "event_date").write.mode("append")
          .partitionBy("event_date").parquet(seen_path))

@@ -50,7 +50,9 @@ def test_first_seen_merges_are_idempotent(spark, data_dir, scratch):
         store_jobs.merge_first_seen(spark, two, part)
     read = lambda p: store_jobs.read_first_seen(spark, p)
     assert rows(read(one)) == rows(read(two))
-    assert store_jobs.merge_first_seen(spark, two, valid.where(F.lit(False))) is None
+    store_jobs.merge_first_seen(spark, two, valid.where(F.lit(False)))
+    store_jobs.compact_first_seen(spark, two)
+    assert rows(read(one)) == rows(read(two))
 
 
 def test_daily_refresh_reruns_replace_only_their_dates(spark, data_dir, scratch):

@@ -54,9 +54,9 @@ def test_store_stream_keeps_every_non_late_event_once(spark, landing, tmp_path):
 def test_kept_current_tables_equal_batch_results(spark, landing, tmp_path):
     src, root, _ = landing
     rows = lambda df: sorted(tuple(str(x) for x in r) for r in df.collect())
-    got = stream_jobs.stream_daily_active_devices(spark, root, str(tmp_path / "dad"))
+    got = stream_jobs.stream_daily_active_devices(spark, root, str(tmp_path / "dad"), max_files_per_trigger=2)
     assert rows(got) == rows(activity_jobs.daily_active_devices(spark, src))
-    got = stream_jobs.stream_first_seen(spark, root, str(tmp_path / "fs"))
+    got = stream_jobs.stream_first_seen(spark, root, str(tmp_path / "fs"), max_files_per_trigger=2)
     assert rows(got) == rows(store_jobs.first_seen_merge(spark, src, str(tmp_path / "fsb")))
     got = stream_jobs.stream_session_funnel(spark, root, str(tmp_path / "sf"))
     assert rows(got) == rows(funnel_jobs.funnel_session(spark, src))
@@ -88,7 +88,7 @@ def test_exposure_and_alert_streams_equal_their_sql(spark, landing, tmp_path):
 
     src, root, _ = landing
     sql, con = expected_sql(), duck(src)
-    got = stream_jobs.stream_first_exposures(spark, root, str(tmp_path / "x"))
+    got = stream_jobs.stream_first_exposures(spark, root, str(tmp_path / "x"), max_files_per_trigger=2)
     assert compare(got, con, sql["stream_first_exposures"]) is None
-    got = stream_jobs.stream_late_event_alerts(spark, root, str(tmp_path / "a"))
+    got = stream_jobs.stream_late_event_alerts(spark, root, str(tmp_path / "a"), max_files_per_trigger=2)
     assert compare(got, con, sql["stream_late_event_alerts"]) is None
