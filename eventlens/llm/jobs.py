@@ -46,12 +46,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the training mix reads, in training order.
 
     ``first_position`` (0 to 1) is when training first reads the document;
-    NULL if it never does.  Such documents come last.
+    NULL if it never does.  Such documents come last, in the order of their
+    keys, so that the sort can spread them over many tasks.
     """
     plan = mixing.mix_plan(read_table(spark, tables_dir, "documents"))
     return plan.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"),
-        F.get("positions", F.lit(0)).alias("first_position")).orderBy(F.col("first_position").asc_nulls_last())
+        "key", "doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"),
+        F.get("positions", F.lit(0)).alias("first_position")
+    ).orderBy(F.col("first_position").asc_nulls_last(), "key").drop("key")
 
 
 def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     text and ``input_from`` the id of a call whose result this one uses.
 
     Returns ``conv_id, position, call_id, linked, problems, message``.
-    Positions count a conversation's rows from 0, inputs first, then by turn.
+    Positions count a conversation's rows from 0, inputs first, then by turn;
+    a long conversation is ordered in many tasks, one range of its rows each.
     ``message`` is JSON with sorted keys and without spaces.  If an id
     repeats, its earliest call and earliest result count.  A call without an
     id has no result and stays a row of its own.
@@ -109,6 +110,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
         F.coalesce("c.call_id", "r.call_id").alias("call_id"),
         (has_call & F.col("r").isNotNull()).alias("linked"), problems.alias("problems"), message.alias("message"),
         F.coalesce("depth", F.lit((1 << 62))).alias("depth"),
-        F.coalesce("c.turn", "r.turn", F.lit(-1)).cast("long").alias("turn"), F.lit(1).alias("one")))
-    placed = total_before(rows, ["conv"], ["depth", "turn"], ["call"], "one", "position")
+        F.coalesce("c.turn", "r.turn", F.lit(-1)).cast("long").alias("turn"), F.lit(1).alias("one"))
+        .repartitionByRange("conv", "depth", "turn", "call").withColumn("part", F.spark_partition_id()))
+    placed = total_before(rows, ["conv"], ["part"], ["depth", "turn", "call"], "one", "position")
     return placed.select("conv_id", F.col("position").cast("long").alias("position"), "call_id", "linked", "problems", "message")

@@ -52,3 +52,15 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert by["z"].problems == ["no call"] and not by["z"].linked
     assert by[None].problems == ["no result"]
     assert link_tool_calls(calls.limit(0), results.limit(0), parameters).count() == 0
+
+
+def test_a_long_conversation_is_ordered_across_tasks(spark):
+    # Made-up chats: one of 4,000 calls in reverse chains of ten, and a few short ones.
+    calls = [(7, f"c{i}", 4000 - i, "t", "{}", f"c{i + 1}" if i % 10 < 9 else None) for i in range(4000)]
+    calls += [(c, "only", 1, "t", "{}", None) for c in range(5)]
+    got = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), spark.createDataFrame(
+        [], "tool string, parameter string, type string, required boolean")).collect()
+    assert [r.position for r in got if r.conv_id != 7] == [0] * 5
+    wanted = sorted(calls[:4000], key=lambda c: (9 - int(c[1][1:]) % 10, c[2]))
+    assert [r.call_id for r in sorted((r for r in got if r.conv_id == 7), key=lambda r: r.position)] == [c[1] for c in wanted]
+    assert sorted(r.position for r in got if r.conv_id == 7) == list(range(4000))
