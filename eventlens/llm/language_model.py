@@ -7,14 +7,15 @@ a word with its smoothed log-probability, and a failure arc leads to the
 next shorter context at the price of its backoff weight.  Their number is
 bounded by the share, whatever the corpus, so the automaton is sent to the
 executors.  Rare words are read at the root, where their probability comes
-from a join with the full word counts.
+from a join with the full word counts.  Texts are split into words twice,
+for the word counts and to turn words into numbers; all else reads numbers.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ ORDER = 3
 MIN_SHARE = 5e-7
 CONTEXT_SHARE = 1e-4
 END = 0
-PARTS = "n_tokens long, n_known long, base double, score double, rare string"
+RARE = -1
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -53,7 +54,8 @@ class Automaton:
     """States are numbers, 0 the root; an arc's key is ``state * len(words) + word``.
 
     ``contexts`` holds per context length the sorted keys of arcs that lead
-    into a context of that length, and the state they lead to.
+    into a context of that length, and the state they lead to.  ``opened``
+    counts the occurrences of the longest contexts.
     """
 
     words: dict[bytes, int]
@@ -65,6 +67,7 @@ class Automaton:
     failure: list[int] = field(default_factory=lambda: [0])
     backoff: list[float] = field(default_factory=lambda: [0.0])
     to_root: list[float] = field(default_factory=lambda: [0.0])
+    opened: dict[int, int] = field(default_factory=dict)
 
     def step(self, state: int, word: int) -> tuple[float, int]:
         """Log-probability of a word in a state, and the next state."""
@@ -76,66 +79,79 @@ class Automaton:
             arc = self.arcs.get(state * len(self.root) + word)
         return total + self.log_p[arc], self.target[arc]
 
-    def read(self, text: str | None) -> tuple[int, int, float, float, str]:
-        """The values of ``PARTS`` for one text, in one pass from left to right.
+    def read(self, numbers: list[int]) -> float:
+        """Log-probability of a text's word numbers, in one pass from left to right.
 
-        ``base`` and ``score`` leave out the root probability of rare words,
-        which are returned joined by spaces.
+        Leaves out the root probability of rare words.
         """
-        size, arcs, log_p, target, root = len(self.root), self.arcs, self.log_p, self.target, self.root
-        number, rare, base, score, state = self.words.get, [], 0.0, 0.0, 0
-        words = words_of(text)
-        for word in words:
-            at = number(word)
-            if at is None:
-                rare.append(word)
+        size, arcs, log_p, target = len(self.root), self.arcs, self.log_p, self.target
+        score, state = 0.0, 0
+        for word in numbers:
+            if word < 0:
                 score += self.to_root[state]
                 state = 0
                 continue
-            base += root[at]
-            arc = arcs.get(state * size + at)
+            arc = arcs.get(state * size + word) if state else word
             while arc is None:
                 score += self.backoff[state]
                 state = self.failure[state]
-                arc = arcs.get(state * size + at)
+                arc = arcs.get(state * size + word)
             score += log_p[arc]
             state = target[arc]
-        score += self.step(state, END)[0]
-        return (len(words) + 1, len(words) + 1 - len(rare), base + root[END], score, b" ".join(rare).decode())
+        return score
 
 
-def _context_states(model: Automaton, ids: np.ndarray) -> np.ndarray:
+def number_words(text: Column, model: Automaton, session) -> Column:
+    """Struct of a text's word numbers with the end mark, and its rare words.
+
+    ``numbers`` holds 32-bit integers, ``RARE`` for words that the automaton
+    lacks; ``rare`` joins these by spaces.
+    """
+    sent = session.sparkContext.broadcast(model.words)
+
+    @F.pandas_udf("numbers binary, rare string")
+    def of_texts(texts: pd.Series) -> pd.DataFrame:
+        number, rows = sent.value.get, []
+        for text in texts:
+            words = words_of(text)
+            numbers = np.array([*[number(w, RARE) for w in words], END], np.int32)
+            rare = b" ".join([words[i] for i in np.flatnonzero(numbers == RARE).tolist()])
+            rows.append((numbers.tobytes(), rare.decode()))
+        return pd.DataFrame(rows, columns=["numbers", "rare"])
+    return of_texts(text)
+
+
+def _context_states(size: int, contexts: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray) -> np.ndarray:
     """State of the longest counted contexts that end at each word; -1 where there is none."""
     state = np.zeros(len(ids), np.int64)
-    for level, (keys, states) in enumerate(model.contexts):
+    for level, (keys, states) in enumerate(contexts):
         if level:
             state = np.concatenate(([-1], state[:-1]))
-        wanted = np.where((state >= 0) & (ids >= 0), state * len(model.root) + ids, -1)
+        wanted = np.where((state >= 0) & (ids >= 0), state * size + ids, -1)
         at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
         state = np.where(keys[at] == wanted, states[at], -1) if len(keys) else np.full(len(ids), -1)
     return state
 
 
-def _next_counts(texts: DataFrame, model: Automaton, least: int) -> pd.DataFrame:
+def _next_counts(numbered: DataFrame, model: Automaton, least: int) -> pd.DataFrame:
     """``(key, n)`` of the n-grams one word longer than the model's contexts, from ``least`` on."""
-    sent = texts.sparkSession.sparkContext.broadcast(model)
+    sent = numbered.sparkSession.sparkContext.broadcast((len(model.root), model.contexts))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = sent.value
-        number = automaton.words.get
+        size, contexts = sent.value
         for batch in batches:
-            ids = np.array([i for t in batch["text"] for i in [*(number(w, -1) for w in words_of(t)), END]], np.int64)
-            state = _context_states(automaton, ids)[:-1]
-            keys = (state * len(automaton.root) + ids[1:])[(state >= 0) & (ids[1:] >= 0)]
+            ids = np.frombuffer(b"".join(batch["numbers"]), np.int32).astype(np.int64)
+            state = _context_states(size, contexts, ids)[:-1]
+            keys = (state * size + ids[1:])[(state >= 0) & (ids[1:] >= 0)]
             found, n = np.unique(keys, return_counts=True)
             yield pd.DataFrame({"key": found, "n": n})
-    counted = texts.select("text").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = numbered.select("numbers").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return counted.where(F.col("n") >= least).toPandas().sort_values("key", ignore_index=True)
 
 
-def _add_level(model: Automaton, counts: pd.DataFrame, context_counts: dict[int, int], least: int) -> dict[int, int]:
-    """Add the arcs of one n-gram length; returns the counts of the contexts they open."""
-    size = len(model.root)
+def _add_level(model: Automaton, counts: pd.DataFrame, least: int) -> None:
+    """Add the arcs of one n-gram length, and the contexts they open."""
+    size, context_counts = len(model.root), model.opened
     states, words = (counts["key"] // size).tolist(), (counts["key"] % size).tolist()
     left = dict.fromkeys(context_counts, 0.0)
     for state, n in zip(states, counts["n"].tolist()):
@@ -161,55 +177,69 @@ def _add_level(model: Automaton, counts: pd.DataFrame, context_counts: dict[int,
         model.log_p.append(log_p)
         model.target.append(after)
     model.contexts.append((np.array(keys, np.int64), np.array(targets, np.int64)))
-    return opened
+    model.opened = opened
+
+
+def _least(share: float, tokens: int) -> int:
+    return max(2, math.ceil(share * tokens))
 
 
-def train(texts: DataFrame, counts: DataFrame, tokens: int, kinds: int, endings: int, order: int = ORDER,
-          min_share: float = MIN_SHARE, context_share: float = CONTEXT_SHARE) -> Automaton:
-    """The automaton for ``texts(text)`` with word ``counts(word, n)``.
+def word_automaton(counts: DataFrame, tokens: int, kinds: int, endings: int, min_share: float = MIN_SHARE,
+                   context_share: float = CONTEXT_SHARE) -> Automaton:
+    """The automaton of single words, from ``counts(word, n)``.
 
-    Words and n-grams enter with at least ``min_share`` of all ``tokens``, so
-    there are at most ``1 / min_share`` of each length; contexts need
-    ``context_share``.  ``kinds`` counts distinct tokens, ``endings`` texts.
+    Words enter with at least ``min_share`` of all ``tokens``, so there are at
+    most ``1 / min_share``; contexts need ``context_share``.  ``kinds`` counts
+    distinct tokens, ``endings`` texts.
     """
-    least = max(2, math.ceil(min_share * tokens))
-    context_least = max(2, math.ceil(context_share * tokens))
-    frequent = counts.where(F.col("n") >= least).orderBy("word").toPandas()
+    frequent = counts.where(F.col("n") >= _least(min_share, tokens)).orderBy("word").toPandas()
     numbers = np.concatenate(([endings], frequent["n"].to_numpy(np.int64)))
     root = np.log10((numbers + ADDED) / (tokens + ADDED * (kinds + 1))).tolist()
     model = Automaton({w.encode(): i for i, w in enumerate(frequent["word"], 1)}, root)
     model.arcs = {i: i for i in range(len(root))}
     model.log_p, model.target = list(root), [0] * len(root)
-    opened = {}
-    for word in np.flatnonzero(numbers >= context_least).tolist():
+    for word in np.flatnonzero(numbers >= _least(context_share, tokens)).tolist():
         if word != END:
             model.failure.append(0)
             model.backoff.append(0.0)
             model.to_root.append(0.0)
             model.target[word] = len(model.failure) - 1
-            opened[model.target[word]] = int(numbers[word])
+            model.opened[model.target[word]] = int(numbers[word])
     keys = np.array([w for w in range(len(root)) if model.target[w]], np.int64)
     model.contexts.append((keys, np.array([model.target[w] for w in keys.tolist()], np.int64)))
-    for _ in range(order - 1):
-        if not opened:
-            break
-        opened = _add_level(model, _next_counts(texts, model, least), opened, context_least)
     return model
 
 
-def read_texts(text: Column, model: Automaton, session) -> Column:
-    """Struct of ``PARTS`` for a text column."""
-    sent = session.sparkContext.broadcast(model)
-    names = [p.split()[0] for p in PARTS.split(", ")]
+def add_longer_grams(model: Automaton, numbered: DataFrame, tokens: int, order: int = ORDER,
+                     min_share: float = MIN_SHARE, context_share: float = CONTEXT_SHARE) -> None:
+    """Extend a word automaton by the n-grams of ``numbered(numbers)``, up to ``order`` words.
 
-    @F.pandas_udf(PARTS)
-    def of_texts(texts: pd.Series) -> pd.DataFrame:
-        read = sent.value.read
-        return pd.DataFrame([read(t) for t in texts], columns=names)
-    return of_texts(text)
+    The shares bound n-grams of each length as they bound words.
+    """
+    for _ in range(order - 1):
+        if not model.opened:
+            break
+        _add_level(model, _next_counts(numbered, model, _least(min_share, tokens)), _least(context_share, tokens))
 
 
-def score_texts(docs: DataFrame, held_out: Column, **settings) -> DataFrame:
+def read_numbers(numbers: Column, model: Automaton, session) -> Column:
+    """Struct of counts and scores for a column of word numbers, without rare words' root probability."""
+    sent = session.sparkContext.broadcast(replace(model, words={}))
+
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double")
+    def of_texts(texts: pd.Series) -> pd.DataFrame:
+        automaton, rows = sent.value, []
+        root = np.array(automaton.root)
+        for data in texts:
+            ids = np.frombuffer(data, np.int32)
+            known = ids[ids != RARE]
+            rows.append((len(ids), len(known), root[known].sum(), automaton.read(ids.tolist())))
+        return pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "score"])
+    return of_texts(numbers)
+
+
+def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, min_share: float = MIN_SHARE,
+                context_share: float = CONTEXT_SHARE) -> DataFrame:
     """Train on the rows of ``docs(doc_id, text)`` that are not ``held_out``; score all.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -217,25 +247,28 @@ def score_texts(docs: DataFrame, held_out: Column, **settings) -> DataFrame:
     its end, by word frequency alone and by the automaton.  NULL counts as
     the empty text, which is one end mark.
     """
+    session = docs.sparkSession
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = marked.where("not held_out")
     endings = training.count()
     counts = cut_lineage(word_counts(training))
     words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = words + endings, kinds + (endings > 0)
-    model = train(training, counts, tokens, kinds, endings, **settings)
+    model = word_automaton(counts, tokens, kinds, endings, min_share, context_share)
+    numbered = cut_lineage(marked.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"),
+                                         number_words(F.col("text"), model, session).alias("w"))
+                           .select("doc_id", "held_out", "row", "w.*"))
+    add_longer_grams(model, numbered.where("not held_out"), tokens, order, min_share, context_share)
 
-    parts = cut_lineage(marked.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"),
-                                      read_texts(F.col("text"), model, docs.sparkSession).alias("m"))
-                        .select("doc_id", "held_out", "row", "m.*"))
     whole = tokens + ADDED * (kinds + 1)
     n = F.coalesce("n", F.lit(0))
-    rare = (parts.where("rare <> ''").select("row", F.explode(F.split("rare", " ")).alias("word"))
+    rare = (numbered.where("rare <> ''").select("row", F.explode(F.split("rare", " ")).alias("word"))
             .join(counts, "word", "left")
             .select("row", F.log10((n + F.lit(ADDED)) / F.lit(whole)).alias("log_p"), (n > 0).cast("long").alias("known"))
             .groupBy("row").agg(F.sum("log_p").alias("log_p"), F.sum("known").alias("known")))
+    parts = numbered.select("doc_id", "held_out", "row", read_numbers(F.col("numbers"), model, session).alias("m"))
     log_p = F.coalesce("log_p", F.lit(0.0))
-    return parts.join(rare, "row", "left").select(
+    return parts.select("doc_id", "held_out", "row", "m.*").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.when(F.lit(endings > 0), F.col("n_known")).otherwise(0) + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

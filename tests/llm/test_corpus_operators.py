@@ -207,7 +207,10 @@ def test_automaton_probabilities_sum_to_one_and_beat_word_frequency(spark):
     assert scored[0].train_tokens == tokens and scored[99].base_score < scored[98].base_score
 
     train = docs.where("doc_id < 50")
-    model = language_model.train(train, cut_lineage(language_model.word_counts(train)), tokens, 10, 50)
+    model = language_model.word_automaton(cut_lineage(language_model.word_counts(train)), tokens, 10, 50)
+    numbered = train.select(language_model.number_words(train["text"], model, spark).alias("w")).select("w.*")
+    language_model.add_longer_grams(model, numbered, tokens)
+    assert len(model.contexts) == language_model.ORDER
     unseen = 0.1 / (tokens + 1.1)
     for state in range(len(model.failure)):
         total = sum(10 ** model.step(state, w)[0] for w in range(len(model.root)))
