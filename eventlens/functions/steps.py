@@ -57,6 +57,8 @@ def as_steps(steps: Sequence[Step | str | tuple]) -> list[Step]:
     empty ``where`` means no condition.  Rejects an empty list and repeated
     labels, since step columns are named by label.
     """
+    if isinstance(steps, str):
+        raise TypeError("steps must be a list of steps, not one text")
     out: list[Step] = []
     for s in steps:
         if isinstance(s, Step):

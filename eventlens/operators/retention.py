@@ -106,6 +106,19 @@ def retention_weekly_counts(rows: DataFrame, start) -> DataFrame:
                     "action_name", "retained_count"))
 
 
+def retention_by_period(rows: DataFrame, start, days: int) -> DataFrame:
+    """Distinct devices by first day of the cohort's period and period offset.
+
+    Periods are ``days`` long: cohorts count from ``start``, offsets from the
+    device's own first day.
+    """
+    lo = F.lit(as_date(start))
+    period = F.floor(F.datediff("action_date", lo) / F.lit(days)).cast("int")
+    return (rows.select("device_id", F.date_add(lo, period * days).alias("cohort"),
+                        F.floor(F.col("retain_date") / F.lit(days)).cast("int").alias("offset"))
+            .groupBy("cohort", "offset").agg(F.count_distinct("device_id").alias("retained_count")))
+
+
 def retention_weekly(counts: DataFrame, weeks: int, fill: int | None = None) -> DataFrame:
     """The weekly counts as a matrix: one row per cohort week, columns
     ``week0..week{weeks-1}`` in numeric order, NULL where empty unless

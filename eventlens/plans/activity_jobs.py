@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.functions.dates import check_range, in_days
 from eventlens.operators import activity as act
+from eventlens.operators import usage
 from eventlens.plans import defaults as d
 from eventlens.sources import tables
 from eventlens.sources.event_store import valid_rows
@@ -67,3 +68,15 @@ def session_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First installs and reinstalls per day, app and store."""
     return act.daily_installs(tables.installs(spark, tables_dir))
+
+
+def rolling_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active devices for every calendar day."""
+    return usage.rolling_active_devices(_valid(spark, tables_dir))
+
+
+def session_paths(spark: SparkSession, tables_dir: str, start: str = d.FUNNEL_START,
+                  end: str = d.FUNNEL_END) -> DataFrame:
+    """How often one event directly follows another within a session."""
+    valid = _valid(spark, tables_dir)
+    return usage.session_paths(valid.where(in_days(valid, "timestamp", *check_range(start, end))))

@@ -7,7 +7,7 @@ arguments of the function override its default parameters.
 from __future__ import annotations
 
 from eventlens.plans import (activity_jobs, date_jobs, experiment_jobs, funnel_jobs,
-                             growth_jobs, retention_jobs, store_jobs)
+                             growth_jobs, retention_jobs, saved_jobs, store_jobs)
 from eventlens.streaming import jobs as stream_jobs
 
 QUERIES = {
@@ -91,4 +91,9 @@ QUERIES = {
     "purchase_revenue_by_variant": growth_jobs.purchase_revenue_by_variant,
     "experiment_retention": growth_jobs.experiment_retention,
     "install_cohort_revenue": growth_jobs.install_cohort_revenue,
+    "rolling_active_devices": activity_jobs.rolling_active_devices,
+    "session_paths": activity_jobs.session_paths,
+    "saved_funnels_report": saved_jobs.saved_funnels_report,
+    "saved_retention_report": saved_jobs.saved_retention_report,
+    "experiment_scorecard": saved_jobs.experiment_scorecard,
 }
