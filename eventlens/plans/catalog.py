@@ -96,4 +96,5 @@ QUERIES = {
     "saved_funnels_report": saved_jobs.saved_funnels_report,
     "saved_retention_report": saved_jobs.saved_retention_report,
     "experiment_scorecard": saved_jobs.experiment_scorecard,
+    "device_return_scores": growth_jobs.device_return_scores,
 }

@@ -11,6 +11,7 @@ from eventlens.operators import activity as act
 from eventlens.operators import experiments as ex
 from eventlens.operators import growth
 from eventlens.operators import retention as ret
+from eventlens.operators import return_scores
 from eventlens.plans import defaults as d
 from eventlens.sources import tables
 from eventlens.sources.event_store import valid_rows
@@ -51,3 +52,8 @@ def install_cohort_revenue(spark: SparkSession, tables_dir: str, app: str = d.MA
     installed = registry.where((registry["app"] == app) & registry["install_date"].between(lo, hi))
     events = _valid_between(tables.app_events(spark, tables_dir), lo, hi + dt.timedelta(days=days))
     return growth.revenue_after_install(installed, growth.purchase_days(events), days)
+
+
+def device_return_scores(spark: SparkSession, tables_dir: str, as_of: str = "2026-02-28") -> DataFrame:
+    """How likely each recently active device is to come back in the next four weeks."""
+    return return_scores.device_return_scores(valid_rows(tables.app_events(spark, tables_dir)), as_of)

@@ -5,7 +5,9 @@ from datetime import date
 from events_builder import event, events_df
 
 from eventlens.operators import growth
+from eventlens.operators.return_scores import device_return_scores
 from eventlens.sources.event_store import valid_rows
+from eventlens.sources.tables import app_events
 
 
 def test_weeks_without_events_and_returns_after_a_gap(spark):
@@ -26,3 +28,15 @@ def test_purchases_count_from_the_exposure_day_and_refunds_apart(spark):
                                   "experiment_id string, device_id string, variant string, exp_date date")
     got = growth.revenue_by_variant(first, growth.purchase_days(valid_rows(events_df(spark, rows))))
     assert {tuple(r) for r in got.collect()} == {("e", "x", 1, 1, 4.0, 4.0, 1, -1.5), ("e", "y", 1, 0, 0.0, None, 0, 0.0)}
+
+
+def test_return_scores_rank_devices_and_ignore_later_events(spark, data_dir):
+    valid = valid_rows(app_events(spark, str(data_dir / "sf0.01")))
+    scores = {r.device_id: r.score for r in device_return_scores(valid, "2026-02-28").collect()}
+    assert scores == {r.device_id: r.score for r in device_return_scores(
+        valid.where("event_date <= '2026-02-28'"), "2026-02-28").collect()}
+    later = valid.where("event_date between '2026-03-01' and '2026-03-28'").select("device_id").distinct().collect()
+    back = {r.device_id for r in later}
+    pairs = [(scores[a] > scores[b]) + (scores[a] == scores[b]) / 2 for a in scores if a in back for b in scores if b not in back]
+    assert len(scores) > 100 and sum(pairs) / len(pairs) > 0.6
+    assert {r.score for r in device_return_scores(valid, "2025-09-10").collect()} == {0.5}
