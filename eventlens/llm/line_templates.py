@@ -28,13 +28,27 @@ def _general(word: Column) -> Column:
     return F.when(word.rlike("[0-9]"), F.lit(FIELD)).otherwise(word)
 
 
-def _lines(texts: DataFrame, depth: int) -> DataFrame:
-    """``(key, at, line, leaf)`` for each line with words of ``texts(key, text)``."""
+def _lines(texts: DataFrame, min_texts: int, depth: int) -> DataFrame:
+    """``(key, at, line, leaf, least)`` for each line with words of ``texts(key, text)``.
+
+    ``least`` is how many texts make a template of the leaf recur.
+    """
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     words = _words(F.col("line"))
     leaf = F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), _general))
     return (lines.select("key", "at", "line", words.alias("words")).where(F.size("words") > 0)
-            .select("key", "at", "line", leaf.alias("leaf")))
+            .select("key", "at", "line", leaf.alias("leaf"), F.lit(min_texts).alias("least")))
+
+
+def _shared(lines: DataFrame, *by: str) -> DataFrame:
+    """The groups of ``lines(leaf, least, bundle, texts, <by>)`` that enough different texts use.
+
+    All lines of a bundle belong to the same texts, which count once.
+    """
+    texts = F.when(F.col("bundle").isNull(), F.sum("texts")).otherwise(F.max("texts"))
+    return (lines.groupBy("leaf", "least", *by, "bundle").agg(texts.alias("texts"))
+            .groupBy("leaf", "least", *by).agg(F.sum("texts").alias("texts"))
+            .where(F.col("texts") >= F.col("least")).select("leaf", *by))
 
 
 def recurring_lines(texts: DataFrame, min_texts: int = MIN_TEXTS, min_fixed: float = MIN_FIXED,
@@ -42,26 +56,31 @@ def recurring_lines(texts: DataFrame, min_texts: int = MIN_TEXTS, min_fixed: flo
     """``(key, at)`` of every line of ``texts(key, text)`` that follows a recurring template.
 
     A template recurs when lines of at least ``min_texts`` different texts
-    follow it and at least ``min_fixed`` of its words are fixed.  Copies of a
-    whole text count once.
+    follow it and at least ``min_fixed`` of its words are fixed.  Copies of a whole text
+    count once, and so do several lines of one text.
     """
-    lines = _lines(texts, depth)
-    busy = cut_lineage(lines.select("leaf", "key").distinct().groupBy("leaf").count()
-                       .where(F.col("count") >= min_texts).select("leaf"))
+    lines = _lines(texts, min_texts, depth)
+    busy = cut_lineage(lines.select("leaf", "least", "key").distinct().groupBy("leaf", "least").count()
+                       .where(F.col("count") >= F.col("least")).select("leaf"))
     found = cut_lineage(lines.join(small_side(busy), "leaf", "left_semi").select(
-        "key", "at", "leaf", "line", F.xxhash64("line").alias("id")))
-    distinct = cut_lineage(found.select("key", "leaf", "id", "line").distinct()
-                           .groupBy("leaf", "id", "line").agg(F.count("*").alias("texts")))
-    fields = distinct.select("leaf", "id", "texts", F.posexplode(F.transform(_words(F.col("line")), _general)).alias("place", "word"))
-    fixed = (fields.groupBy("leaf", "place", "word").agg(F.sum("texts").alias("users"))
-             .where((F.col("users") >= min_texts) & (F.col("word") != FIELD)).drop("users").withColumn("fixed", F.lit(True)))
+        "key", "at", "leaf", "least", "line", F.xxhash64("line").alias("id")))
+    # Texts with several lines in a leaf are told apart by the set of these lines.
+    several = cut_lineage(found.select("leaf", "key", "id").distinct().groupBy("leaf", "key")
+                          .agg(F.count("*").alias("n"), F.bit_xor("id").alias("bundle")).where("n > 1").drop("n"))
+    distinct = cut_lineage(found.join(small_side(several), ["leaf", "key"], "left")
+                           .select("key", "leaf", "least", "id", "line", "bundle").distinct()
+                           .groupBy("leaf", "least", "id", "line", "bundle").agg(F.count("*").alias("texts")))
+    unit = ["leaf", "least", "id", "bundle", "texts"]
+    fields = distinct.select(*unit, F.posexplode(F.transform(_words(F.col("line")), _general)).alias("place", "word"))
+    fixed = _shared(fields.where(F.col("word") != FIELD), "place", "word").withColumn("fixed", F.lit(True))
     general = F.when(F.col("fixed"), F.col("word")).otherwise(FIELD)
-    parsed = (fields.join(fixed, ["leaf", "place", "word"], "left").groupBy("leaf", "id", "texts")
+    is_fixed = F.coalesce("fixed", F.lit(False)).cast("int")
+    parsed = (fields.join(fixed, ["leaf", "place", "word"], "left").groupBy(*unit)
               .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("place", general.alias("word"))))).alias("template"),
-                   F.avg(F.coalesce("fixed", F.lit(False)).cast("int")).alias("share")))
+                   F.avg(is_fixed).alias("share")))
     parsed = cut_lineage(parsed.where(F.col("share") >= min_fixed))
-    recurring = parsed.groupBy("leaf", "template").agg(F.sum("texts").alias("users")).where(F.col("users") >= min_texts)
-    dropped = cut_lineage(parsed.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "id"))
+    dropped = cut_lineage(parsed.join(_shared(parsed, "template"), ["leaf", "template"], "left_semi")
+                          .select("leaf", "id").distinct())
     return found.join(small_side(dropped), ["leaf", "id"], "left_semi").select("key", "at")
 
 

@@ -231,6 +231,19 @@ def test_recurring_templates_are_dropped(spark, no_docs):
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
 
 
+def dropped_lines(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    return [[x for x in t.split("\n") if x not in got[i].split("\n")] for i, t in enumerate(texts)]
+
+
+def test_several_lines_of_one_text_count_once(spark):
+    rng = random.Random(7)
+    log = "\n".join(f"the job has copied file {w} to the store" for w in sentence(rng, 8).split())
+    others = [f"the job has {sentence(rng, 6)}" for _ in range(8)]
+    assert dropped_lines(spark, [log, *others]) == [[]] * 9
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, 80) if i % 3 else "BUY!! " * rng.randint(30, 90) + sentence(rng, 5), int(i % 3 > 0))
