@@ -4,7 +4,8 @@ Lines are parsed by a tree of fixed depth.  Its first level is the number of
 words, the next ones the leading words, with digits generalised.  Inside a
 leaf, a position whose word few texts share is a variable field.  A template
 that many different texts use, and that fixes enough of its words, is
-boilerplate; its lines are dropped.
+boilerplate; its lines are dropped.  The leading words are alike in the whole
+leaf, so a line with fields must also fix enough of the words behind them.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ def recurring_lines(texts: DataFrame, min_texts: int = MIN_TEXTS, min_fixed: flo
     """``(key, at)`` of every line of ``texts(key, text)`` that follows a recurring template.
 
     A template recurs when lines of at least ``min_texts`` different texts
-    follow it and at least ``min_fixed`` of its words are fixed.  Copies of a whole text
+    follow it and at least ``min_fixed`` of its words are fixed, also of those behind the leading
+    ``depth`` words unless the very same line recurs.  Copies of a whole text
     count once, and so do several lines of one text.
     """
     lines = _lines(texts, min_texts, depth)
@@ -77,8 +79,12 @@ def recurring_lines(texts: DataFrame, min_texts: int = MIN_TEXTS, min_fixed: flo
     is_fixed = F.coalesce("fixed", F.lit(False)).cast("int")
     parsed = (fields.join(fixed, ["leaf", "place", "word"], "left").groupBy(*unit)
               .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("place", general.alias("word"))))).alias("template"),
-                   F.avg(is_fixed).alias("share")))
+                   F.avg(is_fixed).alias("share"), F.avg(F.when(F.col("place") >= depth, is_fixed)).alias("share_behind")))
     parsed = cut_lineage(parsed.where(F.col("share") >= min_fixed))
+    same = cut_lineage(parsed.groupBy("leaf", "least", "id").agg(F.sum("texts").alias("n"))
+                       .where(F.col("n") >= F.col("least")).select("leaf", "id", F.lit(True).alias("same")))
+    telling = (F.col("share") == 1) | (F.col("share_behind") >= min_fixed) | F.col("same")
+    parsed = parsed.join(small_side(same), ["leaf", "id"], "left").where(telling)
     dropped = cut_lineage(parsed.join(_shared(parsed, "template"), ["leaf", "template"], "left_semi")
                           .select("leaf", "id").distinct())
     return found.join(small_side(dropped), ["leaf", "id"], "left_semi").select("key", "at")

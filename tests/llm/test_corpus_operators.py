@@ -237,6 +237,12 @@ def dropped_lines(spark, texts):
     return [[x for x in t.split("\n") if x not in got[i].split("\n")] for i, t in enumerate(texts)]
 
 
+def test_short_lines_that_share_only_their_beginning_stay(spark):
+    rng = random.Random(6)
+    texts = [f"This is a {sentence(rng, 1 + i % 2)}{i}x\nthis very line recurs\nCopyright 2020 Example" for i in range(20)]
+    assert dropped_lines(spark, texts) == [["this very line recurs", "Copyright 2020 Example"]] * 20
+
+
 def test_several_lines_of_one_text_count_once(spark):
     rng = random.Random(7)
     log = "\n".join(f"the job has copied file {w} to the store" for w in sentence(rng, 8).split())
