@@ -6,6 +6,8 @@ leaf, a position whose word few texts share is a variable field.  A template
 that many different texts use, and that fixes enough of its words, is
 boilerplate; its lines are dropped.  The leading words are alike in the whole
 leaf, so a line with fields must also fix enough of the words behind them.
+For long lines two texts are enough, since such passages do not recur by
+chance.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from eventlens.llm.common import cut_lineage, fresh_name, small_side, text_key,
 DEPTH = 3
 MIN_TEXTS = 5
 MIN_FIXED = 0.6
+LONG_WORDS = 50
+LONG_MIN_TEXTS = 2
 FIELD = "<*>"
 
 
@@ -37,8 +41,9 @@ def _lines(texts: DataFrame, min_texts: int, depth: int) -> DataFrame:
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     words = _words(F.col("line"))
     leaf = F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), _general))
+    least = F.when(F.size("words") > LONG_WORDS, min(LONG_MIN_TEXTS, min_texts)).otherwise(min_texts)
     return (lines.select("key", "at", "line", words.alias("words")).where(F.size("words") > 0)
-            .select("key", "at", "line", leaf.alias("leaf"), F.lit(min_texts).alias("least")))
+            .select("key", "at", "line", leaf.alias("leaf"), least.alias("least")))
 
 
 def _shared(lines: DataFrame, *by: str) -> DataFrame:
@@ -57,7 +62,8 @@ def recurring_lines(texts: DataFrame, min_texts: int = MIN_TEXTS, min_fixed: flo
     """``(key, at)`` of every line of ``texts(key, text)`` that follows a recurring template.
 
     A template recurs when lines of at least ``min_texts`` different texts
-    follow it and at least ``min_fixed`` of its words are fixed, also of those behind the leading
+    follow it (two for lines of over ``LONG_WORDS`` words) and at least
+    ``min_fixed`` of its words are fixed, also of those behind the leading
     ``depth`` words unless the very same line recurs.  Copies of a whole text
     count once, and so do several lines of one text.
     """

@@ -250,6 +250,13 @@ def test_several_lines_of_one_text_count_once(spark):
     assert dropped_lines(spark, [log, *others]) == [[]] * 9
 
 
+def test_long_passages_recur_from_two_texts_on(spark):
+    rng = random.Random(8)
+    passage, short = sentence(rng, 51), sentence(rng, 50)
+    texts = [f"{sentence(rng, 9)}\n{passage}\n{short}" for _ in range(2)] + [sentence(rng, 60)]
+    assert dropped_lines(spark, texts) == [[passage], [passage], []]
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, 80) if i % 3 else "BUY!! " * rng.randint(30, 90) + sentence(rng, 5), int(i % 3 > 0))
