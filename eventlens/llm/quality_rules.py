@@ -18,8 +18,8 @@ from eventlens.llm.text_metrics import text_counts
 RATIOS = {
     "chars_per_word": ("word_chars", "n_words", 0.5),
     "symbols_per_word": ("n_symbols", "n_words", 0.05),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.15),
-    "repeated_words": ("n_repeat_words", "n_words", 0.15),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.05),
+    "repeated_words": ("n_repeat_words", "n_words", 0.05),
 }
 WIDTHS_OUTSIDE = 3.0
 MIN_GROUP_TEXTS = 200

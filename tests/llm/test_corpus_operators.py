@@ -196,6 +196,16 @@ def test_quality_rules_drop_outliers_only(spark, docs, rows, no_docs):
     assert quality_rules.drop_low_quality(no_docs).count() == 0
 
 
+def test_repetition_is_judged_by_its_group(spark, docs):
+    rng = random.Random(4)
+    phrase, line = sentence(rng, 10), sentence(rng, 3)
+    words = " ".join([sentence(rng, 40), phrase, sentence(rng, 40), phrase])
+    lines = "\n".join(x for _ in range(3) for x in (sentence(rng, 12), line, sentence(rng, 12)))
+    repeating = spark.createDataFrame([(901, words, "en", "s1", "x"), (902, lines, "en", "s1", "x")], SCHEMA)
+    verdicts = {r.doc_id: r for r in quality_rules.quality_verdicts(docs.unionByName(repeating)).collect()}
+    assert not any(verdicts[i].base_failed or verdicts[i].kept for i in (901, 902))
+
+
 def test_automaton_probabilities_sum_to_one_and_beat_word_frequency(spark):
     rng = random.Random(1)
     texts = [(i, " ".join(rng.choice(("red fox runs", "old dog sleeps", "big cat eats")) for _ in range(20))) for i in range(60)]
