@@ -32,6 +32,17 @@ def blocks(data: bytes) -> list[bytes]:
     return [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)] or [b""]
 
 
+def drawn_blocks(text: Column, seed: Column, most: int) -> Column:
+    """At most ``most`` characters of a text: blocks from all over it, in their own order.
+
+    A hash of ``seed`` and the block's number decides which blocks are drawn.
+    """
+    last = F.greatest(F.ceil(F.length(text) / BLOCK_BYTES) - 1, F.lit(0))
+    order = F.array_sort(F.transform(F.sequence(F.lit(0).cast("long"), last), lambda i: F.struct(F.xxhash64(seed, i).alias("h"), i.alias("i"))))
+    drawn = F.array_sort(F.transform(F.slice(order, 1, max(most // BLOCK_BYTES, 1)), lambda b: b["i"]))
+    return F.array_join(F.transform(drawn, lambda i: text.substr((i * BLOCK_BYTES + 1).cast("int"), F.lit(BLOCK_BYTES))), "")
+
+
 def build_dictionary(texts: list[str]) -> bytes:
     """A zstandard dictionary; from too few texts to train on, their last bytes."""
     samples = [b for t in texts for b in blocks(t.encode())]
@@ -103,8 +114,8 @@ def train(docs: DataFrame, labels: DataFrame, dictionary_texts: int = DICTIONARY
     """Fit on ``docs(doc_id, text)`` with ``labels(doc_id, quality)``, where quality is 0 or 1.
 
     Uses a bounded sample in a fixed random order: up to ``dictionary_texts``
-    texts of each class for the dictionaries (their first ``sample_chars``
-    characters) and up to ``curve_texts`` other texts, in the classes' true
+    texts of each class for the dictionaries (``sample_chars``
+    characters from all over each) and up to ``curve_texts`` other texts, in the classes' true
     proportion, for the curve.  The sample is drawn from the labels, so only
     its own texts leave the scan.  Without labels every score is one half.
     """
@@ -119,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, dictionary_texts: int = DICTIONARY
 
     def dictionary(quality: int) -> bytes:
         rows = sample(known.where(~for_curve & (F.col("quality") == quality)), dictionary_texts)
-        found = rows.select("doc_id", F.substring("text", 1, sample_chars).alias("text")).limit(dictionary_texts).collect()
+        found = rows.select("doc_id", drawn_blocks(F.col("text"), F.col("doc_id"), sample_chars).alias("text")).limit(dictionary_texts).collect()
         return build_dictionary([r.text for r in sorted(found)])
 
     good, bad = dictionary(1), dictionary(0)

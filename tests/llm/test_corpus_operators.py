@@ -281,6 +281,15 @@ def test_classifier_on_held_out_texts(spark):
     assert [r[0] for r in odd.select(blank.score(odd["text"])).collect()] == [0.5, 0.5]
 
 
+def test_dictionaries_learn_from_the_later_part_of_long_texts(spark):
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, 5000) + " what marks good texts" * (i % 2) * 2000, i % 2) for i in range(40)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    assert all(len(r[1]) > quality_classifier.SAMPLE_CHARS for r in rows)
+    model = quality_classifier.train(labelled, labelled)
+    assert b"marks good" in model.good and b"marks good" not in model.bad
+
+
 def test_crc_split_matches_python(spark):
     from eventlens.llm.jobs import _remainder
     got = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", _remainder(10).alias("r")).collect()
