@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,3 +72,16 @@ def fresh_name(df: DataFrame, wanted: str) -> str:
         n += 1
         name = f"{wanted}_{n}"
     return name
+
+
+def grouped(texts: list[str], most_texts: int, most_chars: int) -> Iterator[list[str]]:
+    """``texts`` in groups of bounded number and length; a longer text is alone."""
+    group, chars = [], 0
+    for text in texts:
+        if group and (len(group) == most_texts or chars + len(text) > most_chars):
+            yield group
+            group, chars = [], 0
+        group.append(text)
+        chars += len(text)
+    if group:
+        yield group

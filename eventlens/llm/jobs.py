@@ -7,12 +7,14 @@ document unless its docstring says otherwise.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (decontamination, language_model, line_templates, mixing, near_duplicates,
-                           quality_classifier, quality_rules, shards, token_counts)
+from eventlens.llm import (decontamination, filter_interactions, language_model, language_profiles, line_templates,
+                           mixing, near_duplicates, quality_classifier, quality_rules, shards, token_alignment,
+                           token_counts)
 from eventlens.llm.common import read_table
 
 SHINGLE_WORDS = 4
@@ -103,3 +105,27 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_classifier.train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def token_alignment_per_document(spark: SparkSession, tables_dir: str, byte_tokenizer: str | None = None,
+                                 piece_tokenizer: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every text.
+
+    The files default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in
+    the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    byte_tokenizer = byte_tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    piece_tokenizer = piece_tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.token_alignment(
+        read_table(spark, tables_dir, "documents"), Path(byte_tokenizer).read_text("utf-8"), Path(piece_tokenizer).read_bytes())
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every text; a quarter of the documents is held out of training."""
+    return language_profiles.identify_languages(read_table(spark, tables_dir, "documents"), _remainder(4) == 2)
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove in each of their 120 orders, by language."""
+    cells = filter_interactions.failure_cells(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return filter_interactions.filter_interactions(cells, [*filter_interactions.TEXT_FILTERS, filter_interactions.REPEATS])
