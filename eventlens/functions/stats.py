@@ -63,3 +63,24 @@ def normal_p_value(z: Column) -> Column:
 def chi_square_p_value(statistic: Column, dof: Column) -> Column:
     """Upper chi-square tail of ``statistic`` with ``dof`` degrees of freedom."""
     return _chi_square_p_udf(statistic, dof)
+
+
+def even_split_p(a: int, b: int) -> float:
+    """Inverse evidence, at most 1, that ``a`` and ``b`` successes do not come at equal rates.
+
+    The evidence is the likelihood ratio of a share drawn evenly from 0 to 1
+    against one half.  Without an effect it exceeds ``1 / p`` at any time with
+    probability ``p`` at most, so it may be read as often as wanted.
+    """
+    log_evidence = (a + b) * math.log(2.0) + math.lgamma(a + 1) + math.lgamma(b + 1) - math.lgamma(a + b + 2)
+    return math.exp(-max(log_evidence, 0.0))
+
+
+@F.pandas_udf(T.DoubleType())
+def _even_split_p_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([even_split_p(int(x), int(y)) for x, y in zip(a, b)], dtype=float)
+
+
+def running_test_p_value(successes: Column, control_successes: Column) -> Column:
+    """``even_split_p`` of two count columns."""
+    return _even_split_p_udf(successes, control_successes)

@@ -198,3 +198,29 @@ def install_retention(registry: DataFrame, active_days: DataFrame, start, end,
             .agg(F.count_distinct("device_id").alias("devices"),
                  *[F.count(F.when((F.col("_k") == k) & F.col("_hit"), F.lit(1)))
                    .cast("bigint").alias(f"d{k}") for k in offsets]))
+
+
+def return_survival(rows: DataFrame, end) -> DataFrame:
+    """How long new devices stay away after their first day, by cohort month.
+
+    Devices that could be followed for a short time only count as long as they
+    were (the product-limit estimate).  ``rows`` are those of
+    ``retention_rows``; they shrink to one row per month and last day followed
+    before the estimate.
+    """
+    first_return = F.min(F.when(F.col("retain_date") > 0, F.col("retain_date")))
+    devices = rows.groupBy("device_id", "action_date").agg(first_return.alias("back"))
+    last = F.coalesce("back", F.datediff(F.lit(as_date(end)), "action_date"))
+    exits = (devices.select(F.trunc("action_date", "month").alias("cohort_month"), last.alias("last"), F.col("back").isNotNull().cast("int").alias("back"))
+             .where("last > 0").groupBy("cohort_month", "last").agg(F.count("*").alias("left"), F.sum("back").alias("back")))
+    by_day = Window.partitionBy("cohort_month").orderBy("last")
+    at_risk = F.sum("left").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    exits = exits.withColumn("at_risk", at_risk).withColumn("since", F.coalesce(F.lag("last").over(by_day), F.lit(0)) + 1)
+    days = exits.withColumn("day_offset", F.explode(F.sequence("since", "last")))
+    days = days.withColumn("returned", F.when(F.col("day_offset") == F.col("last"), F.col("back")).otherwise(0))
+    upto = Window.partitionBy("cohort_month").orderBy("day_offset")
+    staying = F.col("at_risk") - F.col("returned")
+    days = days.withColumn("not_returned", F.product(staying / F.col("at_risk")).over(upto))
+    spread = F.sum(F.try_divide(F.col("returned"), F.col("at_risk") * staying)).over(upto)
+    return days.select("cohort_month", "day_offset", "at_risk", "returned", "not_returned",
+                       F.when(F.col("not_returned") > 0, F.col("not_returned") * F.sqrt(spread)).alias("std_error"))

@@ -7,7 +7,8 @@ arguments of the function override its default parameters.
 from __future__ import annotations
 
 from eventlens.plans import (activity_jobs, date_jobs, experiment_jobs, funnel_jobs,
-                             growth_jobs, retention_jobs, saved_jobs, store_jobs)
+                             growth_jobs, retention_jobs, saved_jobs, store_jobs, study_jobs)
+from eventlens.streaming import install_activation, live_sessions
 from eventlens.streaming import jobs as stream_jobs
 
 QUERIES = {
@@ -97,4 +98,13 @@ QUERIES = {
     "saved_retention_report": saved_jobs.saved_retention_report,
     "experiment_scorecard": saved_jobs.experiment_scorecard,
     "device_return_scores": growth_jobs.device_return_scores,
+    "funnel_within_limit": study_jobs.funnel_within_limit,
+    "frequent_event_paths": study_jobs.frequent_event_paths,
+    "return_survival": study_jobs.return_survival,
+    "experiment_adjusted_effect": study_jobs.experiment_adjusted_effect,
+    "experiment_daily_monitor": study_jobs.experiment_daily_monitor,
+    "events_in_ranges": study_jobs.events_in_ranges,
+    "reach_by_segment": study_jobs.reach_by_segment,
+    "stream_install_activation": install_activation.stream_install_activation,
+    "stream_live_sessions": live_sessions.stream_live_sessions,
 }

@@ -19,6 +19,8 @@ These shapes are kept:
   state that only needs minima, maxima or distinct records, such as first-seen
   dates: a merge writes its batch's rows and nothing else.  ``compact`` writes
   the combined rows as a new version from time to time;
+* the state of a stream after each micro-batch (``commit_state`` /
+  ``read_state``), so that a repeated micro-batch starts where it did before;
 * keyed state in hash buckets (``merge_buckets`` / ``read_buckets``), for rows
   that replace older ones: a merge rewrites the buckets its batch touches.
 
@@ -124,6 +126,26 @@ def compact(spark: SparkSession, root: str, schema: T.StructType,
     return commit(spark, root, combine(read_current(spark, root, schema)).select(*schema.names))
 
 
+def commit_state(spark: SparkSession, root: str, rows: DataFrame, batch_id: int) -> None:
+    """Write ``rows`` as the state that a stream's micro-batch leaves behind."""
+    version, path = _new_folder(spark, root)
+    rows.write.mode("errorifexists").parquet(path)
+    _record(spark, root, [(version, path, str(batch_id))])
+
+
+def read_state(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The latest state, or the one that the micro-batch ``before`` started from.
+
+    A micro-batch that is run again after a failure so starts from the same
+    rows, whether or not it had committed.
+    """
+    log = _log(spark, root)
+    if log is not None and before is not None:
+        log = log.where(F.col("part").cast("long") < before)
+    last = [] if log is None else log.orderBy(F.col("version").desc()).limit(1).collect()
+    return spark.read.schema(schema).parquet(last[0]["path"]) if last else spark.createDataFrame([], schema)
+
+
 RUN_COLUMN = "run"
 
 

@@ -50,7 +50,7 @@ LATENESS = "72 hours"
 STATE_BUCKETS = 64
 
 
-def _prepare(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith(
             "RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
@@ -58,25 +58,31 @@ def _prepare(spark: SparkSession) -> None:
 
 def read_event_stream(spark: SparkSession, tables_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw event log as a stream, files in arrival order.
+    """The raw event log as a stream, files in arrival order."""
+    return read_table_stream(spark, tables_dir, "app_events", max_files_per_trigger)
 
-    ``<tables_dir>/app_events.parquet`` may be a folder that receives new
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """An input table as a stream, files in arrival order.
+
+    ``<tables_dir>/<name>.parquet`` may be a folder that receives new
     part files (a landing folder) or a single file; a single file is
     streamed from its folder with a file-name filter, since a file stream
     source reads folders.
     """
-    path = tables.table_path(tables_dir, "app_events")
-    files = spark.read.schema(tables.APP_EVENTS).parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith("/app_events.parquet")
-    reader = spark.readStream.schema(tables.APP_EVENTS)
+    path = tables.table_path(tables_dir, name)
+    files = spark.read.schema(tables.SCHEMAS[name]).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(tables.SCHEMAS[name])
     if single:
-        reader = reader.option("pathGlobFilter", "app_events.parquet")
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir if single else path)
 
 
-def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def run_stream(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     trig = trigger or {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
     if "availableNow" in trig or "once" in trig:
@@ -121,12 +127,12 @@ def start_event_stream_load(events: DataFrame, store_path: str, quarantine_path:
              .dropDuplicatesWithinWatermark(["event_id"])
              .select(*STORE_COLUMNS)
              .repartition("event_date", "event_name"))
-    store_q = _run(valid.writeStream.format("parquet").outputMode("append")
+    store_q = run_stream(valid.writeStream.format("parquet").outputMode("append")
                    .partitionBy("event_date", "event_name").option("path", store_path),
                    os.path.join(checkpoint_root, "store"), trigger)
     bad = (rejected_rows(events).withColumn("received_date", utc_date("received_at"))
            .repartition("received_date"))
-    quarantine_q = _run(bad.writeStream.format("parquet").outputMode("append")
+    quarantine_q = run_stream(bad.writeStream.format("parquet").outputMode("append")
                         .partitionBy("received_date").option("path", quarantine_path),
                         os.path.join(checkpoint_root, "quarantine"), trigger)
     return store_q, quarantine_q
@@ -136,7 +142,7 @@ def event_stream_load(spark: SparkSession, tables_dir: str, root: str | None = N
                       trigger: dict | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the log into the clean event store; returns the store."""
-    _prepare(spark)
+    use_rocksdb(spark)
     root = root or run_dir(spark, "event_stream")
     store = os.path.join(root, "store")
     start_event_stream_load(read_event_stream(spark, tables_dir, max_files_per_trigger), store,
@@ -162,7 +168,7 @@ def stream_hourly_event_counts(spark: SparkSession, tables_dir: str,
     Re-deliveries are removed by ``event_id`` within the 72-hour lateness
     bound; events later than that may be left out.
     """
-    _prepare(spark)
+    use_rocksdb(spark)
     root = root or run_dir(spark, "stream_hourly_event_counts")
     events = (valid_rows(read_event_stream(spark, tables_dir))
               .withWatermark("timestamp", LATENESS)
@@ -171,7 +177,7 @@ def stream_hourly_event_counts(spark: SparkSession, tables_dir: str,
               .agg(F.count(F.lit(1)).alias("events"))
               .select(F.col("window.start").alias("window_start"), "event_name", "events"))
     sink = os.path.join(root, "table")
-    _run(counts.writeStream.outputMode("update").foreachBatch(
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(
         _upsert(spark, sink, HOURLY_SCHEMA, ["window_start", "event_name"])),
         os.path.join(root, "checkpoint"), trigger)
     return snapshots.read_current(spark, sink, HOURLY_SCHEMA)
@@ -214,7 +220,7 @@ def stream_daily_active_devices(spark: SparkSession, tables_dir: str,
             stored = spark.read.schema(RECEIPT_SCHEMA).parquet(receipts).where(F.col("event_date").isin(dates))
             snapshots.commit_partitions(spark, sink, daily_active_devices(stored), "event_date", dates)
 
-    _run(events.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
+    run_stream(events.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
     return snapshots.read_partitions(spark, sink, DAILY_ACTIVE_SCHEMA, "event_date")
 
 
@@ -227,7 +233,7 @@ def stream_first_seen(spark: SparkSession, tables_dir: str, root: str | None = N
     root = root or run_dir(spark, "stream_first_seen")
     sink = os.path.join(root, "table")
     events = valid_rows(read_event_stream(spark, tables_dir, max_files_per_trigger))
-    _run(events.writeStream.foreachBatch(
+    run_stream(events.writeStream.foreachBatch(
         lambda batch, _id: merge_first_seen(spark, sink, batch)),
         os.path.join(root, "checkpoint"), trigger)
     return read_first_seen(spark, sink)
@@ -265,7 +271,7 @@ def stream_first_exposures(spark: SparkSession, tables_dir: str, root: str | Non
     def run(batch: DataFrame, _id: int) -> None:
         snapshots.append(spark, sink, earliest_exposures(batch.withColumnRenamed("event_date", "exp_date")))
 
-    _run(rows.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
+    run_stream(rows.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
     return earliest_exposures(snapshots.read_current(spark, sink, EXPOSURE_SCHEMA))
 
 
@@ -325,7 +331,7 @@ def stream_late_event_alerts(spark: SparkSession, tables_dir: str, root: str | N
         (fresh.select("event_id", "event_date").write.mode("append")
          .partitionBy("event_date").parquet(seen_path))
 
-    _run(events.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
+    run_stream(events.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
     return stored(alerts_path, ALERT_SCHEMA)
 
 
@@ -391,5 +397,5 @@ def stream_session_funnel(spark: SparkSession, tables_dir: str, root: str | None
         batch.unpersist()
 
     shared_dir(spark)
-    _run(events.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
+    run_stream(events.writeStream.foreachBatch(run), os.path.join(root, "checkpoint"), trigger)
     return snapshots.read_buckets(spark, table_path, FUNNEL_ROW_SCHEMA)
