@@ -7,7 +7,7 @@ that many different texts use, and that fixes enough of its words, is
 boilerplate; its lines are dropped.  The leading words are alike in the whole
 leaf, so a line with fields must also fix enough of the words behind them.
 For long lines two texts are enough, since such passages do not recur by
-chance.
+chance; one of the texts keeps the passage.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def _general(word: Column) -> Column:
 
 
 def _lines(texts: DataFrame, min_texts: int, depth: int) -> DataFrame:
-    """``(key, at, line, leaf, least)`` for each line with words of ``texts(key, text)``.
+    """``(key, at, line, words, leaf, least)`` for each line with words of ``texts(key, text)``.
 
     ``least`` is how many texts make a template of the leaf recur.
     """
@@ -43,57 +43,73 @@ def _lines(texts: DataFrame, min_texts: int, depth: int) -> DataFrame:
     leaf = F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), _general))
     least = F.when(F.size("words") > LONG_WORDS, min(LONG_MIN_TEXTS, min_texts)).otherwise(min_texts)
     return (lines.select("key", "at", "line", words.alias("words")).where(F.size("words") > 0)
-            .select("key", "at", "line", leaf.alias("leaf"), least.alias("least")))
+            .select("key", "at", "line", "words", leaf.alias("leaf"), least.alias("least")))
 
 
-def _shared(lines: DataFrame, *by: str) -> DataFrame:
-    """The groups of ``lines(leaf, least, bundle, texts, <by>)`` that enough different texts use.
+def _enough(groups: DataFrame, by: str) -> DataFrame:
+    """Values of ``by`` that enough different texts use, from ``groups(least, bundle, texts, <by>)``.
 
     All lines of a bundle belong to the same texts, which count once.
     """
     texts = F.when(F.col("bundle").isNull(), F.sum("texts")).otherwise(F.max("texts"))
-    return (lines.groupBy("leaf", "least", *by, "bundle").agg(texts.alias("texts"))
-            .groupBy("leaf", "least", *by).agg(F.sum("texts").alias("texts"))
-            .where(F.col("texts") >= F.col("least")).select("leaf", *by))
+    return (groups.groupBy(by, "least", "bundle").agg(texts.alias("texts"))
+            .groupBy(by, "least").agg(F.sum("texts").alias("texts"))
+            .where(F.col("texts") >= F.col("least")).select(by))
+
+
+def _line_units(found: DataFrame) -> DataFrame:
+    """Distinct lines of ``found`` with the number of different texts that hold them.
+
+    Lines of texts with several lines in a leaf are kept apart, by a
+    ``bundle`` that stands for the set of these lines.
+    """
+    line = ["leaf", "least", "id"]
+    several = cut_lineage(found.select("leaf", "key", "id").distinct().groupBy("leaf", "key")
+                          .agg(F.count("*").alias("n"), F.bit_xor("id").alias("bundle")).where("n > 1").drop("n"))
+    return (found.join(small_side(several), ["leaf", "key"], "left").select("key", *line, "places", "bundle").distinct()
+            .groupBy(*line, "places", "bundle").agg(F.count("*").alias("texts")))
 
 
 def recurring_lines(texts: DataFrame, min_texts: int = MIN_TEXTS, min_fixed: float = MIN_FIXED,
                     depth: int = DEPTH) -> DataFrame:
-    """``(key, at)`` of every line of ``texts(key, text)`` that follows a recurring template.
+    """``(key, at)`` of the lines of ``texts(key, text)`` that follow a recurring template.
 
     A template recurs when lines of at least ``min_texts`` different texts
     follow it (two for lines of over ``LONG_WORDS`` words) and at least
     ``min_fixed`` of its words are fixed, also of those behind the leading
     ``depth`` words unless the very same line recurs.  Copies of a whole text
-    count once, and so do several lines of one text.
+    count once, and so do several lines of one text.  Of the texts with a long
+    passage, the one with the least key keeps it.
+
+    Behind the first look at a line its words are numbers: a hash of leaf,
+    place and word for each, or zero for a word with digits.
     """
     lines = _lines(texts, min_texts, depth)
     busy = cut_lineage(lines.select("leaf", "least", "key").distinct().groupBy("leaf", "least").count()
                        .where(F.col("count") >= F.col("least")).select("leaf"))
+    places = F.transform("words", lambda w, i: F.when(w.rlike("[0-9]"), F.lit(0).cast("long")).otherwise(F.xxhash64("leaf", i, w)))
     found = cut_lineage(lines.join(small_side(busy), "leaf", "left_semi").select(
-        "key", "at", "leaf", "least", "line", F.xxhash64("line").alias("id")))
-    # Texts with several lines in a leaf are told apart by the set of these lines.
-    several = cut_lineage(found.select("leaf", "key", "id").distinct().groupBy("leaf", "key")
-                          .agg(F.count("*").alias("n"), F.bit_xor("id").alias("bundle")).where("n > 1").drop("n"))
-    distinct = cut_lineage(found.join(small_side(several), ["leaf", "key"], "left")
-                           .select("key", "leaf", "least", "id", "line", "bundle").distinct()
-                           .groupBy("leaf", "least", "id", "line", "bundle").agg(F.count("*").alias("texts")))
-    unit = ["leaf", "least", "id", "bundle", "texts"]
-    fields = distinct.select(*unit, F.posexplode(F.transform(_words(F.col("line")), _general)).alias("place", "word"))
-    fixed = _shared(fields.where(F.col("word") != FIELD), "place", "word").withColumn("fixed", F.lit(True))
-    general = F.when(F.col("fixed"), F.col("word")).otherwise(FIELD)
-    is_fixed = F.coalesce("fixed", F.lit(False)).cast("int")
-    parsed = (fields.join(fixed, ["leaf", "place", "word"], "left").groupBy(*unit)
-              .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("place", general.alias("word"))))).alias("template"),
-                   F.avg(is_fixed).alias("share"), F.avg(F.when(F.col("place") >= depth, is_fixed)).alias("share_behind")))
-    parsed = cut_lineage(parsed.where(F.col("share") >= min_fixed))
-    same = cut_lineage(parsed.groupBy("leaf", "least", "id").agg(F.sum("texts").alias("n"))
-                       .where(F.col("n") >= F.col("least")).select("leaf", "id", F.lit(True).alias("same")))
-    telling = (F.col("share") == 1) | (F.col("share_behind") >= min_fixed) | F.col("same")
-    parsed = parsed.join(small_side(same), ["leaf", "id"], "left").where(telling)
-    dropped = cut_lineage(parsed.join(_shared(parsed, "template"), ["leaf", "template"], "left_semi")
-                          .select("leaf", "id").distinct())
-    return found.join(small_side(dropped), ["leaf", "id"], "left_semi").select("key", "at")
+        "key", "at", "leaf", "least", F.xxhash64("leaf", "line").alias("id"), places.alias("places")))
+    units = cut_lineage(_line_units(found).withColumn("unit", F.xxhash64("id", "bundle")))
+
+    words = units.select("unit", "least", "bundle", "texts", F.posexplode("places").alias("at", "place")).where("place <> 0")
+    fixed = cut_lineage(_enough(words, "place"))
+    kept = words.select("unit", "at", "place").join(small_side(fixed), "place", "left_semi")
+    behind = F.count(F.when(F.col("at") >= depth, 1))
+    parsed = kept.groupBy("unit").agg(F.count("*").alias("n"), behind.alias("n_behind"), F.bit_xor("place").alias("template"))
+    size = F.size("places")
+    parsed = cut_lineage(units.join(parsed, "unit").where(F.col("n") >= min_fixed * size).select(
+        "id", "least", "bundle", "texts", F.xxhash64("leaf", "template").alias("template"),
+        ((F.col("n") == size) | (F.col("n_behind") >= min_fixed * F.greatest(size - depth, F.lit(1)))).alias("telling")))
+    same = cut_lineage(parsed.groupBy("id", "least").agg(F.sum("texts").alias("n")).where(F.col("n") >= F.col("least")).select("id", F.lit(True).alias("same")))
+    parsed = parsed.join(small_side(same), "id", "left").where("telling or same")
+    dropped = cut_lineage(parsed.join(_enough(parsed, "template"), "template", "left_semi").select("id", "template").distinct())
+
+    hits = found.select("key", "at", "id", F.size("places").alias("size")).join(small_side(dropped), "id")
+    long = F.col("size") > LONG_WORDS
+    keeper = cut_lineage(hits.where(long).groupBy("template").agg(F.min("key").alias("keeper")))
+    hits = hits.join(small_side(keeper), "template", "left")
+    return hits.where(~long | (F.col("key") != F.col("keeper"))).select("key", "at").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, **settings) -> DataFrame:

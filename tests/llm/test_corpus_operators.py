@@ -264,7 +264,48 @@ def test_long_passages_recur_from_two_texts_on(spark):
     rng = random.Random(8)
     passage, short = sentence(rng, 51), sentence(rng, 50)
     texts = [f"{sentence(rng, 9)}\n{passage}\n{short}" for _ in range(2)] + [sentence(rng, 60)]
-    assert dropped_lines(spark, texts) == [[passage], [passage], []]
+    assert sorted(dropped_lines(spark, texts)) == [[], [], [passage]]
+
+
+def test_one_of_several_near_copies_keeps_its_long_lines(spark):
+    # Made-up paragraphs; each copy has its own word in the same place of each, and ends with a line of its own.
+    rng = random.Random(9)
+    paragraphs = [sentence(rng, 60).split() for _ in range(3)]
+    change = lambda words, i: " ".join([*words[:20], f"changed{'abcd'[i]}", *words[21:]])
+    texts = ["\n".join([*(change(p, i) for p in paragraphs), sentence(rng, 12)]) for i in range(4)]
+    got = dropped_lines(spark, texts)
+    assert sorted(map(len, got)) == [0, 3, 3, 3]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_recurring_lines_equal_plain_python(spark, seed):
+    # Made-up lines from few words, so that templates of all kinds arise.
+    rng = random.Random(seed)
+    word = lambda: rng.choice(["a", "b", "c", "7", "x" + rng.choice("pqrstuvw") * 3])
+    texts = sorted({"\n".join(" ".join(["s", "t", *(word() for _ in range(rng.randint(2, 5)))]) for _ in range(rng.randint(1, 4))) for _ in range(200)})
+    lines = [(t, at, [re.sub(".*[0-9].*", "<*>", w) for w in x.split()], x) for t, text in enumerate(texts) for at, x in enumerate(text.split("\n"))]
+    users = lambda of: {k: len({t for t, *_, in group}) for k, group in of.items()}
+
+    def by(key):
+        groups = {}
+        for row in lines:
+            for k in key(row):
+                groups.setdefault(k, []).append(row)
+        return users(groups)
+    leaf = lambda row: (len(row[2]), *row[2][:3])
+    fixed = {k for k, n in by(lambda row: [(leaf(row), i, w) for i, w in enumerate(row[2]) if w != "<*>"]).items() if n >= 5}
+    template = lambda row: (leaf(row), *[w if (leaf(row), i, w) in fixed else None for i, w in enumerate(row[2])])
+    same = {k for k, n in by(lambda row: [row[3]]).items() if n >= 5}
+
+    def telling(row):
+        words = template(row)[1:]
+        share = sum(w is not None for w in words) / len(words)
+        behind = [w is not None for w in words[3:]]
+        return share >= 0.6 and (share == 1 or behind and sum(behind) / len(behind) >= 0.6 or row[3] in same)
+    often = {k for k, n in by(lambda row: [template(row)] if telling(row) else []).items() if n >= 5}
+    expected = {(t, at) for t, at, words, x in lines if telling((t, at, words, x)) and template((t, at, words, x)) in often}
+    got = line_templates.recurring_lines(spark.createDataFrame(list(enumerate(texts)), "key long, text string"))
+    assert {tuple(r) for r in got.collect()} == expected and 0 < len(expected) < len(lines)
 
 
 def test_classifier_on_held_out_texts(spark):
