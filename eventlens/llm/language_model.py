@@ -224,11 +224,12 @@ def add_longer_grams(model: Automaton, numbered: DataFrame, tokens: int, order:
 
 def read_numbers(numbers: Column, model: Automaton, session) -> Column:
     """Struct of counts and scores for a column of word numbers, without rare words' root probability."""
-    sent = session.sparkContext.broadcast(replace(model, words={}))
+    # Plain values, since a broadcast class would need this package on the executors.
+    sent = session.sparkContext.broadcast(vars(replace(model, words={})))
 
     @F.pandas_udf("n_tokens long, n_known long, base double, score double")
     def of_texts(texts: pd.Series) -> pd.DataFrame:
-        automaton, rows = sent.value, []
+        automaton, rows = Automaton(**sent.value), []
         root = np.array(automaton.root)
         for data in texts:
             ids = np.frombuffer(data, np.int32)
