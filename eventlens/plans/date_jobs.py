@@ -50,7 +50,9 @@ def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _daily(spark, tables_dir):
-    return dr.daily_device_events(valid_rows(tables.app_events(spark, tables_dir)))
+    """Daily events of the devices that have ranges."""
+    devices = range_validation(spark, tables_dir).where("status = 'ok' and device_id is not null").select("device_id")
+    return dr.daily_device_events(valid_rows(tables.app_events(spark, tables_dir)).join(devices, "device_id", "left_semi"))
 
 
 def device_activity_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
