@@ -31,6 +31,15 @@ from eventlens.sources.event_store import (QUARANTINE_PARTITIONS, STORE_PARTITIO
 
 LEDGER_COLUMNS = ["install_id", "device_id", "app", "timestamp"]
 LEDGER_SCHEMA = T.StructType([f for f in tables.INSTALLS.fields if f.name in LEDGER_COLUMNS])
+REGISTRY_SCHEMA = T.StructType([
+    T.StructField("device_id", T.StringType()),
+    T.StructField("app", T.StringType()),
+    T.StructField("first_install", T.TimestampType()),
+    T.StructField("last_install", T.TimestampType()),
+    T.StructField("install_date", T.DateType()),
+    T.StructField("installs", T.LongType()),
+])
+REGISTRY_BUCKETS = 16
 FIRST_SEEN_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("event_name", T.StringType()),
@@ -65,20 +74,27 @@ def read_store_version(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ install registry
 
 def merge_installs(spark: SparkSession, root: str, batch: DataFrame) -> None:
-    """Append a batch of install records to the registry's ledger at ``root``.
+    """Merge a batch of install records into the registry at ``root``.
 
-    Only the batch is written.  Records already there change nothing, because
-    the registry counts each install id once.
+    The registry holds one row per device and app, and a merge replaces the
+    rows of the batch's devices and apps.  They are counted from all stored
+    records, which tell repeated ones, so merging a batch again, or in another
+    order, changes nothing.
     """
     complete = F.lit(True)
     for name in LEDGER_COLUMNS:
         complete = complete & F.col(name).isNotNull()
-    snapshots.append(spark, root, batch.where(complete).select(*LEDGER_SCHEMA.names).distinct())
+    records, key = os.path.join(root, "records"), ["device_id", "app"]
+    batch = batch.where(complete).select(*LEDGER_SCHEMA.names).distinct()
+    snapshots.append(spark, records, batch)
+    touched = snapshots.read_current(spark, records, LEDGER_SCHEMA).join(batch.select(*key).distinct(), key, "left_semi")
+    snapshots.merge_buckets(spark, os.path.join(root, "registry"), act.install_registry(touched), REGISTRY_SCHEMA,
+                            lambda stored, new: stored.join(new.select(*key), key, "left_anti").unionByName(new), buckets=REGISTRY_BUCKETS)
 
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
-    """One row per device and app, from the ledger's records."""
-    return act.install_registry(snapshots.read_current(spark, root, LEDGER_SCHEMA))
+    """The stored registry, one row per device and app."""
+    return snapshots.read_buckets(spark, os.path.join(root, "registry"), REGISTRY_SCHEMA)
 
 
 def install_registry_merge(spark: SparkSession, tables_dir: str,

@@ -45,11 +45,23 @@ def current_activations(rows: DataFrame) -> DataFrame:
     return rows.groupBy("device_id").agg(best.alias("best")).select("device_id", "best.first_install", "best.activated_at")
 
 
+def _days_after(hours: int) -> int:
+    """How many days after a time's own may hold one that is ``hours`` later."""
+    return -(-hours // 24)
+
+
 def _first_use(installed: DataFrame, used: DataFrame, hours: int) -> DataFrame:
-    """``installed(device_id, first_install)`` with the earliest of ``used(device_id, timestamp)`` within ``hours``."""
-    uses = used.select(F.col("device_id").alias("user"), F.col("timestamp").alias("used_at"))
+    """``installed(device_id, first_install)`` with the earliest use (of ``USE_SCHEMA``) within ``hours``.
+
+    Joined by device and day, so that a busy device's uses are dealt over many
+    tasks and those of other days fall away.
+    """
+    day = utc_date("first_install")
+    days = installed.select("device_id", "first_install", F.explode(F.sequence(day, F.date_add(day, _days_after(hours)))).alias("day"))
+    uses = used.select(F.col("device_id").alias("user"), F.col("timestamp").alias("used_at"), "event_date")
     late = F.unix_micros("used_at") - F.unix_micros("first_install")
-    joined = installed.join(uses, (F.col("device_id") == F.col("user")) & late.between(0, hours * 3_600_000_000), "left")
+    joined = days.join(uses, (F.col("device_id") == F.col("user")) & (F.col("day") == F.col("event_date"))
+                       & late.between(0, hours * 3_600_000_000), "left")
     return joined.groupBy("device_id", "first_install").agg(F.min("used_at").alias("activated_at"))
 
 
@@ -65,7 +77,7 @@ def merge_activations(spark: SparkSession, root: str, installs: DataFrame, used:
                .where("known_install is null or first_install < known_install").select("device_id", "first_install").checkpoint())
     # At most one date per calendar day.
     dates = {r.day for r in earlier.select(utc_date("first_install").alias("day")).distinct().collect()}
-    days = sorted({day + dt.timedelta(days=i) for day in dates for i in range(hours // 24 + 2)})
+    days = sorted({day + dt.timedelta(days=i) for day in dates for i in range(_days_after(hours) + 1)})
     try:
         stored = spark.read.schema(USE_SCHEMA).parquet(uses_path).where(F.col("event_date").isin(days))
     except AnalysisException:
