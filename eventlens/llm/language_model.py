@@ -1,36 +1,43 @@
 """Log-probability of texts under an n-gram backoff automaton.
 
-The model learns from the texts' words and an end mark.  Word counts are
-exact and cover every word.  Frequent words and n-grams, those above a fixed
-share of all tokens, form the automaton: a state is a context, an arc reads
-a word with its smoothed log-probability, and a failure arc leads to the
-next shorter context at the price of its backoff weight.  Their number is
-bounded by the share, whatever the corpus, so the automaton is sent to the
-executors.  Rare words are read at the root, where their probability comes
-from a join with the full word counts.  Texts are split into words twice,
-for the word counts and to turn words into numbers; all else reads numbers.
+The model learns from the texts' words and an end mark, and keeps every
+n-gram of the training texts, however rare.  No machine holds the whole
+model.  Documents are packed into blocks of a bounded number of words.  Each
+block sends the hashes of its distinct n-grams, with its own counts of them,
+to the tasks that add up the counts of all blocks, and gets the totals back.
+They make up the part of the automaton that the block's texts can reach: a
+state is a context, an arc reads a word with its smoothed log-probability,
+and a failure arc leads to the next shorter context at the price of its
+backoff weight.
+
+A word ``w`` after a context ``h`` has the probability
+``(1 - b) * count(h w) / count(h) + b * p(w | shorter h)``, which adds up to one
+over all words.  The backoff weight ``b`` falls slowly as ``count(h)`` grows,
+like the share of new words after a context.  Each n-gram leaves a block
+once, so frequent words and repeated texts do not crowd one task.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import cut_lineage
 
 ADDED = 0.1
-DISCOUNT = 0.6
+BACKOFF = 0.85
+BACKOFF_FALL = 0.05
 ORDER = 3
-MIN_SHARE = 5e-7
-CONTEXT_SHARE = 1e-4
+BLOCK_WORDS = 1_000_000
 END = 0
-RARE = -1
+SPARE_BITS = 20
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -38,239 +45,227 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, n)`` over ``texts(text)``, for all words."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def packed(values: np.ndarray) -> bytes:
+    """Integers from 0 on, compressed; their high bytes lie together."""
+    return zstandard.compress(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    by_place = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(by_place.T).reshape(-1).view(np.uint64)
+
+
+class Grams(NamedTuple):
+    """The distinct n-grams of one length in a block.
+
+    ``at`` tells for each word of the block which n-gram ends there, -1 for
+    none.  ``context`` and ``suffix`` are the n-grams without their last and
+    their first word, among those one word shorter.
+    """
+
+    hashes: np.ndarray
+    at: np.ndarray
+    context: np.ndarray
+    suffix: np.ndarray
+
+
+def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A hash of two hashes, in this order."""
+    value = left * np.uint64(0x9E3779B97F4A7C15) + right
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ (value >> np.uint64(shift))) * np.uint64(factor)
+    return value ^ (value >> np.uint64(31))
+
+
+def block_grams(numbers: np.ndarray, words: np.ndarray, order: int) -> list[Grams]:
+    """n-grams of 1 to ``order`` words, from word numbers and the words' hashes.
+
+    An n-gram never reaches beyond the end mark before it.
+    """
+    none = np.zeros(0, np.int64)
+    found = [Grams(words, numbers, none, none)]
+    for _ in range(order - 1):
+        shorter = found[-1]
+        ends = np.flatnonzero((shorter.at[:-1] >= 0) & (numbers[:-1] != END)) + 1
+        keys, inverse = np.unique(shorter.at[ends - 1] * len(words) + numbers[ends], return_inverse=True)
+        at, suffix = np.full(len(numbers), -1), np.zeros(len(keys), np.int64)
+        at[ends] = inverse
+        suffix[inverse] = shorter.at[ends]
+        context = keys // len(words)
+        found.append(Grams(_mixed(shorter.hashes[context], words[keys % len(words)]), at, context, suffix))
+    return found
+
+
+def _blocks(docs: DataFrame, most_words: int) -> DataFrame:
+    """``docs(doc_id, held_out, text)`` packed into rows of about ``most_words`` words.
+
+    ``words`` holds the hashes of a block's distinct words, ``numbers`` which
+    of them stand in its texts, ``lengths`` the words of each text with its
+    end mark.
+    """
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, rows, texts, size = {b"": END}, [], [], 0
+
+        def block() -> pd.DataFrame:
+            doc_ids, held_out = map(list, zip(*rows))
+            lengths = np.array([len(t) for t in texts])
+            return pd.DataFrame({
+                "doc_ids": [doc_ids], "held_out": [held_out], "lengths": [lengths],
+                "n_words": [lengths.sum()], "n_trained": [lengths[~np.array(held_out)].sum()],
+                "words": [packed(np.array([xxhash.xxh64_intdigest(w) for w in number], np.uint64))],
+                "numbers": [packed(np.concatenate(texts))]})
+
         for batch in batches:
-            number: dict[bytes, int] = {}
-            found = [number.setdefault(w, len(number)) for t in batch["text"] for w in words_of(t)]
-            totals = np.bincount(np.array(found, np.int64), minlength=len(number))
-            yield pd.DataFrame({"word": [w.decode() for w in number], "n": totals})
-    return texts.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            for doc_id, held_out, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
+                rows.append((doc_id, held_out))
+                texts.append(np.array([*[number.setdefault(w, len(number)) for w in words_of(text)], END], np.uint32))
+                size += len(texts[-1])
+                if size >= most_words:
+                    yield block()
+                    number, rows, texts, size = {b"": END}, [], [], 0
+        if rows:
+            yield block()
+
+    return docs.select("doc_id", "held_out", "text").mapInPandas(
+        pack, "doc_ids array<string>, held_out array<boolean>, lengths array<long>, n_words long, n_trained long, "
+              "words binary, numbers binary").withColumn("block", F.monotonically_increasing_id())
+
+
+def _asked(blocks: DataFrame, order: int, bits: int, part_bits: int) -> DataFrame:
+    """Each block's distinct n-grams and its training texts' counts of them, by part of the hash range."""
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                numbers = unpacked(row.numbers).astype(np.int64)
+                trained = np.repeat(~np.array(row.held_out, bool), row.lengths)
+                for length, grams in enumerate(block_grams(numbers, unpacked(row.words), order), 1):
+                    width = 64 if length == 1 else bits
+                    by_hash = np.argsort(grams.hashes)
+                    hashes = grams.hashes[by_hash] >> np.uint64(64 - width)
+                    n = np.bincount(grams.at[trained & (grams.at >= 0)], minlength=len(hashes))[by_hash]
+                    starts = np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(width - part_bits)
+                    cuts = [0, *np.searchsorted(hashes, starts).tolist(), len(hashes)]
+                    yield pd.DataFrame([
+                        (row.block, length, part, packed(np.diff(hashes[a:b], prepend=np.uint64(0))), packed(n[a:b]))
+                        for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b],
+                        columns=["block", "length", "part", "steps", "n"])
+    return blocks.select("block", "held_out", "lengths", "words", "numbers").mapInPandas(
+        ask, "block long, length int, part int, steps binary, n binary")
+
+
+def _totals(asked: DataFrame) -> DataFrame:
+    """The corpus counts of the n-grams that each block asked for, in its order.
+
+    ``kinds`` adds up to the number of distinct n-grams in training texts.
+    """
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        hashes = [np.cumsum(unpacked(s), dtype=np.uint64) for s in group["steps"]]
+        found, inverse = np.unique(np.concatenate(hashes), return_inverse=True)
+        n = np.bincount(inverse, np.concatenate([unpacked(n) for n in group["n"]]), len(found)).astype(np.int64)
+        cuts = np.cumsum([len(h) for h in hashes])[:-1]
+        return group[["block", "length", "part"]].assign(
+            totals=[packed(n[i]) for i in np.split(inverse, cuts)],
+            kinds=[np.count_nonzero(n), *[0] * (len(group) - 1)])
+    return asked.groupBy("length", "part").applyInPandas(
+        add, "block long, length int, part int, totals binary, kinds long")
+
+
+def backoff_weight(count: np.ndarray) -> np.ndarray:
+    """The part of the probability after a context that shorter contexts decide."""
+    return BACKOFF * np.maximum(count, 1) ** -BACKOFF_FALL
 
 
-@dataclass
 class Automaton:
-    """States are numbers, 0 the root; an arc's key is ``state * len(words) + word``.
+    """The states and arcs that a block's texts can reach.
 
-    ``contexts`` holds per context length the sorted keys of arcs that lead
-    into a context of that length, and the state they lead to.  ``opened``
-    counts the occurrences of the longest contexts.
+    State 0 is the root.  Each n-gram seen in training has a number, for the
+    arc that reads its last word and, if it is shorter than ``order``, for
+    the state that it leads to.
     """
 
-    words: dict[bytes, int]
-    root: list[float]
-    contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    arcs: dict[int, int] = field(default_factory=dict)
-    log_p: list[float] = field(default_factory=list)
-    target: list[int] = field(default_factory=list)
-    failure: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    to_root: list[float] = field(default_factory=lambda: [0.0])
-    opened: dict[int, int] = field(default_factory=dict)
-
-    def step(self, state: int, word: int) -> tuple[float, int]:
-        """Log-probability of a word in a state, and the next state."""
-        total, key = 0.0, state * len(self.root) + word
-        arc = self.arcs.get(key)
-        while arc is None:
-            total += self.backoff[state]
-            state = self.failure[state]
-            arc = self.arcs.get(state * len(self.root) + word)
-        return total + self.log_p[arc], self.target[arc]
-
-    def read(self, numbers: list[int]) -> float:
-        """Log-probability of a text's word numbers, in one pass from left to right.
-
-        Leaves out the root probability of rare words.
-        """
-        size, arcs, log_p, target = len(self.root), self.arcs, self.log_p, self.target
+    def __init__(self, levels: list[Grams], counts: list[np.ndarray], tokens: int, kinds: int):
+        p = (counts[0] + ADDED) / (tokens + ADDED * (kinds + 1))
+        first, words = 1, len(p)
+        log_p, backoff = [np.zeros(1), np.log10(p)], [np.zeros(1), np.log10(backoff_weight(counts[0]))]
+        target = [np.zeros(1, np.int64), np.where((counts[0] > 0) & (len(levels) > 1), np.arange(words) + first, 0)]
+        failure, length = [np.zeros(1 + words, np.int64)], [np.zeros(1, np.int64), np.ones(words, np.int64)]
+        self.arcs = [levels[0].at + first]
+        for size, (grams, n, contexts) in enumerate(zip(levels[1:], counts[1:], counts), 2):
+            shorter, first = first, first + len(contexts)
+            total = contexts[grams.context]
+            weight = backoff_weight(total)
+            p = (1 - weight) * n / np.maximum(total, 1) + weight * p[grams.suffix]
+            own = np.arange(len(n)) + first
+            log_p.append(np.log10(p))
+            backoff.append(np.log10(backoff_weight(n)))
+            failure.append(grams.suffix + shorter)
+            target.append(own if size < len(levels) else failure[-1])
+            length.append(np.full(len(n), size))
+            seen = np.append(n > 0, False)[grams.at]
+            self.arcs.append(np.where(seen, grams.at + first, -1))
+        self.log_p, self.backoff, self.failure, self.target, self.length = (
+            np.concatenate(part).tolist() for part in (log_p, backoff, failure, target, length))
+
+    def read(self, start: int, end: int) -> float:
+        """Log-probability of the text between two places of the block, in one pass from left to right."""
         score, state = 0.0, 0
-        for word in numbers:
-            if word < 0:
-                score += self.to_root[state]
-                state = 0
-                continue
-            arc = arcs.get(state * size + word) if state else word
-            while arc is None:
+        for arcs in zip(*[a[start:end].tolist() for a in self.arcs]):
+            arc = arcs[self.length[state]]
+            while arc < 0:
                 score += self.backoff[state]
                 state = self.failure[state]
-                arc = arcs.get(state * size + word)
-            score += log_p[arc]
-            state = target[arc]
+                arc = arcs[self.length[state]]
+            score += self.log_p[arc]
+            state = self.target[arc]
         return score
 
 
-def number_words(text: Column, model: Automaton, session) -> Column:
-    """Struct of a text's word numbers with the end mark, and its rare words.
-
-    ``numbers`` holds 32-bit integers, ``RARE`` for words that the automaton
-    lacks; ``rare`` joins these by spaces.
-    """
-    sent = session.sparkContext.broadcast(model.words)
-
-    @F.pandas_udf("numbers binary, rare string")
-    def of_texts(texts: pd.Series) -> pd.DataFrame:
-        number, rows = sent.value.get, []
-        for text in texts:
-            words = words_of(text)
-            numbers = np.array([*[number(w, RARE) for w in words], END], np.int32)
-            rare = b" ".join([words[i] for i in np.flatnonzero(numbers == RARE).tolist()])
-            rows.append((numbers.tobytes(), rare.decode()))
-        return pd.DataFrame(rows, columns=["numbers", "rare"])
-    return of_texts(text)
-
-
-def _context_states(size: int, contexts: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray) -> np.ndarray:
-    """State of the longest counted contexts that end at each word; -1 where there is none."""
-    state = np.zeros(len(ids), np.int64)
-    for level, (keys, states) in enumerate(contexts):
-        if level:
-            state = np.concatenate(([-1], state[:-1]))
-        wanted = np.where((state >= 0) & (ids >= 0), state * size + ids, -1)
-        at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-        state = np.where(keys[at] == wanted, states[at], -1) if len(keys) else np.full(len(ids), -1)
-    return state
-
-
-def _next_counts(numbered: DataFrame, model: Automaton, least: int) -> pd.DataFrame:
-    """``(key, n)`` of the n-grams one word longer than the model's contexts, from ``least`` on."""
-    sent = numbered.sparkSession.sparkContext.broadcast((len(model.root), model.contexts))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size, contexts = sent.value
-        for batch in batches:
-            ids = np.frombuffer(b"".join(batch["numbers"]), np.int32).astype(np.int64)
-            state = _context_states(size, contexts, ids)[:-1]
-            keys = (state * size + ids[1:])[(state >= 0) & (ids[1:] >= 0)]
-            found, n = np.unique(keys, return_counts=True)
-            yield pd.DataFrame({"key": found, "n": n})
-    counted = numbered.select("numbers").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") >= least).toPandas().sort_values("key", ignore_index=True)
-
-
-def _add_level(model: Automaton, counts: pd.DataFrame, least: int) -> None:
-    """Add the arcs of one n-gram length, and the contexts they open."""
-    size, context_counts = len(model.root), model.opened
-    states, words = (counts["key"] // size).tolist(), (counts["key"] % size).tolist()
-    left = dict.fromkeys(context_counts, 0.0)
-    for state, n in zip(states, counts["n"].tolist()):
-        left[state] += (n - DISCOUNT) / context_counts[state]
-    for state, taken in left.items():
-        model.backoff[state] = math.log10(max(1.0 - taken, 1e-12))
-        model.to_root[state] = model.backoff[state] + model.to_root[model.failure[state]]
-    opened, keys, targets, new = {}, [], [], []
-    for key, state, word, n in zip(counts["key"].tolist(), states, words, counts["n"].tolist()):
-        shorter, after = model.step(model.failure[state], word)
-        p = (n - DISCOUNT) / context_counts[state] + 10 ** (model.backoff[state] + shorter)
-        if n >= least and word != END:
-            model.failure.append(after)
-            model.backoff.append(0.0)
-            model.to_root.append(model.to_root[after])
-            after = len(model.failure) - 1
-            opened[after] = n
-            keys.append(key)
-            targets.append(after)
-        new.append((key, math.log10(p), after))
-    for key, log_p, after in new:
-        model.arcs[key] = len(model.log_p)
-        model.log_p.append(log_p)
-        model.target.append(after)
-    model.contexts.append((np.array(keys, np.int64), np.array(targets, np.int64)))
-    model.opened = opened
-
-
-def _least(share: float, tokens: int) -> int:
-    return max(2, math.ceil(share * tokens))
-
-
-def word_automaton(counts: DataFrame, tokens: int, kinds: int, endings: int, min_share: float = MIN_SHARE,
-                   context_share: float = CONTEXT_SHARE) -> Automaton:
-    """The automaton of single words, from ``counts(word, n)``.
-
-    Words enter with at least ``min_share`` of all ``tokens``, so there are at
-    most ``1 / min_share``; contexts need ``context_share``.  ``kinds`` counts
-    distinct tokens, ``endings`` texts.
-    """
-    frequent = counts.where(F.col("n") >= _least(min_share, tokens)).orderBy("word").toPandas()
-    numbers = np.concatenate(([endings], frequent["n"].to_numpy(np.int64)))
-    root = np.log10((numbers + ADDED) / (tokens + ADDED * (kinds + 1))).tolist()
-    model = Automaton({w.encode(): i for i, w in enumerate(frequent["word"], 1)}, root)
-    model.arcs = {i: i for i in range(len(root))}
-    model.log_p, model.target = list(root), [0] * len(root)
-    for word in np.flatnonzero(numbers >= _least(context_share, tokens)).tolist():
-        if word != END:
-            model.failure.append(0)
-            model.backoff.append(0.0)
-            model.to_root.append(0.0)
-            model.target[word] = len(model.failure) - 1
-            model.opened[model.target[word]] = int(numbers[word])
-    keys = np.array([w for w in range(len(root)) if model.target[w]], np.int64)
-    model.contexts.append((keys, np.array([model.target[w] for w in keys.tolist()], np.int64)))
-    return model
-
-
-def add_longer_grams(model: Automaton, numbered: DataFrame, tokens: int, order: int = ORDER,
-                     min_share: float = MIN_SHARE, context_share: float = CONTEXT_SHARE) -> None:
-    """Extend a word automaton by the n-grams of ``numbered(numbers)``, up to ``order`` words.
-
-    The shares bound n-grams of each length as they bound words.
-    """
-    for _ in range(order - 1):
-        if not model.opened:
-            break
-        _add_level(model, _next_counts(numbered, model, _least(min_share, tokens)), _least(context_share, tokens))
-
-
-def read_numbers(numbers: Column, model: Automaton, session) -> Column:
-    """Struct of counts and scores for a column of word numbers, without rare words' root probability."""
-    # Plain values, since a broadcast class would need this package on the executors.
-    sent = session.sparkContext.broadcast(vars(replace(model, words={})))
-
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double")
-    def of_texts(texts: pd.Series) -> pd.DataFrame:
-        automaton, rows = Automaton(**sent.value), []
-        root = np.array(automaton.root)
-        for data in texts:
-            ids = np.frombuffer(data, np.int32)
-            known = ids[ids != RARE]
-            rows.append((len(ids), len(known), root[known].sum(), automaton.read(ids.tolist())))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "score"])
-    return of_texts(numbers)
-
-
-def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, min_share: float = MIN_SHARE,
-                context_share: float = CONTEXT_SHARE) -> DataFrame:
+def _block_scores(row: NamedTuple, totals: Iterable[np.ndarray], order: int, tokens: int, kinds: int) -> pd.DataFrame:
+    """Scores of a block's documents, from the totals per n-gram length in the order of the hashes."""
+    numbers = unpacked(row.numbers).astype(np.int64)
+    levels, counts = block_grams(numbers, unpacked(row.words), order), []
+    for grams, total in zip(levels, totals):
+        counts.append(np.zeros(len(grams.hashes), np.int64))
+        counts[-1][np.argsort(grams.hashes)] = total
+    model = Automaton(levels, counts, tokens, kinds)
+    ends = np.cumsum(row.lengths)
+    starts = ends - row.lengths
+    return pd.DataFrame({
+        "doc_id": row.doc_ids, "held_out": row.held_out, "n_tokens": row.lengths,
+        "n_known": np.add.reduceat((counts[0] > 0)[numbers].astype(np.int64), starts), "train_tokens": tokens,
+        "base_score": np.add.reduceat(np.array(model.log_p)[numbers + 1], starts),
+        "score": [model.read(a, b) for a, b in zip(starts.tolist(), ends.tolist())]})
+
+
+def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Train on the rows of ``docs(doc_id, text)`` that are not ``held_out``; score all.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``; the scores are base-10 log-probabilities of the whole text and
     its end, by word frequency alone and by the automaton.  NULL counts as
-    the empty text, which is one end mark.
+    the empty text, which is one end mark.  Repeated rows count and are
+    scored each time; an empty table gives an empty result.  A text longer
+    than ``block_words`` fills a block of its own.
+
+    Hashes of n-grams grow with the corpus, so that about one n-gram in a
+    million at most shares its hash; words always have 64 bits.
     """
-    session = docs.sparkSession
-    marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = marked.where("not held_out")
-    endings = training.count()
-    counts = cut_lineage(word_counts(training))
-    words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, kinds = words + endings, kinds + (endings > 0)
-    model = word_automaton(counts, tokens, kinds, endings, min_share, context_share)
-    numbered = cut_lineage(marked.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"),
-                                         number_words(F.col("text"), model, session).alias("w"))
-                           .select("doc_id", "held_out", "row", "w.*"))
-    add_longer_grams(model, numbered.where("not held_out"), tokens, order, min_share, context_share)
-
-    whole = tokens + ADDED * (kinds + 1)
-    n = F.coalesce("n", F.lit(0))
-    rare = (numbered.where("rare <> ''").select("row", F.explode(F.split("rare", " ")).alias("word"))
-            .join(counts, "word", "left")
-            .select("row", F.log10((n + F.lit(ADDED)) / F.lit(whole)).alias("log_p"), (n > 0).cast("long").alias("known"))
-            .groupBy("row").agg(F.sum("log_p").alias("log_p"), F.sum("known").alias("known")))
-    parts = numbered.select("doc_id", "held_out", "row", read_numbers(F.col("numbers"), model, session).alias("m"))
-    log_p = F.coalesce("log_p", F.lit(0.0))
-    return parts.select("doc_id", "held_out", "row", "m.*").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.when(F.lit(endings > 0), F.col("n_known")).otherwise(0) + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + log_p).alias("base_score"), (F.col("score") + log_p).alias("score"))
+    marked = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text",
+                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    blocks = cut_lineage(_blocks(marked, block_words))
+    words, tokens = (n or 0 for n in blocks.agg(F.sum("n_words"), F.sum("n_trained")).first())
+    part_bits = (words // block_words).bit_length()
+    asked = _asked(blocks, order, min(64, words.bit_length() + SPARE_BITS), part_bits)
+    totals = cut_lineage(_totals(asked))
+    kinds = totals.where("length = 1").agg(F.sum("kinds")).first()[0] or 0
+
+    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        answers = answers.sort_values(["length", "part"])
+        by_length = [np.concatenate([np.zeros(0, np.uint64), *map(unpacked, answers["totals"][answers["length"] == n])])
+                     for n in range(1, order + 1)]
+        return _block_scores(next(block.itertuples()), by_length, order, tokens, kinds)
+
+    scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(
+        score, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+               "base_score double, score double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

@@ -5,6 +5,8 @@ cases: NULL and empty texts, a very long one, repeated rows, ties and an
 extra column named like a result.
 """
 
+import collections
+import math
 import random
 import re
 import zlib
@@ -206,25 +208,58 @@ def test_repetition_is_judged_by_its_group(spark, docs):
     assert not any(verdicts[i].base_failed or verdicts[i].kept for i in (901, 902))
 
 
-def test_automaton_probabilities_sum_to_one_and_beat_word_frequency(spark):
+def plain_model(texts, order):
+    """Probability of a word after the words before it, by the smoothing rule, from plain counts."""
+    counts = collections.Counter()
+    for text in texts:
+        words = [*(text or "").lower().split(), None]
+        counts.update(tuple(words[i:i + n]) for n in range(1, order + 1) for i in range(len(words) - n + 1))
+    singles = [n for gram, n in counts.items() if len(gram) == 1]
+
+    def probability(before, word):
+        if not before:
+            return (counts[(word,)] + 0.1) / (sum(singles) + 0.1 * (len(singles) + 1))
+        shorter = probability(before[1:], word)
+        if not counts[before]:
+            return shorter
+        weight = language_model.BACKOFF * counts[before] ** -language_model.BACKOFF_FALL
+        return (1 - weight) * counts[(*before, word)] / counts[before] + weight * shorter
+    return probability, [gram[0] for gram in counts if len(gram) == 1]
+
+
+@pytest.mark.parametrize(("order", "block_words"), [(3, 50), (3, 1_000_000), (2, 1000), (1, 1000), (4, 300)])
+def test_text_scores_equal_a_plain_backoff_model(spark, docs, rows, order, block_words):
     rng = random.Random(1)
-    texts = [(i, " ".join(rng.choice(("red fox runs", "old dog sleeps", "big cat eats")) for _ in range(20))) for i in range(60)]
-    docs = spark.createDataFrame([*texts, (98, None), (99, "unseen words")], "doc_id long, text string")
-    scored = {r.doc_id: r for r in language_model.score_texts(docs, docs["doc_id"] >= 50).collect()}
-    assert all(scored[i].score > scored[i].base_score for i in range(50, 60))
-    assert scored[98].n_tokens == 1 and scored[99].n_known == 1
-    tokens = 50 * 61
-    assert scored[0].train_tokens == tokens and scored[99].base_score < scored[98].base_score
-
-    train = docs.where("doc_id < 50")
-    model = language_model.word_automaton(cut_lineage(language_model.word_counts(train)), tokens, 10, 50)
-    numbered = train.select(language_model.number_words(train["text"], model, spark).alias("w")).select("w.*")
-    language_model.add_longer_grams(model, numbered, tokens)
-    assert len(model.contexts) == language_model.ORDER
-    unseen = 0.1 / (tokens + 1.1)
-    for state in range(len(model.failure)):
-        total = sum(10 ** model.step(state, w)[0] for w in range(len(model.root)))
-        assert total + 10 ** model.to_root[state] * unseen == pytest.approx(1.0, abs=1e-6)
+    phrases = [(400 + i, " ".join(rng.choice(("Red fox runs", "old dog sleeps", "red fox eats")) for _ in range(20)),
+                None, None, None) for i in range(30)]
+    every = [r for r in [*rows, *phrases] if r[0] is not None and r[0] != 303]
+    table = spark.createDataFrame(every, SCHEMA).repartition(3)
+    got = language_model.score_texts(table, table["doc_id"] % 5 == 0, order, block_words).collect()
+    assert sorted(r.doc_id for r in got) == sorted(r[0] for r in every)
+    training = [r[1] for r in every if r[0] % 5]
+    probability, known = plain_model(training, order)
+    texts = {r[0]: r[1] for r in every}
+    for r in got:
+        words = (*(texts[r.doc_id] or "").lower().split(), None)
+        score = sum(math.log10(probability(words[max(i - order + 1, 0):i], w)) for i, w in enumerate(words))
+        base = sum(math.log10(probability((), w)) for w in words)
+        assert (r.score, r.base_score) == (pytest.approx(score), pytest.approx(base))
+        assert (r.n_tokens, r.n_known) == (len(words), sum(w in set(known) for w in words))
+        assert r.held_out == (r.doc_id % 5 == 0)
+    assert {r.train_tokens for r in got} == {sum(len((t or "").split()) + 1 for t in training)}
+
+
+def test_probabilities_after_a_context_add_up_to_one():
+    probability, known = plain_model(["a b a c", "a b b", "c a b"], 3)
+    for before in ((), ("a",), ("a", "b"), ("b", "b")):
+        assert sum(probability(before, w) for w in [*known, "unseen"]) == pytest.approx(1.0)
+
+
+def test_text_scores_take_odd_rows(spark, docs, no_docs, rows):
+    assert language_model.score_texts(no_docs, no_docs["doc_id"] == 1).count() == 0
+    assert language_model.score_texts(docs, docs["doc_id"] >= 0).count() == len(rows)
+    got = language_model.score_texts(docs, docs["doc_id"] == 300).where("doc_id is null or doc_id in (300, 303)").collect()
+    assert {r.doc_id: r.n_tokens for r in got} == {None: 4, 300: 1, 303: 20_001}
 
 
 def test_recurring_templates_are_dropped(spark, no_docs):
