@@ -35,7 +35,8 @@ ADDED = 0.1
 BACKOFF = 0.85
 BACKOFF_FALL = 0.05
 ORDER = 3
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 2_000_000
+PART_WORDS = 1_000_000
 END = 0
 SPARE_BITS = 20
 
@@ -82,17 +83,17 @@ def block_grams(numbers: np.ndarray, words: np.ndarray, order: int) -> list[Gram
 
     An n-gram never reaches beyond the end mark before it.
     """
-    none = np.zeros(0, np.int64)
+    none = np.zeros(0, np.int32)
     found = [Grams(words, numbers, none, none)]
     for _ in range(order - 1):
         shorter = found[-1]
         ends = np.flatnonzero((shorter.at[:-1] >= 0) & (numbers[:-1] != END)) + 1
-        keys, inverse = np.unique(shorter.at[ends - 1] * len(words) + numbers[ends], return_inverse=True)
-        at, suffix = np.full(len(numbers), -1), np.zeros(len(keys), np.int64)
+        keys, inverse = np.unique(shorter.at[ends - 1].astype(np.int64) * len(words) + numbers[ends], return_inverse=True)
+        at, suffix = np.full(len(numbers), -1, np.int32), np.zeros(len(keys), np.int32)
         at[ends] = inverse
         suffix[inverse] = shorter.at[ends]
-        context = keys // len(words)
-        found.append(Grams(_mixed(shorter.hashes[context], words[keys % len(words)]), at, context, suffix))
+        context, last = np.divmod(keys, len(words))
+        found.append(Grams(_mixed(shorter.hashes[context], words[last]), at, context.astype(np.int32), suffix))
     return found
 
 
@@ -109,11 +110,17 @@ def _blocks(docs: DataFrame, most_words: int) -> DataFrame:
         def block() -> pd.DataFrame:
             doc_ids, held_out = map(list, zip(*rows))
             lengths = np.array([len(t) for t in texts])
+            numbers = np.concatenate(texts)
+            # Small numbers for frequent words, which compress better; the end mark stays first.
+            uses = np.bincount(numbers, minlength=len(number))
+            uses[END] = len(numbers) + 1
+            by_use = np.argsort(-uses)
+            place = np.argsort(by_use)
+            hashes = np.array([xxhash.xxh64_intdigest(w) for w in number], np.uint64)
             return pd.DataFrame({
                 "doc_ids": [doc_ids], "held_out": [held_out], "lengths": [lengths],
                 "n_words": [lengths.sum()], "n_trained": [lengths[~np.array(held_out)].sum()],
-                "words": [packed(np.array([xxhash.xxh64_intdigest(w) for w in number], np.uint64))],
-                "numbers": [packed(np.concatenate(texts))]})
+                "words": [packed(hashes[by_use])], "numbers": [packed(place[numbers])]})
 
         for batch in batches:
             for doc_id, held_out, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
@@ -131,19 +138,23 @@ def _blocks(docs: DataFrame, most_words: int) -> DataFrame:
               "words binary, numbers binary").withColumn("block", F.monotonically_increasing_id())
 
 
-def _asked(blocks: DataFrame, order: int, bits: int, part_bits: int) -> DataFrame:
-    """Each block's distinct n-grams and its training texts' counts of them, by part of the hash range."""
+def _asked(blocks: DataFrame, lengths: range, bits: int, part_bits: int) -> DataFrame:
+    """Each block's distinct n-grams of some lengths and its training texts' counts of them.
+
+    They come by part of the range of hashes, which are ``bits`` wide.
+    """
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                numbers = unpacked(row.numbers).astype(np.int64)
+                numbers = unpacked(row.numbers).astype(np.int32)
                 trained = np.repeat(~np.array(row.held_out, bool), row.lengths)
-                for length, grams in enumerate(block_grams(numbers, unpacked(row.words), order), 1):
-                    width = 64 if length == 1 else bits
+                found = block_grams(numbers, unpacked(row.words), lengths.stop - 1)
+                for length in lengths:
+                    grams = found[length - 1]
                     by_hash = np.argsort(grams.hashes)
-                    hashes = grams.hashes[by_hash] >> np.uint64(64 - width)
+                    hashes = grams.hashes[by_hash] >> np.uint64(64 - bits)
                     n = np.bincount(grams.at[trained & (grams.at >= 0)], minlength=len(hashes))[by_hash]
-                    starts = np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(width - part_bits)
+                    starts = np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(bits - part_bits)
                     cuts = [0, *np.searchsorted(hashes, starts).tolist(), len(hashes)]
                     yield pd.DataFrame([
                         (row.block, length, part, packed(np.diff(hashes[a:b], prepend=np.uint64(0))), packed(n[a:b]))
@@ -184,27 +195,30 @@ class Automaton:
     """
 
     def __init__(self, levels: list[Grams], counts: list[np.ndarray], tokens: int, kinds: int):
-        p = (counts[0] + ADDED) / (tokens + ADDED * (kinds + 1))
-        first, words = 1, len(p)
-        log_p, backoff = [np.zeros(1), np.log10(p)], [np.zeros(1), np.log10(backoff_weight(counts[0]))]
-        target = [np.zeros(1, np.int64), np.where((counts[0] > 0) & (len(levels) > 1), np.arange(words) + first, 0)]
-        failure, length = [np.zeros(1 + words, np.int64)], [np.zeros(1, np.int64), np.ones(words, np.int64)]
-        self.arcs = [levels[0].at + first]
-        for size, (grams, n, contexts) in enumerate(zip(levels[1:], counts[1:], counts), 2):
-            shorter, first = first, first + len(contexts)
-            total = contexts[grams.context]
-            weight = backoff_weight(total)
-            p = (1 - weight) * n / np.maximum(total, 1) + weight * p[grams.suffix]
-            own = np.arange(len(n)) + first
-            log_p.append(np.log10(p))
-            backoff.append(np.log10(backoff_weight(n)))
-            failure.append(grams.suffix + shorter)
-            target.append(own if size < len(levels) else failure[-1])
-            length.append(np.full(len(n), size))
-            seen = np.append(n > 0, False)[grams.at]
-            self.arcs.append(np.where(seen, grams.at + first, -1))
-        self.log_p, self.backoff, self.failure, self.target, self.length = (
-            np.concatenate(part).tolist() for part in (log_p, backoff, failure, target, length))
+        first = np.cumsum([1, *map(len, counts)]).tolist()
+        states = first[-2]
+        log_p, target = np.zeros(first[-1]), np.zeros(first[-1], np.int32)
+        backoff, failure, length = np.zeros(states), np.zeros(states, np.int32), np.zeros(states, np.int8)
+        p, self.arcs = (counts[0] + ADDED) / (tokens + ADDED * (kinds + 1)), []
+        for size, (grams, n) in enumerate(zip(levels, counts), 1):
+            own, shorter = slice(first[size - 1], first[size]), 0
+            if size > 1:
+                total = counts[size - 2][grams.context]
+                weight = backoff_weight(total)
+                p = (1 - weight) * n / np.maximum(total, 1) + weight * p[grams.suffix]
+                shorter = grams.suffix + first[size - 2]
+            log_p[own] = np.log10(p)
+            if size < len(levels):
+                target[own] = np.where(n > 0, np.arange(own.start, own.stop), 0)
+                backoff[own], failure[own], length[own] = np.log10(backoff_weight(n)), shorter, size
+            else:
+                target[own] = shorter
+            # The root reads every word; a longer context reads only what training has seen after it.
+            seen = np.append(n > 0, False)[grams.at] | (size == 1)
+            self.arcs.append(np.where(seen, grams.at + np.int32(own.start), np.int32(-1)))
+        # Views give plain numbers one at a time, at an eighth of the memory of lists.
+        self.log_p, self.target, self.backoff, self.failure, self.length = map(
+            memoryview, (log_p, target, backoff, failure, length))
 
     def read(self, start: int, end: int) -> float:
         """Log-probability of the text between two places of the block, in one pass from left to right."""
@@ -222,7 +236,7 @@ class Automaton:
 
 def _block_scores(row: NamedTuple, totals: Iterable[np.ndarray], order: int, tokens: int, kinds: int) -> pd.DataFrame:
     """Scores of a block's documents, from the totals per n-gram length in the order of the hashes."""
-    numbers = unpacked(row.numbers).astype(np.int64)
+    numbers = unpacked(row.numbers).astype(np.int32)
     levels, counts = block_grams(numbers, unpacked(row.words), order), []
     for grams, total in zip(levels, totals):
         counts.append(np.zeros(len(grams.hashes), np.int64))
@@ -233,7 +247,7 @@ def _block_scores(row: NamedTuple, totals: Iterable[np.ndarray], order: int, tok
     return pd.DataFrame({
         "doc_id": row.doc_ids, "held_out": row.held_out, "n_tokens": row.lengths,
         "n_known": np.add.reduceat((counts[0] > 0)[numbers].astype(np.int64), starts), "train_tokens": tokens,
-        "base_score": np.add.reduceat(np.array(model.log_p)[numbers + 1], starts),
+        "base_score": np.add.reduceat(np.asarray(model.log_p)[numbers + 1], starts),
         "score": [model.read(a, b) for a, b in zip(starts.tolist(), ends.tolist())]})
 
 
@@ -254,10 +268,11 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, block_wor
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = cut_lineage(_blocks(marked, block_words))
     words, tokens = (n or 0 for n in blocks.agg(F.sum("n_words"), F.sum("n_trained")).first())
-    part_bits = (words // block_words).bit_length()
-    asked = _asked(blocks, order, min(64, words.bit_length() + SPARE_BITS), part_bits)
-    totals = cut_lineage(_totals(asked))
-    kinds = totals.where("length = 1").agg(F.sum("kinds")).first()[0] or 0
+    part_bits = (words // PART_WORDS).bit_length()
+    word_totals = cut_lineage(_totals(_asked(blocks, range(1, 2), 64, part_bits)))
+    kinds = word_totals.agg(F.sum("kinds")).first()[0] or 0
+    bits = min(64, words.bit_length() + SPARE_BITS)
+    totals = word_totals.union(_totals(_asked(blocks, range(2, order + 1), bits, part_bits))) if order > 1 else word_totals
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values(["length", "part"])
