@@ -6,7 +6,7 @@ arguments of the function override its default parameters.
 
 from __future__ import annotations
 
-from eventlens.plans import (activity_jobs, date_jobs, experiment_jobs, funnel_jobs,
+from eventlens.plans import (activity_jobs, date_jobs, driver_jobs, experiment_jobs, funnel_jobs,
                              growth_jobs, retention_jobs, saved_jobs, store_jobs, study_jobs)
 from eventlens.streaming import install_activation, live_sessions
 from eventlens.streaming import jobs as stream_jobs
@@ -105,6 +105,9 @@ QUERIES = {
     "experiment_daily_monitor": study_jobs.experiment_daily_monitor,
     "events_in_ranges": study_jobs.events_in_ranges,
     "reach_by_segment": study_jobs.reach_by_segment,
+    "event_volume_alerts": driver_jobs.event_volume_alerts,
+    "retention_drivers": driver_jobs.retention_drivers,
+    "purchase_attribution": driver_jobs.purchase_attribution,
     "stream_install_activation": install_activation.stream_install_activation,
     "stream_live_sessions": live_sessions.stream_live_sessions,
 }
