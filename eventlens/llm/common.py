@@ -11,6 +11,7 @@ from eventlens.session import shared_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
 SMALL_TABLE_ROWS = 200_000
+SMALL_TABLE_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,14 +24,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
     """A narrow, already computed table as the small side of a join.
 
-    Up to ``max_rows`` rows it is broadcast; beyond that it is returned as it
-    is, and Spark shuffles both sides and splits skewed keys.
+    It is broadcast if it has up to ``max_rows`` rows and their values, written
+    as JSON, take up to ``max_bytes``.  Beyond that it is spread anew, so that
+    the join starts from fresh shuffles and Spark can split skewed keys.
     """
-    few = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if few else df
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    rows, used = df.limit(max_rows + 1).agg(F.count("*"), F.sum(size.cast("long"))).first()
+    return F.broadcast(df) if rows <= max_rows and (used or 0) <= max_bytes else df.hint("rebalance")
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -266,8 +266,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int)
         "doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"),
         fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     rows = signed.groupBy("fingerprint", "doc_id", "key").agg(F.count("*").alias("copies"))
-    parts = rows.join(group_fingerprints(signed, max_distance), "fingerprint")
-    best = parts.groupBy("part").agg(F.min(own).alias("best"))
+    parts = cut_lineage(rows.join(group_fingerprints(signed, max_distance), "fingerprint"))
+    best = small_side(cut_lineage(
+        parts.groupBy("part").agg(F.min(own).alias("best"), F.sum("copies").alias("members"))
+        .where("members > 1").drop("members")))
     judged = cut_lineage(parts.join(best, "part").select(
         "key", (own != F.col("best")).alias("drop"), (F.col("copies") > 1).alias("repeated"))
         .where("drop or repeated"))

@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import cut_lineage, fresh_name, small_side, text_key
-from eventlens.llm.running_totals import hash_bucket, total_before
+from eventlens.llm.running_totals import hash_bucket, places, total_before
 
 STEPS = 1024
+# A step's points are ordered in at least this many parts, and in more if there
+# are over this many points per part.
+STEP_PARTS = 256
+PART_POINTS = 1 << 20
 DIMENSIONS = ("source_at", "lang_at", "length_at")
 
 
@@ -23,10 +27,12 @@ def text_bytes(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
-def _place_of_name(name: Column) -> Column:
-    """A number that orders strings by their first seven bytes."""
-    head = F.rpad(F.hex(F.substring(F.encode(F.coalesce(name, F.lit("")), "utf-8"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+def _with_places(meta: DataFrame) -> DataFrame:
+    """``meta`` with each source's and language's place in order; NULL counts as the empty name."""
+    for name in ("source", "lang"):
+        known = small_side(cut_lineage(places(meta, name, f"{name}_at")))
+        meta = meta.join(known, name).withColumn(f"{name}_at", F.col(f"{name}_at").cast("double")).drop(name)
+    return meta
 
 
 def _cut_heavy(docs: DataFrame, heavy: DataFrame) -> DataFrame:
@@ -52,8 +58,7 @@ def kd_leaves(points: DataFrame, leaves: int) -> DataFrame:
     world = {f: v or 0.0 for f, v in _spread(points, []).first().asDict().items()}
     width = {d: max(world[f"high_{d}"] - world[f"low_{d}"], 1e-9) for d in DIMENSIONS}
     tree = points.withColumns({"leaf": F.lit(0), "todo": F.lit(leaves), "order": F.col("text_key.a")})
-    rows = points.count()
-    pieces = 4 if rows > 1_000_000 else 1
+    part_bits = max(STEP_PARTS, tree.count() // PART_POINTS).bit_length() - 1
     for _ in range(max(leaves - 1, 0).bit_length()):
         tree = cut_lineage(tree)
         nodes = small_side(cut_lineage(_spread(tree, ["leaf"])))
@@ -65,7 +70,7 @@ def kd_leaves(points: DataFrame, leaves: int) -> DataFrame:
                             F.lit(0.0))
             step = F.when(wide == widest, F.floor(at * (STEPS - 1)).cast("int")).otherwise(step)
         placed = tree.join(nodes, "leaf").withColumns(
-            {"step": step, "part": hash_bucket(F.col("order"), 16 * pieces)})
+            {"step": step, "part": F.shiftrightunsigned("order", 64 - part_bits)})
         placed = total_before(placed, ["leaf"], ["step", "part"], ["order", "piece"], "weight", "before")
         left = F.floor(F.col("todo") / 2).cast("int")
         goes_left = (F.col("before") + F.col("weight") / 2) * F.col("todo") < F.col("node_weight") * left
@@ -89,8 +94,9 @@ def assign_shards(docs: DataFrame, shards: int, whole_share: float = 0.05) -> Da
     key, tie, piece = (fresh_name(docs, n) for n in ("shard_text", "shard_tie", "shard_piece"))
     meta = cut_lineage(docs.select(
         text_key(docs["text"]).alias("text_key"), F.xxhash64(docs["doc_id"]).alias("tie"),
-        text_bytes(docs["text"]).alias("size"), _place_of_name(docs["source"]).alias("source_at"),
-        _place_of_name(docs["lang"]).alias("lang_at")))
+        text_bytes(docs["text"]).alias("size"), F.coalesce(docs["source"], F.lit("")).alias("source"),
+        F.coalesce(docs["lang"], F.lit("")).alias("lang")))
+    meta = cut_lineage(_with_places(meta))
     leaf_bytes = (meta.agg(F.sum("size")).first()[0] or 0) / shards
     rows = meta.count()
     share = F.ceil(F.sum("size") / F.lit(max(leaf_bytes * whole_share, 1.0)))

@@ -18,6 +18,7 @@ from eventlens.llm import (decontamination, language_model, line_templates, mixi
                            quality_classifier, quality_rules, shards, text_metrics)
 from eventlens.llm.common import cut_lineage
 from eventlens.llm.components import components
+from eventlens.llm.running_totals import places
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 
@@ -153,6 +154,37 @@ def test_shards_balance_bytes_and_keep_equal_texts(docs, rows, no_docs):
     assert shards.assign_shards(no_docs, 4).count() == 0
 
 
+def test_a_text_longer_than_a_shard_is_alone(docs, rows):
+    long_text = next(r[1] for r in rows if r[0] == 303)
+    got = shards.assign_shards(docs, 4).collect()
+    assert len(got) == len(rows)
+    own = next(r.shard for r in got if r.doc_id == 303)
+    bytes_of = collections.Counter()
+    for r in got:
+        bytes_of[r.shard] += r["size"]
+    share = sum(bytes_of.values()) / 4
+    assert len(long_text) <= bytes_of.pop(own) < len(long_text) + 0.1 * share
+    assert all(b < 1.1 * share for b in bytes_of.values())
+
+
+def test_sources_with_a_long_common_beginning_are_split(spark):
+    rng = random.Random(8)
+    # Equal lengths and languages leave only the sources to split by.
+    rows = [(i, "".join(rng.choices("abc ", k=90)), "en", f"archive.example/part-{i % 8:02d}") for i in range(400)]
+    got = shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 8)
+    homes = collections.defaultdict(collections.Counter)
+    for r in got.collect():
+        homes[r.source][r.shard] += 1
+    assert all(max(c.values()) > 0.9 * sum(c.values()) for c in homes.values())
+
+
+@pytest.mark.parametrize("n", [0, 1, 500])
+def test_places_of_names_equal_a_sort(spark, n):
+    names = [f"host{i * 7919 % 1000}" for i in range(n)] * 2
+    got = places(spark.createDataFrame([(x,) for x in names], "name string"), "name", "at").collect()
+    assert sorted((r.at, r.name) for r in got) == list(enumerate(sorted(set(names))))
+
+
 def test_source_targets_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 1000), (None, 50)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
