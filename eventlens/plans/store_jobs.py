@@ -200,15 +200,13 @@ def read_funnel_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def funnel_daily_refresh(spark: SparkSession, tables_dir: str, table_path: str | None = None,
-                         start: str = d.FUNNEL_START, end: str = d.FUNNEL_END,
-                         dates_per_run: int = 7) -> DataFrame:
-    """Refresh the funnel table over ``[start, end]``, ``dates_per_run``
-    dates per run, then refresh the first run's dates again (as a rerun
-    after late rows would), and return the stored table."""
+                         start: str = d.FUNNEL_START, end: str = d.FUNNEL_END) -> DataFrame:
+    """Run the daily refresh for each date of ``[start, end]`` in turn, then
+    for the first date again (as a rerun after late rows would), and return
+    the stored table."""
     lo, hi = check_range(start, end)
     table_path = table_path or run_dir(spark, "funnel_table")
-    all_days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    runs = [all_days[i:i + dates_per_run] for i in range(0, len(all_days), dates_per_run)]
-    for run in runs + runs[:1]:
-        refresh_funnel_dates(spark, tables_dir, table_path, run)
+    days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    for day in [*days, lo]:
+        refresh_funnel_day(spark, tables_dir, table_path, day)
     return read_funnel_table(spark, table_path)

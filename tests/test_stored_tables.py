@@ -68,6 +68,17 @@ def test_daily_refresh_reruns_replace_only_their_dates(spark, data_dir, scratch)
     assert rows(store_jobs.read_funnel_table(spark, table)) == rows(direct)
 
 
+def test_daily_refresh_runs_each_date_by_itself(spark, data_dir, scratch):
+    folder = str(data_dir / "sf0.001")
+    table = os.path.join(scratch, "funnel")
+    stored = store_jobs.funnel_daily_refresh(spark, folder, table, "2025-10-04", "2025-10-06")
+    direct = funnel_jobs.funnel_session(spark, folder, start="2025-10-04", end="2025-10-06")
+    assert rows(stored) == rows(direct)
+    runs = spark.read.parquet(os.path.join(table, "_commits")).orderBy("version").collect()
+    assert [r.part for r in runs] == ["2025-10-04", "2025-10-05", "2025-10-06", "2025-10-04"]
+    assert len({r.path for r in runs}) == 4
+
+
 def test_stream_restart_adds_nothing(spark, data_dir, scratch):
     folder = str(data_dir / "sf0.001")
     first = rows(stream_jobs.event_stream_load(spark, folder, scratch))
