@@ -16,7 +16,7 @@ import xxhash
 
 from eventlens.llm import (decontamination, language_model, line_templates, mixing, near_duplicates,
                            quality_classifier, quality_rules, shards, text_metrics)
-from eventlens.llm.common import cut_lineage
+from eventlens.llm.common import cut_lineage, small_side
 from eventlens.llm.components import components
 from eventlens.llm.running_totals import places
 
@@ -102,6 +102,13 @@ def test_one_document_of_each_group_stays(docs, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs, 4, 4).count() == 0
 
 
+@pytest.mark.parametrize("most", [{"max_rows": 0}, {"max_bytes": 0}])
+def test_tables_too_large_to_broadcast_give_the_same_documents(docs, monkeypatch, most):
+    expected = sorted(map(str, near_duplicates.drop_near_duplicates(docs, 4, 4).collect()))
+    monkeypatch.setattr(near_duplicates, "small_side", lambda df: small_side(df, **most))
+    assert sorted(map(str, near_duplicates.drop_near_duplicates(docs, 4, 4).collect())) == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1000), (2000, 2001)], "src long, dst long")
     got = {r.node: r.component for r in components(links).collect()}
