@@ -27,3 +27,25 @@ def test_store_load_shuffles_whole_rows_once(spark, monkeypatch):
         got = {r.event_id: r for r in got.collect()}
         assert len(got) == 8 == store_rows(events_df(spark, rows)).count() and got[3].event_name == third
         assert all(r.received_at.minute == i for i, r in got.items() if i != 3)
+
+
+def test_ranges_share_the_sketches_they_need(spark):
+    seen = spark.range(600).select(
+        F.lit(0).alias("level"), (F.col("id") - 300).alias("block"), F.lit("north").alias("region"),
+        F.when(F.col("id") % 2 == 0, "open").otherwise("export").alias("event_name"), F.floor(F.col("id") / 3).alias("device"))
+    stored = seen.groupBy("level", "block", "region", "event_name").agg(F.hll_sketch_agg("device", reach.LOG_REGISTERS).alias("devices"))
+    blocks = stored
+    for level in range(1, reach.TOP_LEVEL + 1):
+        blocks = blocks.unionByName(reach.merged_summaries(stored, level))
+    pairs = [(1, -300, 299), (2, -5, 70), (3, 63, 64), (4, 10, 10), (5, 63, 64), (6, 400, 500)]
+    ranges = spark.createDataFrame(pairs, "range_id long, a int, b int").select(
+        "range_id", F.date_from_unix_date("a").alias("start_day"), F.date_from_unix_date("b").alias("end_day"))
+    found = reach.reach(blocks, ranges, ["north", "south"], "open", "export")
+    assert plan_of(found).count("hll_union_agg(devices") == plan_of(blocks).count("hll_union_agg(devices")
+    got = {(r.range_id, r.region): r for r in found.collect()}
+    for i, a, b in pairs:
+        opened, exported = ({(d + 300) // 3 for d in range(a, min(b, 299) + 1) if d % 2 == k} for k in (0, 1))
+        row = got[i, "north"]
+        for value, exact in ((row["first"], opened), (row["second"], exported), (row["either"], opened | exported), (row["both"], opened & exported)):
+            assert abs(value - len(exact)) <= max(1, 0.05 * len(opened | exported))
+        assert got[i, "south"]["either"] == 0
