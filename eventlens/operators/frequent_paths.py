@@ -38,7 +38,9 @@ def frequent_event_paths(valid: DataFrame, min_share: float = 0.02) -> DataFrame
 
     Each round writes the grown paths to the shared folder; their number falls
     to zero when no path can grow.  A session is one row, so it must fit in
-    memory.
+    memory.  How many paths are frequent depends on ``min_share`` and the length
+    of sessions, not on their number, so the paths are broadcast to the sessions:
+    these all start from the same empty path and would else meet in one task.
     """
     spark = valid.sparkSession
     shared_dir(spark)
@@ -54,7 +56,7 @@ def frequent_event_paths(valid: DataFrame, min_share: float = 0.02) -> DataFrame
             break
         found.append(counts)
         names = counts.groupBy("path").agg(F.collect_set("name").alias("going_on"))
-        grown = rows.join(names, "path").select("path", "sessions", F.filter("rest", lambda n: F.array_contains("going_on", n)).alias("rest"))
+        grown = rows.join(F.broadcast(names), "path").select("path", "sessions", F.filter("rest", lambda n: F.array_contains("going_on", n)).alias("rest"))
         grown = grown.select("path", "sessions", "rest", F.explode(F.array_distinct("rest")).alias("name"))
         after = F.slice("rest", F.array_position("rest", F.col("name")).cast("int") + 1, F.size("rest"))
         rows = (grown.select(F.concat("path", F.array("name")).alias("path"), after.alias("rest"), "sessions")

@@ -49,3 +49,16 @@ def test_ranges_share_the_sketches_they_need(spark):
         for value, exact in ((row["first"], opened), (row["second"], exported), (row["either"], opened | exported), (row["both"], opened & exported)):
             assert abs(value - len(exact)) <= max(1, 0.05 * len(opened | exported))
         assert got[i, "south"]["either"] == 0
+
+
+def test_sessions_are_not_gathered_by_path(spark, monkeypatch):
+    rows = [event(n, "d", f"s{s}", f"2025-10-01 10:0{i}") for s in range(4) for i, n in enumerate(["search", "share", "signup"])]
+    valid, plans = valid_rows(events_df(spark, rows)), []
+    kept = type(valid).checkpoint
+    monkeypatch.setattr(type(valid), "checkpoint", lambda df, *a: plans.append(plan_of(df)) or kept(df, *a))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert frequent_paths.frequent_event_paths(valid, 0.5).count() == 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert any("BroadcastHashJoin" in p for p in plans) and not any("SortMergeJoin" in p for p in plans)
