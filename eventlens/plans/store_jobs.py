@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions.dates import as_date, check_range, in_days
+from eventlens.functions.dates import as_date, check_range, in_days, utc_date
+from eventlens.functions.steps import as_steps
 from eventlens.operators import activity as act
 from eventlens.operators import funnels as fn
 from eventlens.operators.events import install_dates
@@ -163,13 +164,14 @@ def refresh_funnel_dates(spark: SparkSession, tables_dir: str, table_path: str,
     Units never span dates, so a date's rows depend only on that date's
     events.  The rows are published as a new version of just those date
     partitions; every other date keeps its rows, and a rerun replaces the
-    same dates again.
+    same dates again.  Only installs of these dates can label a unit ``new``.
     """
     days = sorted({as_date(x) for x in run_dates})
     if not days:
         return
     events = tables.app_events(spark, tables_dir)
-    installs_by_day = install_dates(tables.installs(spark, tables_dir), app)
+    installs = tables.installs(spark, tables_dir)
+    installs_by_day = install_dates(installs.where(in_days(installs, "timestamp", days[0], days[-1])), app)
     rows = fn.funnel_session(events, installs_by_day, steps, days[0], days[-1])
     rows = rows.where(F.col("date").isin(days))
     snapshots.commit_partitions(spark, table_path, rows, "date", days)
@@ -199,14 +201,29 @@ def read_funnel_table(spark: SparkSession, table_path: str) -> DataFrame:
                      "new_old", *d.FUNNEL_STEPS)
 
 
+def split_by_day(spark: SparkSession, tables_dir: str, folder: str, start, end, steps=d.FUNNEL_STEPS) -> None:
+    """Copy the step events and installs of ``[start, end]`` to a new folder, one partition per UTC date.
+
+    Refreshing a date from there reads that date's files instead of the whole log.
+    """
+    names = sorted({s.name for s in as_steps(steps)})
+    events, installs = tables.app_events(spark, tables_dir), tables.installs(spark, tables_dir)
+    for name, rows in (("app_events", events.where(F.col("event_name").isin(names))), ("installs", installs)):
+        (rows.where(in_days(rows, "timestamp", start, end)).withColumn("event_date", utc_date("timestamp"))
+         .hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date")
+         .parquet(tables.table_path(folder, name)))
+
+
 def funnel_daily_refresh(spark: SparkSession, tables_dir: str, table_path: str | None = None,
                          start: str = d.FUNNEL_START, end: str = d.FUNNEL_END) -> DataFrame:
     """Run the daily refresh for each date of ``[start, end]`` in turn, then
     for the first date again (as a rerun after late rows would), and return
-    the stored table."""
+    the stored table.  The log is read once, to split it by date."""
     lo, hi = check_range(start, end)
     table_path = table_path or run_dir(spark, "funnel_table")
+    by_day = run_dir(spark, "funnel_days")
+    split_by_day(spark, tables_dir, by_day, lo, hi)
     days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     for day in [*days, lo]:
-        refresh_funnel_day(spark, tables_dir, table_path, day)
+        refresh_funnel_day(spark, by_day, table_path, day)
     return read_funnel_table(spark, table_path)

@@ -62,3 +62,18 @@ def test_sessions_are_not_gathered_by_path(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert any("BroadcastHashJoin" in p for p in plans) and not any("SortMergeJoin" in p for p in plans)
+
+
+def test_refresh_reads_one_date_of_the_log(spark, scratch, monkeypatch):
+    rows = [event("template_view", "d", f"s{day}", f"2025-10-0{day} 10:00") for day in range(1, 7)]
+    events_df(spark, rows).write.parquet(tables.table_path(scratch, "app_events"))
+    installs_df(spark, [install("d", "com.example.editor", f"2025-10-0{day} 23:00", day) for day in (1, 3)]).write.parquet(
+        tables.table_path(scratch, "installs"))
+    read, refresh = [], store_jobs.refresh_funnel_day
+    monkeypatch.setattr(store_jobs, "refresh_funnel_day", lambda s, folder, *a: read.append(folder) or refresh(s, folder, *a))
+    got = store_jobs.funnel_daily_refresh(spark, scratch, f"{scratch}/funnel", "2025-10-02", "2025-10-04").collect()
+    assert {(r.session_id, r.new_old) for r in got} == {("s2", "old"), ("s3", "new"), ("s4", "old")} and len(got) == 3
+    assert len(read) == 4 and len(set(read)) == 1
+    for log in (tables.app_events(spark, read[0]), tables.installs(spark, read[0])):
+        assert "event_date" in log.columns
+    assert tables.app_events(spark, read[0]).count() == 3
