@@ -3,13 +3,16 @@
 All rows here are made up for the tests.
 """
 
+import pytest
 from events_builder import event, events_df, install, installs_df, ts
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventlens.operators import frequent_paths, reach
 from eventlens.plans import store_jobs
-from eventlens.sources import event_store, tables
+from eventlens.sources import event_store, snapshots, tables
 from eventlens.sources.event_store import store_rows, valid_rows
+from eventlens.streaming import jobs as stream_jobs
 
 
 def plan_of(df) -> str:
@@ -29,6 +32,44 @@ def test_store_load_shuffles_whole_rows_once(spark, monkeypatch):
         assert all(r.received_at.minute == i for i, r in got.items() if i != 3)
 
 
+def test_stream_load_shuffles_whole_rows_once(spark, scratch, capsys, monkeypatch):
+    log, plans = tables.table_path(scratch, "app_events"), []
+    copies = event_store.first_copies
+    monkeypatch.setattr(event_store, "first_copies", lambda df, *a: plans.append(plan_of(copies(df, *a))) or copies(df, *a))
+    events_df(spark, [event("search", "d", "s", "2025-10-01 10:00", event_id=i % 4) for i in range(8)]).write.parquet(log)
+    query, _ = stream_jobs.start_event_stream_load(stream_jobs.read_event_stream(spark, scratch), f"{scratch}/store", f"{scratch}/bad", f"{scratch}/progress")
+    capsys.readouterr()
+    query.explain()
+    plans.append(capsys.readouterr().out)
+    assert "Scan" in plans[-1] and not any("hashpartitioning(event_id" in p for p in plans)
+    assert event_store.read_event_store(spark, f"{scratch}/store").count() == 4
+
+
+def test_stopped_stream_load_resumes_without_loss_or_repeats(spark, scratch, monkeypatch):
+    log = tables.table_path(scratch, "app_events")
+    for rows in ([event("search", "d", "s", "2025-10-01 10:00", event_id=1), event("search", "d", "s", "2025-10-10 10:00", event_id=2)],
+                 [event("search", "d", "s", "2025-10-10 10:00", event_id=2, received=ts("2025-10-11 10:00")),
+                  event("share", "d", "s", "2025-10-06 10:00", event_id=3, received=ts("2025-10-11 10:00")),  # late
+                  event("share", "d", "s", "2025-10-08 10:00", event_id=4, received=ts("2025-10-11 10:00")),
+                  event("share", "d", "s", "2025-10-20 10:00", event_id=5)]):
+        events_df(spark, rows).coalesce(1).write.mode("append").parquet(log)
+    load = lambda: stream_jobs.event_stream_load(spark, scratch, f"{scratch}/load", max_files_per_trigger=1)
+    commit = snapshots.commit_state
+
+    def stop(_spark, _root, _rows, batch_id):
+        raise RuntimeError("stopped after the write")
+
+    # Each micro-batch is stopped once after its rows were written.
+    for stopped in (0, 1):
+        monkeypatch.setattr(snapshots, "commit_state", lambda *a, n=stopped: (stop if a[3] == n else commit)(*a))
+        with pytest.raises(StreamingQueryException):
+            load()
+    monkeypatch.setattr(snapshots, "commit_state", commit)
+    got = load().collect()
+    assert sorted(r.event_id for r in got) == [1, 2, 4, 5]
+    assert {r.received_at.day for r in got if r.event_id == 2} == {10}
+
+
 def test_ranges_share_the_sketches_they_need(spark):
     seen = spark.range(600).select(
         F.lit(0).alias("level"), (F.col("id") - 300).alias("block"), F.lit("north").alias("region"),
